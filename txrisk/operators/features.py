@@ -38,12 +38,17 @@ def build_features(df: DataFrame, keep_before: Sequence[str] = (), keep_after: S
                      *[F.col(c) for c in keep_after])
 
 
-def complete_features(df: DataFrame) -> DataFrame:
-    """Rows whose eight features are all present (not null, not NaN)."""
+def features_present() -> Column:
+    """True when all eight features are present (not null, not NaN)."""
     cond = F.lit(True)
     for name in config.FEATURES:
         c = F.col(name)
         cond = cond & c.isNotNull()
         if name not in config.CATEGORICAL_FEATURES:
             cond = cond & ~F.isnan(c.cast("double"))
-    return df.filter(cond)
+    return F.coalesce(cond, F.lit(False))
+
+
+def complete_features(df: DataFrame) -> DataFrame:
+    """Rows whose eight features are all present (not null, not NaN)."""
+    return df.filter(features_present())

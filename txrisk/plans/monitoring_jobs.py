@@ -159,7 +159,13 @@ SELECT make_timestamp(step * 5000000) AS window_start, prediction_label,
 FROM grid
 """
 
+def _error_total_sql() -> str:
+    from txrisk.plans.message_jobs import ERROR_TOTAL_SQL
+    return ERROR_TOTAL_SQL
+
+
 ORACLES = {
+    "error_total": _error_total_sql(),
     "prediction_total": PREDICTION_TOTAL_SQL,
     "predictions_by_class": PREDICTIONS_BY_CLASS_SQL,
     "outcome_counts": OUTCOME_COUNTS_SQL,

@@ -82,7 +82,7 @@ def test_scoring_stream_decides_and_quarantines(spark):
     rows = [(None, v.encode(), "t", 0, i, T0 + dt.timedelta(seconds=i), 0) for i, v in enumerate(values)]
     spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{topic}/part")
     out = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    raw = read_topic_stream(spark, Topic.files(topic))
+    raw = read_topic_stream(spark, Topic.files(f"{topic}/part"))
     sp.run_to_end([sp.start_scoring_stream(spark, raw, model, entry, out)])
     preds = spark.read.parquet(out.table("predictions")).collect()
     assert sorted(r["event_id"] for r in preds) == ["e1", "e1", "e3"]

@@ -84,8 +84,7 @@ def cumulative_counts(df: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     counts = score_counts(df, groups)
     cum = running_sums(counts, SCORE, ["pos", "neg"], groups=groups)
     cum = cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
-    whole = Window.partitionBy(*groups) if groups else None
-    if whole is None:
+    if not groups:
         totals = counts.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"),
                             F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
         return cum.crossJoin(F.broadcast(totals))
@@ -143,28 +142,45 @@ def finish_ranking(agg: DataFrame, groups: Sequence[str]) -> DataFrame:
                       P.alias("positives"), N.alias("negatives"))
 
 
-def ranking_metrics_global(df: DataFrame) -> DataFrame:
-    """:func:`ranking_metrics` without groups; always one row, also on empty input."""
+def _global_agg(df: DataFrame, threshold: float | None = None) -> DataFrame:
+    """One aggregation over the cumulative per-score table: the ranking sums,
+    the class totals and, with a threshold, the confusion counts at it."""
     cum = cumulative_counts(df)
     precision = F.col("tp").cast("double") / (F.col("tp") + F.col("fp")).cast("double")
-    agg = cum.agg(
+    aggs = [
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_auc_pairs"),
         F.sum(F.col("pos") * precision).alias("_ap_sum"),
         F.max("P").alias("P"), F.max("N").alias("N"),
-    )
-    return finish_ranking(agg, ())
+    ]
+    if threshold is not None:
+        above = F.col(SCORE) >= F.lit(float(threshold))
+        aggs += [F.sum(F.when(above, F.col("pos"))).alias("_tp"), F.sum(F.when(above, F.col("neg"))).alias("_fp")]
+    return cum.agg(*aggs)
+
+
+def ranking_metrics_global(df: DataFrame) -> DataFrame:
+    """:func:`ranking_metrics` without groups; always one row, also on empty input."""
+    return finish_ranking(_global_agg(df), ())
 
 
 def evaluate(df: DataFrame, threshold: float) -> DataFrame:
     """The evaluation report: threshold, precision, recall, f1, roc_auc,
     average_precision and confusion_matrix [[tn, fp], [fn, tp]].
 
-    Confusion counts come from the same per-score table as the ranking
-    metrics, so all figures describe the same rows.
+    Confusion counts and ranking metrics come from one aggregation over the
+    same per-score table, so the input is read and shuffled once and all
+    figures describe the same rows.
     """
-    counts = precision_recall_f1(confusion_counts(df, threshold))
-    ranking = ranking_metrics_global(df)
-    return counts.crossJoin(ranking).select(
+    agg = _global_agg(df, threshold)
+    P = F.coalesce(F.col("P"), F.lit(0))
+    N = F.coalesce(F.col("N"), F.lit(0))
+    tp = F.coalesce(F.col("_tp"), F.lit(0))
+    fp = F.coalesce(F.col("_fp"), F.lit(0))
+    counts = agg.select("*", (N - fp).cast("bigint").alias("tn"), fp.cast("bigint").alias("fp"),
+                        (P - tp).cast("bigint").alias("fn"), tp.cast("bigint").alias("tp"))
+    ranked = finish_ranking(counts, ()).drop("positives", "negatives")
+    report = precision_recall_f1(counts.select("tn", "fp", "fn", "tp")).crossJoin(ranked)
+    return report.select(
         F.lit(float(threshold)).alias("decision_threshold"),
         "precision", "recall", "f1", "roc_auc", "average_precision",
         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"),

@@ -54,7 +54,8 @@ def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str], group
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
     probs = [i / k for i in range(1, k)]
     bounds = sorted(set(float(b) for b in base.approxQuantile(order_col, probs, 1.0 / (4 * k)))) if probs else []
-    splits = [float("-inf")] + [b for b in bounds if b not in (float("-inf"), float("inf"))] + [float("inf")]
+    inner = [b for b in bounds if b not in (float("-inf"), float("inf"))] or [0.0]
+    splits = [float("-inf")] + inner + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket",
                           handleInvalid="keep").transform(
         base.withColumn("_order_d", F.col(order_col).cast("double"))).drop("_order_d")

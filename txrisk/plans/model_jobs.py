@@ -217,3 +217,62 @@ def champion(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TRE
                          params=hyperparameters(kind, trees))
     model, _ = store.load_model(spark, path)
     return model, entry
+
+
+# Reference SQL (DuckDB, tables as views) for the deterministic preparation jobs.
+
+def _feature_rows_sql(table: str) -> str:
+    """Distinct transactions of ``table`` with complete features."""
+    return f"""
+    SELECT * FROM (
+        SELECT trans_num, amt, category, gender, city_pop,
+               CAST(hour(trans_date_trans_time) AS INTEGER) AS transaction_hour,
+               CAST(isodow(trans_date_trans_time) - 1 AS INTEGER) AS day_of_week,
+               (CAST(trans_date_trans_time AS DATE) - dob) / 365.25 AS customer_age,
+               2 * 6371.0 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) AS merchant_distance_km,
+               is_fraud
+        FROM (SELECT DISTINCT ON (trans_num) *,
+                     sin(radians(merch_lat - lat) / 2) ^ 2 + cos(radians(lat)) * cos(radians(merch_lat))
+                     * sin(radians(merch_long - long) / 2) ^ 2 AS a
+              FROM {table}))
+    WHERE amt IS NOT NULL AND NOT isnan(amt) AND category IS NOT NULL AND gender IS NOT NULL
+      AND city_pop IS NOT NULL AND transaction_hour IS NOT NULL AND day_of_week IS NOT NULL
+      AND customer_age IS NOT NULL AND NOT isnan(customer_age)
+      AND merchant_distance_km IS NOT NULL AND NOT isnan(merchant_distance_km)
+    """
+
+
+_NUMERIC = ("amt", "city_pop", "transaction_hour", "day_of_week", "customer_age", "merchant_distance_km")
+
+PREPARATION_SQL = "WITH train AS (" + _feature_rows_sql("train_transactions") + """),
+stats AS (SELECT """ + ", ".join(f"avg({c}) AS m{i}, stddev_pop({c}) AS s{i}" for i, c in enumerate(_NUMERIC)) + """
+          FROM train),
+vocab AS (
+    SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS slot
+    FROM (SELECT DISTINCT 'category' AS feature, category AS value FROM train
+          UNION SELECT DISTINCT 'gender' AS feature, gender AS value FROM train))
+"""
+
+STANDARDIZE_NUMERIC_SQL = PREPARATION_SQL + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {i} AS position, m{i} AS mean, s{i} AS std, "
+    f"CASE WHEN s{i} = 0 THEN 1.0 ELSE s{i} END AS scale FROM stats" for i, c in enumerate(_NUMERIC))
+
+ONE_HOT_VOCABULARY_SQL = PREPARATION_SQL + "SELECT feature, value, slot FROM vocab"
+
+DESIGN_MATRIX_SQL = PREPARATION_SQL + ", test AS (" + _feature_rows_sql("holdout_transactions") + """)
+SELECT t.trans_num,
+       list_concat([""" + ", ".join(
+    f"(CAST(t.{c} AS DOUBLE) - s.m{i}) / CASE WHEN s.s{i} = 0 THEN 1.0 ELSE s.s{i} END"
+    for i, c in enumerate(_NUMERIC)) + """],
+                   (SELECT list(CASE WHEN t.category = v.value THEN 1.0 ELSE 0.0 END ORDER BY v.slot)
+                    FROM vocab v WHERE v.feature = 'category'),
+                   (SELECT list(CASE WHEN t.gender = v.value THEN 1.0 ELSE 0.0 END ORDER BY v.slot)
+                    FROM vocab v WHERE v.feature = 'gender')) AS features
+FROM test t, stats s
+"""
+
+ORACLES = {
+    "standardize_numeric": STANDARDIZE_NUMERIC_SQL,
+    "one_hot_vocabulary": ONE_HOT_VOCABULARY_SQL,
+    "design_matrix": DESIGN_MATRIX_SQL,
+}

@@ -164,7 +164,28 @@ def _error_total_sql() -> str:
     return ERROR_TOTAL_SQL
 
 
+def _dashboard_sql() -> str:
+    from txrisk.plans.message_jobs import FEATURE_MESSAGES_SQL
+    return FEATURE_MESSAGES_SQL + """,
+panel AS (
+    SELECT CAST(count(*) AS BIGINT) AS predictions,
+           CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_detected,
+           CAST(count(*) FILTER (WHERE NOT is_fraud) AS BIGINT) AS legitimate,
+           CAST(count(*) FILTER (WHERE actual_is_fraud = 0 AND is_fraud) AS BIGINT) AS false_positives,
+           CAST(count(*) FILTER (WHERE actual_is_fraud = 1 AND NOT is_fraud) AS BIGINT) AS false_negatives,
+           avg(fraud_score) AS average_score,
+           CAST(count(DISTINCT (model_name, model_alias)) AS BIGINT) AS active_models
+    FROM prediction_log),
+p95 AS (""" + LATENCY_P95_SQL + """)
+SELECT predictions, fraud_detected, legitimate, false_positives, false_negatives, average_score,
+       (SELECT CAST(count(*) AS BIGINT) FROM rejected) AS errors,
+       (SELECT latency_seconds FROM p95) AS p95_latency_seconds, active_models
+FROM panel
+"""
+
+
 ORACLES = {
+    "monitoring_dashboard": _dashboard_sql(),
     "error_total": _error_total_sql(),
     "prediction_total": PREDICTION_TOTAL_SQL,
     "predictions_by_class": PREDICTIONS_BY_CLASS_SQL,

@@ -57,4 +57,4 @@ BOOSTED_BINS = 256
 # Logistic regression settings (L2 with C = 1, free intercept).
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
-LOGISTIC_TOL = 1e-10
+LOGISTIC_TOL = 1e-12

@@ -189,16 +189,28 @@ def train_boosted_model(spark: SparkSession, data_dir: str, threshold: float = c
     return train_model(spark, data_dir, BOOSTED, threshold, trees=trees)
 
 
-def tune_and_train_boosted(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TREES) -> DataFrame:
-    """Tune the boosted threshold on the chronological split, then train and
-    evaluate at the tuned threshold; the report carries the tuned F1."""
-    tuned = tune_boosted_threshold(spark, data_dir, trees=trees).collect()[0]
+def tune_and_train(spark: SparkSession, data_dir: str, kind: str, trees: int = config.BOOSTED_TREES
+                   ) -> DataFrame:
+    """Tune the threshold of ``kind`` on the chronological split, then train on
+    all rows and evaluate at the tuned threshold; the report carries the
+    tuned F1. The threshold is handed over as a value, never retyped."""
+    tuned = tune_threshold(spark, data_dir, kind, trees=trees).collect()[0]
     if tuned["decision_threshold"] is None:
         raise ValueError("no validation rows to tune on")
-    return train_model(spark, data_dir, BOOSTED, float(tuned["decision_threshold"]), trees=trees,
+    return train_model(spark, data_dir, kind, float(tuned["decision_threshold"]), trees=trees,
                        version="tuned", extra={"tuned_f1": float(tuned["f1"])})
 
 
+def tune_and_train_boosted(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TREES) -> DataFrame:
+    """Tuned threshold, then training and holdout evaluation, of the boosted model."""
+    return tune_and_train(spark, data_dir, BOOSTED, trees)
+
+
+def tune_and_train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned threshold, then training and holdout evaluation, of the logistic model."""
+    return tune_and_train(spark, data_dir, LOGISTIC)
+
+
 def champion(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TREES
              ) -> tuple[PipelineModel, dict]:
     """The model registered as champion, with its registry fields.

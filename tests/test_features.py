@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from txrisk.functions import features as fx
 from txrisk.operators.features import build_features
 
-# A request from the scoring endpoint's documented example.
+# A made-up transaction with hand-checked feature values.
 EXAMPLE = dict(trans_num="transaction-123", trans_date_trans_time=dt.datetime(2020, 8, 17, 2, 30),
                category="shopping_net", amt=450.75, gender="F", city_pop=50000, lat=32.75, long=-97.33,
                dob=dt.date(1998, 5, 10), merch_lat=33.1, merch_long=-97.8, is_fraud=1)

@@ -86,32 +86,38 @@ def latency_histogram(log: DataFrame, bounds: Sequence[float] = config.LATENCY_B
     return cumulative_histogram(log, "latency_seconds", bounds, groups, "latency")
 
 
-def histogram_quantile(hist: DataFrame, q: float = 0.95) -> DataFrame:
-    """Quantile interpolated from cumulative buckets summed over all groups.
+def histogram_quantile(hist: DataFrame, q: float = 0.95, groups: Sequence[str] = ()) -> DataFrame:
+    """Quantile interpolated from cumulative buckets, summed over everything
+    but ``groups``.
 
     rank = q * total; in the first bucket reaching it the result is
     lower + (upper - lower) * (rank - below) / (in bucket); in the +Infinity
     bucket it is the highest finite bound. Null without observations. The
-    input has one row per (group, bound), a table whose size is fixed by the
-    bounds and the number of groups.
+    input has one row per (group, bound): its size is fixed by the bounds and
+    the number of groups, never by the data.
     """
-    summed = hist.groupBy("le").agg(F.sum("bucket_count").alias("c"))
-    by_le = Window.orderBy("le")
+    summed = hist.groupBy(*groups, "le").agg(F.sum("bucket_count").alias("c"))
+    by_le = Window.partitionBy(*groups).orderBy("le")
+    whole = Window.partitionBy(*groups)
     steps = summed.select(
-        "le", "c",
+        *groups, "le", "c",
         F.coalesce(F.lag("le").over(by_le), F.lit(0.0)).alias("lower"),
         F.coalesce(F.lag("c").over(by_le), F.lit(0)).alias("c_prev"),
-        F.max("c").over(Window.partitionBy()).alias("total"),
-        F.max(F.when(F.col("le") != F.lit(float("inf")), F.col("le"))).over(Window.partitionBy())
-        .alias("top_finite"),
+        F.max("c").over(whole).alias("total"),
+        F.max(F.when(F.col("le") != F.lit(float("inf")), F.col("le"))).over(whole).alias("top_finite"),
     ).withColumn("rank", F.lit(float(q)) * F.col("total"))
-    hit = steps.filter(F.col("c") >= F.col("rank")).orderBy("le").limit(1)
+    first_hit = Window.partitionBy(*groups).orderBy("le")
+    hit = (steps.filter(F.col("c") >= F.col("rank"))
+           .withColumn("_n", F.row_number().over(first_hit)).filter(F.col("_n") == 1))
     value = (F.when(F.col("total") <= 0, F.lit(None).cast("double"))
              .when(F.col("le") == F.lit(float("inf")), F.col("top_finite"))
              .otherwise(F.col("lower") + (F.col("le") - F.col("lower"))
                         * F.try_divide(F.col("rank") - F.col("c_prev"), (F.col("c") - F.col("c_prev")).cast("double"))))
+    result = hit.select(*groups, value.alias("latency_seconds"))
+    if groups:
+        return result.select(*groups, F.lit(float(q)).alias("quantile"), "latency_seconds")
     one = hist.sparkSession.range(1).select(F.lit(float(q)).alias("quantile"))
-    return one.join(hit.select(value.alias("latency_seconds")), how="left")
+    return one.join(result, how="left")
 
 
 def latency_p95(log: DataFrame, q: float = 0.95, bounds: Sequence[float] = config.LATENCY_BUCKETS) -> DataFrame:
@@ -187,6 +193,39 @@ def dashboard(log: DataFrame, rejected: DataFrame, q: float = 0.95) -> DataFrame
                       "p95_latency_seconds", F.col("active_models").cast("bigint").alias("active_models"))
 
 
+def latency_by_model(log: DataFrame, q: float = 0.95, bounds: Sequence[float] = config.LATENCY_BUCKETS
+                     ) -> DataFrame:
+    """Per (model, alias): scorings, mean latency and the bucket-interpolated
+    ``q`` latency over all its replicas, to compare serving cost of models."""
+    groups = ("model_name", "model_alias")
+    hist = cumulative_histogram(log, "latency_seconds", bounds, groups, "latency")
+    pq = histogram_quantile(hist, q, groups).select(*groups, F.col("latency_seconds").alias("p95_latency_seconds"))
+    stats = log.groupBy(*groups).agg(F.count(F.lit(1)).alias("predictions"),
+                                     F.avg("latency_seconds").alias("mean_latency_seconds"))
+    return stats.join(pq, list(groups), "left").select(
+        *groups, F.col("predictions").cast("bigint").alias("predictions"), "mean_latency_seconds",
+        "p95_latency_seconds")
+
+
+def quality_by_threshold(log: DataFrame) -> DataFrame:
+    """Per (model, threshold in force): labelled scorings, confusion counts of
+    the stored decisions, precision and recall - how each threshold change
+    moved live quality. Every labelled row counts, repeats included."""
+    a, p = F.col("actual_is_fraud"), F.col("is_fraud")
+    counts = log.filter(a.isin(0, 1)).groupBy("model_name", "decision_threshold").agg(
+        F.min(fx.iso_instant(F.col("scored_at"))).alias("first_scored"),
+        F.max(fx.iso_instant(F.col("scored_at"))).alias("last_scored"),
+        F.count(F.lit(1)).alias("labelled"),
+        F.count_if((a == 0) & ~p).alias("tn"), F.count_if((a == 0) & p).alias("fp"),
+        F.count_if((a == 1) & ~p).alias("fn"), F.count_if((a == 1) & p).alias("tp"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.select(
+        "model_name", "decision_threshold", "first_scored", "last_scored",
+        *[F.col(c).cast("bigint").alias(c) for c in ("labelled", "tn", "fp", "fn", "tp")],
+        F.when(tp + fp == 0, F.lit(0.0)).otherwise(tp / (tp + fp)).alias("precision"),
+        F.when(tp + fn == 0, F.lit(0.0)).otherwise(tp / (tp + fn)).alias("recall"))
+
+
 def prediction_counts(log: DataFrame, groups: Sequence[str] = ("model_name", "model_alias")) -> DataFrame:
     """Running counters per model: predictions, classes, false positives and
     negatives, score and latency sums. Works on a stream in complete mode."""

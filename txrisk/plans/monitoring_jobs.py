@@ -78,6 +78,16 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.latency_quantiles_approx(_log(spark, data_dir))
 
 
+def latency_by_model(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
+    """Scorings, mean and bucket-interpolated p95 latency of each model."""
+    return mon.latency_by_model(_log(spark, data_dir), q)
+
+
+def quality_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live quality of each model under each decision threshold it used."""
+    return mon.quality_by_threshold(_log(spark, data_dir))
+
+
 def monitoring_dashboard(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
     """Every panel number in one snapshot."""
     log = _log(spark, data_dir)
@@ -184,7 +194,46 @@ FROM panel
 """
 
 
+QUALITY_BY_THRESHOLD_SQL = """
+SELECT model_name, decision_threshold,
+       min(CAST(scored_at AS TIMESTAMPTZ)) AS first_scored, max(CAST(scored_at AS TIMESTAMPTZ)) AS last_scored,
+       CAST(count(*) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE actual_is_fraud = 0 AND NOT is_fraud) AS BIGINT) AS tn,
+       CAST(count(*) FILTER (WHERE actual_is_fraud = 0 AND is_fraud) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE actual_is_fraud = 1 AND NOT is_fraud) AS BIGINT) AS fn,
+       CAST(count(*) FILTER (WHERE actual_is_fraud = 1 AND is_fraud) AS BIGINT) AS tp,
+       CASE WHEN count(*) FILTER (WHERE is_fraud) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE actual_is_fraud = 1 AND is_fraud) / count(*) FILTER (WHERE is_fraud) END
+           AS precision,
+       CASE WHEN count(*) FILTER (WHERE actual_is_fraud = 1) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE actual_is_fraud = 1 AND is_fraud) / count(*) FILTER (WHERE actual_is_fraud = 1)
+       END AS recall
+FROM prediction_log WHERE actual_is_fraud IN (0, 1)
+GROUP BY model_name, decision_threshold
+"""
+
+LATENCY_BY_MODEL_SQL = "WITH " + LATENCY_BOUNDS_SQL + """,
+models AS (SELECT model_name, model_alias, count(*) AS n, avg(latency_seconds) AS mean_latency
+           FROM prediction_log GROUP BY ALL),
+cum AS (SELECT m.model_name, m.model_alias, b.le,
+               (SELECT count(*) FROM prediction_log p WHERE p.model_name = m.model_name
+                  AND p.model_alias = m.model_alias AND p.latency_seconds <= b.le) AS c
+        FROM models m, bounds b),
+steps AS (SELECT *, coalesce(lag(le) OVER w, 0.0) AS lower, coalesce(lag(c) OVER w, 0) AS c_prev,
+                 max(c) OVER (PARTITION BY model_name, model_alias) AS total,
+                 0.95 * max(c) OVER (PARTITION BY model_name, model_alias) AS rank
+          FROM cum WINDOW w AS (PARTITION BY model_name, model_alias ORDER BY le)),
+hit AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_name, model_alias ORDER BY le) AS k
+                       FROM steps WHERE c >= rank) WHERE k = 1)
+SELECT m.model_name, m.model_alias, CAST(m.n AS BIGINT) AS predictions, m.mean_latency AS mean_latency_seconds,
+       CASE WHEN h.total = 0 THEN NULL WHEN h.le = 'Infinity'::DOUBLE THEN 10.0
+            ELSE h.lower + (h.le - h.lower) * (h.rank - h.c_prev) / (h.c - h.c_prev) END AS p95_latency_seconds
+FROM models m LEFT JOIN hit h ON h.model_name = m.model_name AND h.model_alias = m.model_alias
+"""
+
 ORACLES = {
+    "quality_by_threshold": QUALITY_BY_THRESHOLD_SQL,
+    "latency_by_model": LATENCY_BY_MODEL_SQL,
     "monitoring_dashboard": _dashboard_sql(),
     "error_total": _error_total_sql(),
     "prediction_total": PREDICTION_TOTAL_SQL,

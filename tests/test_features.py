@@ -81,3 +81,18 @@ def test_null_inputs_give_null_features(spark):
     assert out["merchant_distance_km"] is None and out["customer_age"] is None
     assert out["transaction_hour"] is None and out["day_of_week"] is None
     assert not math.isnan(out["amt"])
+
+
+def test_csv_export_is_read_by_column_name(spark, tmp_path):
+    from txrisk.sources.tables import read_transactions
+    # a made-up export with extra personal columns, in another column order
+    header = ("is_fraud,merch_long,first,trans_num,amt,category,gender,city_pop,lat,long,dob,merch_lat,"
+              "trans_date_trans_time,cc_num\n")
+    line = "1,-97.8,Jane,transaction-123,450.75,shopping_net,F,50000,32.75,-97.33,1998-05-10,33.1,2020-08-17 02:30:00,42\n"
+    path = tmp_path / "export.csv"
+    path.write_text(header + line + "0,,Joe,t2,abc,home,M,,1,2,1990-01-01,3,2020-01-01 00:00:00,43\n")
+    rows = {r["trans_num"]: r for r in read_transactions(spark, str(path), fmt="csv").collect()}
+    assert rows["transaction-123"]["amt"] == 450.75 and rows["transaction-123"]["is_fraud"] == 1
+    assert rows["transaction-123"]["trans_date_trans_time"] == dt.datetime(2020, 8, 17, 2, 30)
+    assert rows["t2"]["amt"] is None and rows["t2"]["merch_long"] is None
+    assert "first" not in rows["t2"].asDict() and "cc_num" not in rows["t2"].asDict()

@@ -171,10 +171,16 @@ def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label
     legitimate / fraud count of the training rows, others 1.
 
     Spark ML's GBT: histogram splits over ``maxBins`` bins, row subsampling
-    per tree and feature subsampling per node, distributed per level.
+    per tree and feature subsampling per node, distributed per level. Trees of
+    depth 6 have at most 127 nodes, so shipping them to the tasks is cheaper
+    than caching node ids per row; the error RDD is checkpointed every 10
+    trees to the shared checkpoint folder, so 300 iterations keep a short
+    lineage and a lost executor costs at most 10 trees of recomputation.
     """
     from txrisk.operators.sampling import with_class_weights
+    from txrisk.session import checkpoint_dir
 
+    checkpoint_dir(train.sparkSession)
     prep = prep or learn_preprocessing(train)
     weighted = _labelled(with_class_weights(train, label), label)
     balance = weighted.agg(F.count_if(F.col("_label") == 1).alias("f"),
@@ -187,7 +193,7 @@ def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label
     gbt = GBTClassifier(featuresCol="_design", labelCol="_label", weightCol="pos_weight", lossType="logistic",
                         maxIter=trees, maxDepth=depth, stepSize=rate, subsamplingRate=subsample,
                         featureSubsetStrategy=str(feature_fraction), maxBins=bins, seed=seed,
-                        cacheNodeIds=True, checkpointInterval=10)
+                        cacheNodeIds=False, checkpointInterval=10)
     fitted = gbt.fit(design)
     design.unpersist()
     return PipelineModel(stages=[*stages, fitted])

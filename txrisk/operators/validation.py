@@ -91,6 +91,11 @@ def request_rejections_by_rule(validated: DataFrame) -> DataFrame:
     ).filter(F.col("requests") > 0)
 
 
+def filter_label(df: DataFrame, values: tuple[int, ...] = (0, 1), label: str = "actual_is_fraud") -> DataFrame:
+    """Rows whose label is one of ``values``: one class, or only usable labels."""
+    return df.filter(F.col(label).isin(*values))
+
+
 # JSON type each feature must have in a feature message.
 FEATURE_KINDS = {
     "amt": "number", "category": "string", "gender": "string", "city_pop": "number",

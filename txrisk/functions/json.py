@@ -1,21 +1,23 @@
 """Type-aware access to top-level JSON fields of a text column.
 
-Spark's ``from_json`` converts where it can: a quoted number does not parse as
-a double but a quoted "NaN" does, and a string schema hands back the text of
-any token. The decoders here need the JSON type of each field (a quoted
-number is not a number; ``true`` is not a string), so a value is parsed three
-times in the JVM - as raw text, as doubles and as booleans - and the token
-kind is read off the three results:
-
-* raw text null                              -> missing or null
-* boolean parse non-null                     -> boolean
-* double parse non-null and (finite, or raw
-  text of a bare NaN/Infinity, which Spark
-  writes back quoted)                        -> number
-* raw text starts with '{' or '['  and the
-  double parse is null                       -> treated as a string by Spark;
-                                               flagged as a container here
-* otherwise                                  -> string
+Decoders here need each field's JSON type: a quoted number is not a number,
+``3.0`` is not an integer, ``true`` is not a string. Two JVM paths provide it:
+
+* **Variant (main path).** ``try_parse_json`` parses the text once into a
+  VARIANT, which keeps JSON types: ``schema_of_variant`` of a field is
+  STRING, BOOLEAN, VOID (JSON null), BIGINT (an integer literal that fits a
+  long), DECIMAL(p,s) or DOUBLE (other numbers), OBJECT<...> or ARRAY<...>.
+  A zero-fraction literal such as ``3.0`` is a DECIMAL, never BIGINT.
+* **from_json (fallback).** ``try_parse_json`` rejects texts Spark's JSON
+  reader still accepts: bare NaN/Infinity tokens and duplicate keys (the
+  last one wins). Only for those rows the text is parsed three times - as
+  raw text, as doubles and as booleans - and the kind is read off the three
+  results (raw text of a bare NaN comes back quoted). The branch is lazy, so
+  regular rows never pay for it.
+
+Both paths give the same kinds, one letter per field: S string, N number,
+I integer (a number that is an integer literal), B boolean, C container,
+'-' missing or JSON null.
 """
 
 from __future__ import annotations
@@ -30,97 +32,149 @@ INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)$"
 INTEGER_STRING = r"^[+-]?[0-9]+$"
 
 
-def parse_fields(df: DataFrame, text: Column, names: Sequence[str], prefix: str = "_j") -> DataFrame:
-    """Add ``{prefix}_raw``, ``{prefix}_num``, ``{prefix}_bool`` structs and
-    ``{prefix}_object`` (true when the text is one JSON object)."""
+def _fallback_structs(text: Column, names: Sequence[str], strict: Column) -> tuple[Column, Column, Column]:
     raw_schema = ", ".join([f"`{n}` string" for n in names] + [f"{CORRUPT} string"])
     num_schema = ", ".join(f"`{n}` double" for n in names)
     bool_schema = ", ".join(f"`{n}` boolean" for n in names)
     opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-    raw = F.from_json(text, raw_schema, opts)
-    return (
-        df.withColumn(f"{prefix}_raw", raw)
-        .withColumn(f"{prefix}_num", F.from_json(text, num_schema))
-        .withColumn(f"{prefix}_bool", F.from_json(text, bool_schema))
-        .withColumn(
-            f"{prefix}_object",
-            F.col(f"{prefix}_raw").isNotNull()
-            & F.col(f"{prefix}_raw.{CORRUPT}").isNull()
-            & F.ltrim(text).startswith("{"),
-        )
-    )
+    lazy = strict.isNull() & text.isNotNull()
+    return (F.when(lazy, F.from_json(text, raw_schema, opts)),
+            F.when(lazy, F.from_json(text, num_schema)),
+            F.when(lazy, F.from_json(text, bool_schema)))
+
+
+# One-letter kind codes, one letter per field in the kinds column.
+STRING, NUMBER, INTEGER, BOOLEAN, CONTAINER, ABSENT = "S", "N", "I", "B", "C", "-"
+
+
+def _variant_kind(v: Column, name: str) -> Column:
+    t = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+    return (F.when(t == "STRING", F.lit(STRING))
+            .when(t == "BIGINT", F.lit(INTEGER))
+            .when(t.isin("DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | t.startswith("DECIMAL"), F.lit(NUMBER))
+            .when(t == "BOOLEAN", F.lit(BOOLEAN))
+            .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(CONTAINER))
+            .otherwise(F.lit(ABSENT)))
+
+
+def _fallback_kind(raw: Column, num: Column, flag: Column) -> Column:
+    finite = ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
+    is_number = num.isNotNull() & (finite | raw.startswith('"'))
+    return (F.when(raw.isNull(), F.lit(ABSENT))
+            .when(flag.isNotNull(), F.lit(BOOLEAN))
+            .when(is_number & raw.rlike(INTEGER_TEXT), F.lit(INTEGER))
+            .when(is_number, F.lit(NUMBER))
+            .when(raw.startswith("{") | raw.startswith("["), F.lit(CONTAINER))
+            .otherwise(F.lit(STRING)))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed before any later step.
+
+    Catalyst substitutes a projected expression into each filter and
+    projection above it that references the column. For a parsed JSON text
+    that means parsing again per reference. Passing the row through a
+    one-element generator (``inline``) stops that: filters are not pushed
+    below a generator and projections are not merged across it, so the parse
+    runs once per row. It is a narrow operator: no shuffle, no copy.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def parse_fields(df: DataFrame, text: Column, names: Sequence[str], prefix: str = "_j") -> DataFrame:
+    """Add the parsed text (``{prefix}_v`` variant, fallback structs), the
+    object flag ``{prefix}_object`` and the per-field kinds ``{prefix}_kind``."""
+    v = F.try_parse_json(text)
+    with_v = df.withColumn(f"{prefix}_text", text).withColumn(f"{prefix}_v", v)
+    tcol, vcol = F.col(f"{prefix}_text"), F.col(f"{prefix}_v")
+    raw, num, flag = _fallback_structs(tcol, names, vcol)
+    parsed = (with_v.withColumn(f"{prefix}_raw", raw).withColumn(f"{prefix}_num", num)
+              .withColumn(f"{prefix}_bool", flag))
+    r = F.col(f"{prefix}_raw")
+    is_object = (F.when(vcol.isNotNull(), F.schema_of_variant(vcol).startswith("OBJECT"))
+                 .otherwise(r.isNotNull() & F.col(f"{prefix}_raw.{CORRUPT}").isNull()
+                            & F.ltrim(tcol).startswith("{")))
+    # All kinds in one string, one letter per field: a single expression that
+    # Catalyst keeps as one computed column (a struct would be inlined into
+    # every field reference and recomputed there).
+    kinds = F.concat(*[
+        F.when(vcol.isNotNull(), _variant_kind(vcol, n))
+        .otherwise(_fallback_kind(F.col(f"{prefix}_raw.`{n}`"), F.col(f"{prefix}_num.`{n}`"),
+                                  F.col(f"{prefix}_bool.`{n}`")))
+        for n in names])
+    return computed_once(parsed.withColumn(f"{prefix}_object", F.coalesce(is_object, F.lit(False))).withColumn(
+        f"{prefix}_kind", kinds))
 
 
 class Fields:
-    """Accessors over the structs added by :func:`parse_fields`."""
+    """Typed accessors over the columns added by :func:`parse_fields`."""
 
-    def __init__(self, prefix: str = "_j"):
+    def __init__(self, names: Sequence[str], prefix: str = "_j"):
         self.prefix = prefix
+        self.position = {n: i + 1 for i, n in enumerate(names)}
+
+    def _v(self) -> Column:
+        return F.col(f"{self.prefix}_v")
 
-    def raw(self, name: str) -> Column:
+    def kind(self, name: str) -> Column:
+        return F.substring(F.col(f"{self.prefix}_kind"), self.position[name], 1)
+
+    def _get(self, name: str, type_name: str) -> Column:
+        return F.try_variant_get(self._v(), f"$.{name}", type_name)
+
+    def _raw(self, name: str) -> Column:
         return F.col(f"{self.prefix}_raw.`{name}`")
 
     def _num(self, name: str) -> Column:
         return F.col(f"{self.prefix}_num.`{name}`")
 
-    def _bool(self, name: str) -> Column:
-        return F.col(f"{self.prefix}_bool.`{name}`")
-
     def is_object(self) -> Column:
         return F.col(f"{self.prefix}_object")
 
-    def is_boolean(self, name: str) -> Column:
-        return self._bool(name).isNotNull()
+    def is_string(self, name: str) -> Column:
+        return self.kind(name) == STRING
 
     def is_number(self, name: str) -> Column:
-        num = self._num(name)
-        finite = ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-        return num.isNotNull() & (finite | self.raw(name).startswith('"'))
-
-    def is_container(self, name: str) -> Column:
-        r = self.raw(name)
-        return self._num(name).isNull() & (r.startswith("{") | r.startswith("["))
-
-    def is_string(self, name: str) -> Column:
-        return (self.raw(name).isNotNull() & ~self.is_boolean(name) & ~self.is_number(name)
-                & ~self.is_container(name))
+        return self.kind(name).isin(NUMBER, INTEGER)
 
     def string(self, name: str) -> Column:
         """The text of a JSON string, else null."""
-        return F.when(self.is_string(name), self.raw(name))
+        return F.when(self.is_string(name), F.coalesce(self._get(name, "string"), self._raw(name)))
 
     def double(self, name: str) -> Column:
         """A JSON number as double (integers accepted), else null."""
-        return F.when(self.is_number(name), self._num(name))
+        return F.when(self.is_number(name), F.coalesce(self._get(name, "double"), self._num(name)))
+
+    def _integer(self, name: str, type_name: str) -> Column:
+        return F.when(self.kind(name) == INTEGER,
+                      F.coalesce(self._get(name, type_name), self._raw(name).try_cast(type_name)))
 
     def long(self, name: str) -> Column:
         """A JSON integer literal as bigint, else null."""
-        r = self.raw(name)
-        return F.when(self.is_number(name) & r.rlike(INTEGER_TEXT), r.try_cast("bigint"))
+        return self._integer(name, "bigint")
 
     def int(self, name: str) -> Column:
-        """A JSON integer literal as int, else null."""
-        r = self.raw(name)
-        return F.when(self.is_number(name) & r.rlike(INTEGER_TEXT), r.try_cast("int"))
+        """A JSON integer literal as int (null when out of range), else null."""
+        return self._integer(name, "int")
 
     def lax_double(self, name: str) -> Column:
         """A JSON number or a numeric string as double (NaN kept), else null."""
-        return F.when(self.is_number(name), self._num(name)).when(
-            self.is_string(name), self.raw(name).try_cast("double"))
+        return F.when(self.is_number(name), self.double(name)).when(
+            self.is_string(name), self.string(name).try_cast("double"))
 
     def lax_long(self, name: str) -> Column:
         """An integer, a number with zero fraction or an integer string as bigint, else null."""
-        r = self.raw(name)
-        num = self._num(name)
-        from_number = F.when(r.rlike(INTEGER_TEXT), r.try_cast("bigint")).otherwise(
-            F.when(~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))) & (num == F.floor(num)),
-                   num.try_cast("bigint")))
-        return F.when(self.is_number(name), from_number).when(
-            self.is_string(name) & r.rlike(INTEGER_STRING), r.try_cast("bigint"))
+        num = self.double(name)
+        zero_fraction = F.when(~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))) & (num == F.floor(num)),
+                               num.try_cast("bigint"))
+        text = self.string(name)
+        return (F.when(self.kind(name) == INTEGER, self.long(name))
+                .when(self.kind(name) == NUMBER, zero_fraction)
+                .when(self.is_string(name) & text.rlike(INTEGER_STRING), text.try_cast("bigint")))
 
 
 def drop_parsed(df: DataFrame, prefix: str = "_j") -> DataFrame:
-    return df.drop(f"{prefix}_raw", f"{prefix}_num", f"{prefix}_bool", f"{prefix}_object")
+    return df.drop(*[f"{prefix}_{s}" for s in ("text", "v", "raw", "num", "bool", "object", "kind")])
 
 
 def to_json_object(columns: Sequence[str]) -> Column:

@@ -44,7 +44,7 @@ def validate_requests(requests: DataFrame, body_col: str = "body", id_col: str =
     integer. NaN and booleans never pass.
     """
     parsed = jx.parse_fields(requests, F.col(body_col), REQUEST_FIELDS)
-    j = jx.Fields()
+    j = jx.Fields(REQUEST_FIELDS)
     ts = fx.parse_time(j.string("trans_date_trans_time"))
     category = j.string("category")
     amt = j.lax_double("amt")
@@ -69,7 +69,7 @@ def validate_requests(requests: DataFrame, body_col: str = "body", id_col: str =
     field_errors = F.array_compact(F.array(*[F.when(~ok_cols[n], F.lit(n)) for n in REQUEST_FIELDS]))
     errors = F.when(j.is_object(), field_errors).otherwise(F.array(F.lit("body")))
     typed = [F.when(j.is_object() & ok_cols[n], value).alias(n) for n, (value, _) in checks.items()]
-    return parsed.select(F.col(id_col).alias("request_id"), errors.alias("errors"), *typed)
+    return jx.computed_once(parsed.select(F.col(id_col).alias("request_id"), errors.alias("errors"), *typed))
 
 
 def request_rejections_by_rule(validated: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def decode_feature_messages(messages: DataFrame) -> DataFrame:
     typed features and ``actual_is_fraud`` (null unless a JSON integer).
     """
     parsed = jx.parse_fields(messages, F.col("value").cast("string"), FEATURE_MESSAGE_FIELDS)
-    j = jx.Fields()
+    j = jx.Fields(FEATURE_MESSAGE_FIELDS)
 
     def present(name: str) -> Column:
         if FEATURE_KINDS[name] == "string":
@@ -121,7 +121,7 @@ def decode_feature_messages(messages: DataFrame) -> DataFrame:
         return j.is_number(name) & ~F.isnan(j.double(name))
 
     missing = F.array_compact(F.array(*[F.when(~present(n), F.lit(n)) for n in config.FEATURES]))
-    return parsed.select(
+    return jx.computed_once(parsed.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
         F.col("timestamp").cast("timestamp").alias("broker_time"),
@@ -137,7 +137,7 @@ def decode_feature_messages(messages: DataFrame) -> DataFrame:
         j.double("customer_age").alias("customer_age"),
         j.double("merchant_distance_km").alias("merchant_distance_km"),
         j.int("actual_is_fraud").alias("actual_is_fraud"),
-    )
+    ))
 
 
 def require_features(decoded: DataFrame) -> DataFrame:

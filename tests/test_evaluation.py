@@ -124,3 +124,14 @@ def test_first_scoring_per_event(spark):
     assert first == {"e1": 0.1, "e3": 0.4}
     by_model = ev.quality_by_model(ev.first_labelled_scorings(log, groups=("model_name", "model_alias"))).collect()
     assert {(r["model_name"], r["events"]) for r in by_model} == {("m", 2), ("other", 1)}
+
+
+def test_named_metric_operators(spark):
+    df = frame(spark, [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1)])
+    assert ev.roc_auc(df).collect()[0]["roc_auc"] == pytest.approx(0.75)
+    assert ev.average_precision(df).collect()[0]["average_precision"] == pytest.approx(5 / 6)
+    c = ev.confusion_matrix(df, 0.35).collect()[0]
+    assert (c["tn"], c["fp"], c["fn"], c["tp"]) == (1, 1, 0, 2)
+    report = ev.evaluate(df, 0.35).collect()[0]
+    assert report["confusion_matrix"] == [[1, 1], [0, 2]]
+    assert report["precision"] == pytest.approx(2 / 3) and report["recall"] == 1.0

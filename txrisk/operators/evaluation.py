@@ -188,6 +188,21 @@ def evaluate(df: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def confusion_matrix(df: DataFrame, threshold: float) -> DataFrame:
+    """tn, fp, fn, tp of ``fraud_score >= threshold`` against ``actual_is_fraud``."""
+    return confusion_counts(df, threshold)
+
+
+def roc_auc(df: DataFrame) -> DataFrame:
+    """Exact ROC-AUC with ties counting half, null if a class is absent."""
+    return ranking_metrics_global(df).select("roc_auc", "positives", "negatives")
+
+
+def average_precision(df: DataFrame) -> DataFrame:
+    """Step-wise average precision (not a trapezoidal area), null without positives."""
+    return ranking_metrics_global(df).select("average_precision", "positives")
+
+
 def grid_index(score: Column, steps: int) -> Column:
     """Largest k in [0, steps] with k / steps <= score (exact at the grid points)."""
     g = F.floor(score * steps).cast("int")

@@ -56,7 +56,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the balanced L2 logistic regression, by design term."""
     train = feature_rows(spark, data_dir, "train_transactions")
     prep = tr.learn_preprocessing(train)
-    model = tr.fit_logistic(train, prep)
+    model = fitted_model(spark, data_dir, LOGISTIC, train, "all")
     return tr.coefficient_frame(spark, tr.logistic_terms(model, prep))
 
 
@@ -64,7 +64,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, trees: int = config.BO
     """Fit the weighted boosted trees; returns each design term's importance."""
     train = feature_rows(spark, data_dir, "train_transactions")
     prep = tr.learn_preprocessing(train)
-    model = tr.fit_boosted_trees(train, prep, trees=trees)
+    model = fitted_model(spark, data_dir, BOOSTED, train, "all", trees)
     gbt = model.stages[-1]
     importances = gbt.featureImportances.toArray().tolist()
     rows = [(term, float(v), int(gbt.getNumTrees)) for term, v in zip(prep.terms(), importances)]
@@ -80,7 +80,7 @@ def score_transactions(spark: SparkSession, data_dir: str,
                        threshold: float = config.LOGISTIC_THRESHOLD) -> DataFrame:
     """Holdout transactions scored by the fitted logistic model and decided at its threshold."""
     train = feature_rows(spark, data_dir, "train_transactions")
-    model = tr.fit_logistic(train)
+    model = fitted_model(spark, data_dir, LOGISTIC, train, "all")
     scored = _scores(model, feature_rows(spark, data_dir, "holdout_transactions"))
     return scored.select("trans_num", "fraud_score", (F.col("fraud_score") >= F.lit(threshold)).alias("is_fraud"),
                          "actual_is_fraud")
@@ -92,6 +92,30 @@ def _fit(kind: str, train: DataFrame, trees: int) -> PipelineModel:
     return tr.fit_boosted_trees(train, trees=trees)
 
 
+def fitted_model(spark: SparkSession, data_dir: str, kind: str, rows: DataFrame, rows_tag: str,
+                 trees: int = config.BOOSTED_TREES, refit: bool = False) -> PipelineModel:
+    """Fit ``kind`` on ``rows``, memoized in the model store.
+
+    The key is a digest of the training table's files, which rows were used
+    (``rows_tag``) and the hyperparameters, seed included: the same key means
+    the same fit, so a stored fit is loaded instead of repeated. A rewritten
+    table gets a new key. ``refit`` forces a new fit.
+    """
+    import hashlib
+    import json as _json
+
+    fingerprint = store.files_fingerprint(spark, table_path(data_dir, "train_transactions"))
+    key = hashlib.sha1(_json.dumps([fingerprint, rows_tag, kind, hyperparameters(kind, trees)],
+                                   sort_keys=True).encode()).hexdigest()[:20]
+    path = store_dir(spark, f"fits/{kind}/{key}")
+    if not refit and store.model_exists(spark, path):
+        return store.load_model(spark, path)[0]
+    model = _fit(kind, rows, trees)
+    store.save_model(spark, model, path, MODEL_NAMES[kind], None, kind, DEFAULT_THRESHOLDS[kind],
+                     params=hyperparameters(kind, trees))
+    return model
+
+
 def tune_threshold(spark: SparkSession, data_dir: str, kind: str, fraction: float = config.FIT_FRACTION,
                    trees: int = config.BOOSTED_TREES) -> DataFrame:
     """F1-best threshold of a model fitted on the earliest ``fraction`` of the
@@ -102,7 +126,7 @@ def tune_threshold(spark: SparkSession, data_dir: str, kind: str, fraction: floa
     split = split.persist()
     fit_part = split.filter(F.col("split") == "fit")
     validation = split.filter(F.col("split") == "validation")
-    model = _fit(kind, fit_part, trees)
+    model = fitted_model(spark, data_dir, kind, fit_part, f"chronological-{fraction!r}", trees)
     scored = _scores(model, validation).persist()
     best = ev.best_threshold(ev.precision_recall_curve(scored))
     sizes = split.agg(F.count_if(F.col("split") == "fit").alias("n_fit"),
@@ -154,7 +178,7 @@ def train_model(spark: SparkSession, data_dir: str, kind: str, threshold: float
     save model, report, input example and holdout scores; return the report."""
     threshold = DEFAULT_THRESHOLDS[kind] if threshold is None else threshold
     train = feature_rows(spark, data_dir, "train_transactions").persist()
-    model = _fit(kind, train, trees)
+    model = fitted_model(spark, data_dir, kind, train, "all", trees)
     name, alias = MODEL_NAMES[kind], MODEL_ALIASES[kind]
     path = model_path(spark, data_dir, name, version)
     params = hyperparameters(kind, trees)
@@ -223,7 +247,7 @@ def champion(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TRE
     if not store.model_exists(spark, path):
         train = feature_rows(spark, data_dir, "train_transactions")
         kind = BOOSTED if entry.get("kind") == BOOSTED else LOGISTIC
-        model = _fit(kind, train, trees)
+        model = fitted_model(spark, data_dir, kind, train, "all", trees)
         store.save_model(spark, model, path, entry["model_name"], entry["alias"], kind,
                          entry["decision_threshold"], version=entry["version"],
                          params=hyperparameters(kind, trees))

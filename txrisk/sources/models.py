@@ -45,6 +45,25 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     return model, entry
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files under
+    ``path``: it changes whenever the table is rewritten."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha1(path.encode())
+    files = fs.listFiles(hadoop_path, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    for entry in sorted(entries):
+        digest.update(entry.encode())
+    return digest.hexdigest()
+
+
 def registry_entry(model_versions: DataFrame, alias: str) -> dict:
     """The registered version holding ``alias`` (the latest if several do)."""
     rows = (model_versions.filter(F.col("alias") == F.lit(alias))

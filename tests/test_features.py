@@ -2,6 +2,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from txrisk.functions import features as fx
@@ -96,3 +98,16 @@ def test_csv_export_is_read_by_column_name(spark, tmp_path):
     assert rows["transaction-123"]["trans_date_trans_time"] == dt.datetime(2020, 8, 17, 2, 30)
     assert rows["t2"]["amt"] is None and rows["t2"]["merch_long"] is None
     assert "first" not in rows["t2"].asDict() and "cc_num" not in rows["t2"].asDict()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180), st.floats(-90, 90), st.floats(-180, 180)),
+                min_size=1, max_size=30))
+def test_distance_is_symmetric_and_bounded(spark, points):
+    df = spark.createDataFrame(points, "a double, b double, c double, d double")
+    out = df.select(fx.haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("ab"),
+                    fx.haversine_km(F.col("c"), F.col("d"), F.col("a"), F.col("b")).alias("ba"),
+                    fx.haversine_km(F.col("a"), F.col("b"), F.col("a"), F.col("b")).alias("aa")).collect()
+    for r in out:
+        assert r["ab"] == pytest.approx(r["ba"], rel=1e-9, abs=1e-9)
+        assert 0.0 <= r["ab"] <= 20015.087 and r["aa"] == 0.0

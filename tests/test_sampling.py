@@ -90,3 +90,15 @@ def test_union_shuffle_keeps_the_bag(spark):
     parts = [df.filter("is_fraud = 1"), df.filter("is_fraud = 0")]
     out = [r["trans_num"] for r in sampling.union_shuffle(parts, seed=3).collect()]
     assert sorted(out) == sorted(r["trans_num"] for r in df.collect())
+
+
+def test_split_does_not_depend_on_input_order_or_partitions(spark):
+    rng = random.Random(5)
+    rows = [(f"t{i:04d}", T0 + dt.timedelta(minutes=rng.randint(0, 50)), rng.randint(0, 1)) for i in range(300)]
+    base = {r["trans_num"]: (r["position"], r["split"]) for r in sampling.chronological_split(txns(spark, rows)).collect()}
+    shuffled = rows[:]
+    rng.shuffle(shuffled)
+    for parts in (1, 7):
+        df = txns(spark, shuffled).repartition(parts)
+        got = {r["trans_num"]: (r["position"], r["split"]) for r in sampling.chronological_split(df).collect()}
+        assert got == base

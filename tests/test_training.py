@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 import numpy as np
@@ -112,3 +113,27 @@ def test_boosted_trees_rank_and_round_trip(spark, tmp_path):
     again = {r["trans_num"]: r["fraud_score"] for r in tr.score(loaded, df).collect()}
     assert all(again[r["trans_num"]] == pytest.approx(r["fraud_score"], abs=1e-12) for r in scored)
     assert spark.read.json(f"{path}/input_example").count() == 5
+
+
+def test_fits_are_memoized_by_table_files(spark, tmp_path):
+    import os
+
+    from txrisk.plans import model_jobs
+
+    data = str(tmp_path / "data")
+    rows = [(f"t{i}", dt.datetime(2020, 1, 1 + i % 20, i % 24), "grocery_pos" if i % 3 else "travel", 10.0 + 7 * i,
+             "FM"[i % 2], 100 + i, 40.0, -90.0, dt.date(1970, 1, 1), 40.1, -90.2, int(i % 7 == 0)) for i in range(60)]
+    schema = ("trans_num string, trans_date_trans_time timestamp_ntz, category string, amt double, gender string, "
+              "city_pop bigint, lat double, long double, dob date, merch_lat double, merch_long double, is_fraud int")
+    spark.createDataFrame(rows, schema).write.parquet(f"{data}/train_transactions.parquet")
+    train = model_jobs.feature_rows(spark, data, "train_transactions")
+    first = model_jobs.fitted_model(spark, data, model_jobs.LOGISTIC, train, "all")
+    store = os.path.join(spark.conf.get("spark.checkpoint.dir"), "txrisk", "store", "fits", "logistic")
+    keys = set(os.listdir(store))
+    again = model_jobs.fitted_model(spark, data, model_jobs.LOGISTIC, train, "all")
+    assert set(os.listdir(store)) == keys
+    assert again.stages[-1].coefficients == first.stages[-1].coefficients
+    spark.createDataFrame(rows[:50], schema).write.mode("overwrite").parquet(f"{data}/train_transactions.parquet")
+    model_jobs.fitted_model(spark, data, model_jobs.LOGISTIC, model_jobs.feature_rows(spark, data, "train_transactions"),
+                            "all")
+    assert len(set(os.listdir(store)) - keys) == 1

@@ -54,8 +54,8 @@ def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str], group
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
     probs = [i / k for i in range(1, k)]
     bounds = sorted(set(float(b) for b in base.approxQuantile(order_col, probs, 1.0 / (4 * k)))) if probs else []
-    inner = [b for b in bounds if b not in (float("-inf"), float("inf"))] or [0.0]
-    splits = [float("-inf")] + inner + [float("inf")]
+    finite = [b for b in bounds if b not in (float("-inf"), float("inf"))] or [0.0]
+    splits = [float("-inf")] + finite + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket",
                           handleInvalid="keep").transform(
         base.withColumn("_order_d", F.col(order_col).cast("double"))).drop("_order_d")
@@ -63,12 +63,12 @@ def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str], group
     bucket_order = F.desc("_bucket") if descending else F.asc("_bucket")
     within = Window.partitionBy(*groups, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    inner = bucketed.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in value_cols])
+    in_bucket = bucketed.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in value_cols])
     totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.partitionBy(*groups).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_bucket", *[
         F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
-    joined = _null_safe_join(inner, offsets, [*groups, "_bucket"])
+    joined = _null_safe_join(in_bucket, offsets, [*groups, "_bucket"])
     out = joined.select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_in_{v}")).alias(f"{prefix}{v}")
                                        for v in value_cols])
     return out

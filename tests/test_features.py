@@ -111,3 +111,16 @@ def test_distance_is_symmetric_and_bounded(spark, points):
     for r in out:
         assert r["ab"] == pytest.approx(r["ba"], rel=1e-9, abs=1e-9)
         assert 0.0 <= r["ab"] <= 20015.087 and r["aa"] == 0.0
+
+
+def test_iso_utc_text_ignores_session_zone(spark):
+    df = spark.createDataFrame([("2026-11-02T08:13:58.802792+00:00",)], "t string")
+    expr = fx.iso_utc_text(fx.iso_instant(F.col("t")))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = df.select(expr).collect()[0][0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == "2026-11-02T08:13:58.802792+00:00"
+    assert df.select(expr).collect()[0][0] == "2026-11-02T08:13:58.802792+00:00"

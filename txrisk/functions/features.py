@@ -64,8 +64,10 @@ def prediction_label(is_fraud: Column) -> Column:
 
 
 def iso_utc_text(ts: Column) -> Column:
-    """An instant as ISO-8601 UTC text with microseconds and a +00:00 suffix."""
-    return F.date_format(F.to_utc_timestamp(ts, "UTC"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    """An instant as ISO-8601 UTC text with microseconds and a +00:00 suffix,
+    whatever the session time zone (``date_format`` renders in the session
+    zone, so the instant is first shifted by that zone's offset)."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
 
 
 def iso_instant(text: Column) -> Column:

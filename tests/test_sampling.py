@@ -102,3 +102,13 @@ def test_split_does_not_depend_on_input_order_or_partitions(spark):
         df = txns(spark, shuffled).repartition(parts)
         got = {r["trans_num"]: (r["position"], r["split"]) for r in sampling.chronological_split(df).collect()}
         assert got == base
+
+
+def test_large_samples_use_distributed_ranks_with_the_same_rows(spark, monkeypatch):
+    rows = [(f"t{i:03d}", 1 if i % 4 == 0 else 0) for i in range(200)]
+    df = spark.createDataFrame(rows, "trans_num string, is_fraud int").repartition(3)
+    small = {r["trans_num"] for r in sampling.balanced_sample(df, 41, seed=9).collect()}
+    monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", 5)
+    large = sampling.balanced_sample(df, 41, seed=9).collect()
+    assert {r["trans_num"] for r in large} == small
+    assert sorted(r["is_fraud"] for r in large) == [0] * 21 + [1] * 20

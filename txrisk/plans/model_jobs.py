@@ -119,7 +119,11 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str, rows: DataFrame,
 def tune_threshold(spark: SparkSession, data_dir: str, kind: str, fraction: float = config.FIT_FRACTION,
                    trees: int = config.BOOSTED_TREES) -> DataFrame:
     """F1-best threshold of a model fitted on the earliest ``fraction`` of the
-    history and scored on the rest, with the part sizes."""
+    history and scored on the rest, with the part sizes.
+
+    The validation scores are kept under the job's work folder and the curve
+    is computed from that saved copy, so the reported metrics are those of
+    the kept scores."""
     rows = feature_rows(spark, data_dir, "train_transactions")
     split = chronological_split(rows, fraction, keep=[c for c in rows.columns
                                                       if c not in ("trans_num", "trans_date_trans_time")])
@@ -127,18 +131,19 @@ def tune_threshold(spark: SparkSession, data_dir: str, kind: str, fraction: floa
     fit_part = split.filter(F.col("split") == "fit")
     validation = split.filter(F.col("split") == "validation")
     model = fitted_model(spark, data_dir, kind, fit_part, f"chronological-{fraction!r}", trees)
-    scored = _scores(model, validation).persist()
-    best = ev.best_threshold(ev.precision_recall_curve(scored))
     sizes = split.agg(F.count_if(F.col("split") == "fit").alias("n_fit"),
                       F.count_if(F.col("split") == "validation").alias("n_validation"),
                       F.count_if((F.col("split") == "validation") & (F.col("is_fraud") == 1))
-                      .alias("validation_fraud"))
-    out = sizes.join(best, how="left").select(
+                      .alias("validation_fraud")).collect()[0]
+    scores_path = f"{work_dir(spark, f'tune_{kind}')}/validation_scores"
+    _scores(model, validation).write.mode("overwrite").parquet(scores_path)
+    split.unpersist()
+    best = ev.best_threshold(ev.precision_recall_curve(spark.read.parquet(scores_path)))
+    counts = spark.range(1).select(*[F.lit(int(sizes[c])).cast("bigint").alias(c)
+                                     for c in ("n_fit", "n_validation", "validation_fraud")])
+    return counts.join(best, how="left").select(
         F.col("threshold").alias("decision_threshold"), "precision", "recall", "f1",
-        F.col("n_fit").cast("bigint").alias("n_fit"), F.col("n_validation").cast("bigint").alias("n_validation"),
-        F.col("validation_fraud").cast("bigint").alias("validation_fraud"))
-    scored.write.mode("overwrite").parquet(f"{work_dir(spark, f'tune_{kind}')}/validation_scores")
-    return out
+        "n_fit", "n_validation", "validation_fraud")
 
 
 def tune_logistic_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

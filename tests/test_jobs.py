@@ -57,3 +57,15 @@ def test_request_scoring_decides_valid_requests_only(spark, sf0001):
         else:
             assert 0.0 <= r["fraud_score"] <= 1.0
             assert r["is_fraud"] == (r["fraud_score"] >= 0.5) and r["model_alias"] == "champion"
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from txrisk.__main__ import find_job, main
+
+    assert find_job("evaluation_report") is not None
+    out = str(tmp_path / "report")
+    main(["prediction_total", sf0001, "--output", out])
+    assert spark.read.parquet(out).collect()[0]["predictions"] == spark.read.parquet(
+        f"{sf0001}/prediction_log.parquet").count()
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")

@@ -10,7 +10,13 @@ from txrisk.operators import events as ev
 from txrisk.operators import validation as va
 from txrisk.operators.features import feature_columns
 from txrisk.session import use_utc
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table as read_stored_table
+from txrisk.sources.tables import spread_for_cpu
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored topic or request table, spread for JSON decoding."""
+    return spread_for_cpu(read_stored_table(spark, data_dir, name))
 
 
 def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def feature_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_topic_head(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The first messages of the transactions topic in partition/offset order."""
     use_utc(spark)
-    return ev.replay_topic_head(read_table(spark, data_dir, "transaction_messages"), limit)
+    return ev.replay_topic_head(read_stored_table(spark, data_dir, "transaction_messages"), limit)
 
 
 def _feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from txrisk.operators import validation as va
 from txrisk.operators.features import feature_columns
 from txrisk.plans.model_jobs import champion
 from txrisk.session import use_utc, work_dir
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, spread_for_cpu
 from txrisk.sources.topics import Topic, write_messages
 
 RESPONSE_COLUMNS = ("request_id", "fraud_score", "is_fraud", "decision_threshold", "model_name", "model_alias",
@@ -50,7 +50,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     model, entry = champion(spark, data_dir)
-    validated = va.validate_requests(read_table(spark, data_dir, "scoring_requests")).persist()
+    validated = va.validate_requests(spread_for_cpu(read_table(spark, data_dir, "scoring_requests"))).persist()
     validated.filter(F.size("errors") > 0).select("request_id", "errors").write.mode("overwrite").parquet(
         f"{work_dir(spark, 'score_requests')}/rejected")
     return score_valid_requests(validated, model, entry)

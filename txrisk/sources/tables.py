@@ -26,6 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch table over all cores before CPU-heavy per-row work.
+
+    Parsing JSON costs far more per row than reading it. A table stored in
+    fewer splits than the cluster has cores would parse in that few tasks, so
+    it is first distributed round-robin; a table with at least as many splits
+    (any large table) is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a labelled transaction export and keep the model's columns by name.
 

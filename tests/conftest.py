@@ -16,6 +16,8 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    # models and run logs of this test run stay in its own folder
+    session.conf.set("txrisk.store.dir", f"{scratch}/store")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

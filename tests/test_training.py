@@ -128,7 +128,9 @@ def test_fits_are_memoized_by_table_files(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(f"{data}/train_transactions.parquet")
     train = model_jobs.feature_rows(spark, data, "train_transactions")
     first = model_jobs.fitted_model(spark, data, model_jobs.LOGISTIC, train, "all")
-    store = os.path.join(spark.conf.get("spark.checkpoint.dir"), "txrisk", "store", "fits", "logistic")
+    from txrisk.session import store_dir
+
+    store = store_dir(spark, "fits/logistic")
     keys = set(os.listdir(store))
     again = model_jobs.fitted_model(spark, data, model_jobs.LOGISTIC, train, "all")
     assert set(os.listdir(store)) == keys

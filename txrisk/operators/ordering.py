@@ -75,14 +75,21 @@ def running_sums(df: DataFrame, order_col: str, value_cols: Sequence[str], group
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position",
-                     partitions: int | None = None, total_col: str | None = None) -> DataFrame:
+                     partitions: int | None = None, total_col: str | None = None,
+                     distinct_on: Sequence[str] | None = None) -> DataFrame:
     """Adds a 1-based ``position`` along ``order``, which must be a total order.
 
-    The range-partitioned, locally sorted data is persisted once so that the
-    per-task counts and the numbering read the same rows in the same order.
+    With ``distinct_on`` (the columns of ``order``), rows equal in them are
+    kept once; the range partitioning already puts them in one task, so this
+    needs no second shuffle. The range-partitioned, locally sorted data is
+    persisted once so that the per-task counts and the numbering read the
+    same rows in the same order.
     """
     k = partitions or default_buckets(df)
-    ranged = (df.repartitionByRange(k, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(k, *order)
+    if distinct_on:
+        ranged = ranged.dropDuplicates(list(distinct_on))
+    ranged = (ranged.sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))

@@ -17,12 +17,15 @@ def chronological_split(df: DataFrame, fraction: float = config.FIT_FRACTION, ke
     """Positions along (time, key) and the part: 'fit' for the first
     floor(n * fraction) distinct transactions, 'validation' for the rest.
 
-    Copies of a key count once. Export order does not matter: late rows take
-    their place by time. The position is exact and computed without a
-    single-task window (see :func:`global_positions`).
+    Copies of a key count once: rows sharing a key are whole-row copies, so
+    they are dropped on (time, key) inside the range partitioning, with one
+    shuffle in all. Export order does not matter: late rows take their place
+    by time. The position is exact and computed without a single-task window
+    (see :func:`global_positions`).
     """
-    distinct = df.select(key, time_col, *keep).dropDuplicates([key])
-    positioned = global_positions(distinct, [F.col(time_col).asc(), F.col(key).asc()], total_col="_n")
+    rows = df.select(key, time_col, *keep)
+    positioned = global_positions(rows, [F.col(time_col).asc(), F.col(key).asc()], total_col="_n",
+                                  distinct_on=[time_col, key])
     cut = F.floor(F.col("_n").cast("double") * F.lit(float(fraction)))
     return positioned.select(
         key, time_col, "position",

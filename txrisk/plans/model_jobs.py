@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txrisk import config
 from txrisk.operators import evaluation as ev
 from txrisk.operators import training as tr
-from txrisk.operators.features import build_features
+from txrisk.operators.features import build_features, complete_features
 from txrisk.operators.sampling import chronological_split
 from txrisk.session import store_dir, use_utc, work_dir
 from txrisk.sources import models as store
@@ -25,13 +25,15 @@ LOGISTIC = "logistic"
 BOOSTED = "boosted_trees"
 
 
-def feature_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Distinct transactions of ``table`` with their eight features, time and
-    label; rows with a missing feature are left out."""
+def feature_rows(spark: SparkSession, data_dir: str, table: str, distinct: bool = True) -> DataFrame:
+    """Transactions of ``table`` with their eight features, time and label;
+    rows with a missing feature are left out. With ``distinct`` copies of a
+    transaction number count once (without it, a later step that orders the
+    rows removes the copies inside its own shuffle)."""
     use_utc(spark)
     feats = build_features(read_table(spark, data_dir, table),
                            keep_before=["trans_num", "trans_date_trans_time"], keep_after=["is_fraud"])
-    return tr.training_rows(feats)
+    return tr.training_rows(feats) if distinct else complete_features(feats)
 
 
 def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,8 @@ def tune_threshold(spark: SparkSession, data_dir: str, kind: str, fraction: floa
     The validation scores are kept under the job's work folder and the curve
     is computed from that saved copy, so the reported metrics are those of
     the kept scores."""
-    rows = feature_rows(spark, data_dir, "train_transactions")
+    # copies are whole-row copies, so the split drops them inside its range partitioning
+    rows = feature_rows(spark, data_dir, "train_transactions", distinct=False)
     split = chronological_split(rows, fraction, keep=[c for c in rows.columns
                                                       if c not in ("trans_num", "trans_date_trans_time")])
     split = split.persist()

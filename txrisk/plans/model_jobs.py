@@ -7,6 +7,7 @@ present; test rows the same over ``holdout_transactions``.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -103,11 +104,8 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str, rows: DataFrame,
     the same fit, so a stored fit is loaded instead of repeated. A rewritten
     table gets a new key. ``refit`` forces a new fit.
     """
-    import hashlib
-    import json as _json
-
     fingerprint = store.files_fingerprint(spark, table_path(data_dir, "train_transactions"))
-    key = hashlib.sha1(_json.dumps([fingerprint, rows_tag, kind, hyperparameters(kind, trees)],
+    key = hashlib.sha1(json.dumps([fingerprint, rows_tag, kind, hyperparameters(kind, trees)],
                                    sort_keys=True).encode()).hexdigest()[:20]
     path = store_dir(spark, f"fits/{kind}/{key}")
     if not refit and store.model_exists(spark, path):

@@ -106,3 +106,18 @@ def test_missing_features_are_named_in_order(spark):
     counts = {(r["reason"], r["detail"]): r["messages"] for r in va.feature_errors_by_reason(rejected).collect()}
     assert counts[("missing_features", None)] == 3 and counts[("missing_features", "amt")] == 2
     assert counts[("invalid_json", None)] == 1 and ("missing_event_id", None) in counts
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_message_is_parsed_once(spark):
+    # filters and many field references above the decode must not re-run the parse
+    rows = [(json.dumps(EVENT), 0, 0, 0), ("{cut", 0, 1, 0)]
+    decoded = va.decode_feature_messages(messages(spark, rows))
+    _, rejected = va.split_feature_errors(decoded)
+    for df in (rejected, va.require_features(decoded), ev.dedup_transaction_messages(messages(spark, rows))):
+        plan = _plan(df)
+        assert plan.count("parseJson(") == 1
+        assert plan.count("from_json(") == 3

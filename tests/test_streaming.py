@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import training as tr
 from txrisk.plans import message_jobs, stream_jobs
-from txrisk.sources.topics import Topic, read_topic_stream
+from txrisk.sources.topics import Topic, read_topic, read_topic_stream
 from txrisk.streaming import pipelines as sp
 
 ENVELOPE = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
@@ -49,9 +49,10 @@ def test_dedup_within_broker_watermark_and_restart(spark):
                                        "partition int, offset bigint, broker_time timestamp, event_id string, "
                                        "reason string").collect()
     assert sorted((r["offset"], r["reason"]) for r in rejected) == [(2, "missing_event_id"), (3, "missing_event_id")]
-    published = spark.read.parquet(out.table("feature_messages")).collect()
-    assert sorted(r["key"] for r in published) == ["a", "a", "b", "c"]
-    assert json.loads(published[0]["value"]).keys() >= {"event_id", "customer_age", "actual_is_fraud"}
+    published = read_topic(spark, Topic.files(out.table("feature_messages"))).collect()
+    assert sorted(bytes(r["key"]).decode() for r in published) == ["a", "a", "b", "c"]
+    assert json.loads(bytes(published[0]["value"])).keys() >= {"event_id", "customer_age", "actual_is_fraud"}
+    assert len({(r["partition"], r["offset"]) for r in published}) == 4
 
 
 def test_stream_equals_batch_on_the_stored_topic(spark, sf0001):
@@ -92,8 +93,9 @@ def test_scoring_stream_decides_and_quarantines(spark):
     assert all(r["latency_seconds"] is not None for r in preds)
     rejected = spark.read.parquet(out.table("rejected")).collect()
     assert sorted((r["offset"], r["reason"]) for r in rejected) == [(2, "missing_features"), (3, "invalid_json")]
-    messages = spark.read.parquet(out.table("prediction_messages")).collect()
-    assert len(messages) == 3 and all(json.loads(m["value"])["event_id"] == m["key"] for m in messages)
+    messages = read_topic(spark, Topic.files(out.table("prediction_messages"))).collect()
+    assert len(messages) == 3
+    assert all(json.loads(bytes(m["value"]))["event_id"] == bytes(m["key"]).decode() for m in messages)
 
 
 def test_monitoring_counts_continue_after_restart(spark, sf0001):
@@ -113,3 +115,25 @@ def test_monitoring_counts_continue_after_restart(spark, sf0001):
     final = run()
     expect = {r["model_name"]: r["n"] for r in log.groupBy("model_name").agg(F.count("*").alias("n")).collect()}
     assert final == expect
+
+
+def test_feature_topic_feeds_the_scoring_stream(spark):
+    """Feature stream and scoring stream as two queries with a folder topic between them."""
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batch(spark, topic, "b1", [("a", 0, 0), ("b", 1, 1), ("a", 2, 2)])
+    features = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    feature_topic = Topic.files(features.table("feature_messages"))
+    raw = read_topic_stream(spark, Topic.files(f"{topic}/*"))
+    sp.run_to_end(sp.start_feature_stream(spark, raw, features, topic=feature_topic, log_sink=False))
+    train = spark.createDataFrame(
+        [(f"t{i}", float(10 + 40 * i), "shopping_net", "FM"[i % 2], 1000 * i, i % 24, i % 7, 20.0 + i, 5.0 * i,
+          int(i > 10)) for i in range(20)],
+        "trans_num string, amt double, category string, gender string, city_pop bigint, transaction_hour int, "
+        "day_of_week int, customer_age double, merchant_distance_km double, is_fraud int")
+    model = tr.fit_logistic(train)
+    entry = {"model_name": "card-fraud-boosted", "alias": "champion", "decision_threshold": 0.5}
+    scoring = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    sp.run_to_end([sp.start_scoring_stream(spark, read_topic_stream(spark, feature_topic), model, entry, scoring)])
+    preds = spark.read.parquet(scoring.table("predictions")).collect()
+    assert sorted(r["event_id"] for r in preds) == ["a", "b"]
+    assert all(r["actual_is_fraud"] == 0 for r in preds)

@@ -47,8 +47,8 @@ def _fallback_structs(text: Column, names: Sequence[str], strict: Column) -> tup
 STRING, NUMBER, INTEGER, BOOLEAN, CONTAINER, ABSENT = "S", "N", "I", "B", "C", "-"
 
 
-def _variant_kind(v: Column, name: str) -> Column:
-    t = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _variant_kind(field: Column) -> Column:
+    t = F.schema_of_variant(field)
     return (F.when(t == "STRING", F.lit(STRING))
             .when(t == "BIGINT", F.lit(INTEGER))
             .when(t.isin("DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | t.startswith("DECIMAL"), F.lit(NUMBER))
@@ -85,20 +85,25 @@ def parse_fields(df: DataFrame, text: Column, names: Sequence[str], prefix: str
     """Add the parsed text (``{prefix}_v`` variant, fallback structs), the
     object flag ``{prefix}_object`` and the per-field kinds ``{prefix}_kind``."""
     v = F.try_parse_json(text)
-    with_v = df.withColumn(f"{prefix}_text", text).withColumn(f"{prefix}_v", v)
-    tcol, vcol = F.col(f"{prefix}_text"), F.col(f"{prefix}_v")
+    # One cast of the object to a struct of its fields (matched by exact,
+    # case-sensitive name, each still a variant); null when the text is not
+    # an object.
+    field_struct = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
+    with_v = (df.withColumn(f"{prefix}_text", text).withColumn(f"{prefix}_v", v)
+              .withColumn(f"{prefix}_f", F.try_variant_get(F.col(f"{prefix}_v"), "$", field_struct)))
+    tcol, vcol, fcol = F.col(f"{prefix}_text"), F.col(f"{prefix}_v"), F.col(f"{prefix}_f")
     raw, num, flag = _fallback_structs(tcol, names, vcol)
     parsed = (with_v.withColumn(f"{prefix}_raw", raw).withColumn(f"{prefix}_num", num)
               .withColumn(f"{prefix}_bool", flag))
     r = F.col(f"{prefix}_raw")
-    is_object = (F.when(vcol.isNotNull(), F.schema_of_variant(vcol).startswith("OBJECT"))
+    is_object = (F.when(vcol.isNotNull(), fcol.isNotNull())
                  .otherwise(r.isNotNull() & F.col(f"{prefix}_raw.{CORRUPT}").isNull()
                             & F.ltrim(tcol).startswith("{")))
     # All kinds in one string, one letter per field: a single expression that
     # Catalyst keeps as one computed column (a struct would be inlined into
     # every field reference and recomputed there).
     kinds = F.concat(*[
-        F.when(vcol.isNotNull(), _variant_kind(vcol, n))
+        F.when(vcol.isNotNull(), _variant_kind(fcol.getField(n)))
         .otherwise(_fallback_kind(F.col(f"{prefix}_raw.`{n}`"), F.col(f"{prefix}_num.`{n}`"),
                                   F.col(f"{prefix}_bool.`{n}`")))
         for n in names])
@@ -120,7 +125,7 @@ class Fields:
         return F.substring(F.col(f"{self.prefix}_kind"), self.position[name], 1)
 
     def _get(self, name: str, type_name: str) -> Column:
-        return F.try_variant_get(self._v(), f"$.{name}", type_name)
+        return F.try_variant_get(F.col(f"{self.prefix}_f").getField(name), "$", type_name)
 
     def _raw(self, name: str) -> Column:
         return F.col(f"{self.prefix}_raw.`{name}`")
@@ -174,7 +179,7 @@ class Fields:
 
 
 def drop_parsed(df: DataFrame, prefix: str = "_j") -> DataFrame:
-    return df.drop(*[f"{prefix}_{s}" for s in ("text", "v", "raw", "num", "bool", "object", "kind")])
+    return df.drop(*[f"{prefix}_{s}" for s in ("text", "v", "f", "raw", "num", "bool", "object", "kind")])
 
 
 def to_json_object(columns: Sequence[str]) -> Column:

@@ -4,7 +4,9 @@ Decoders here need each field's JSON type: a quoted number is not a number,
 ``3.0`` is not an integer, ``true`` is not a string. Two JVM paths provide it:
 
 * **Variant (main path).** ``try_parse_json`` parses the text once into a
-  VARIANT, which keeps JSON types: ``schema_of_variant`` of a field is
+  VARIANT, and one cast turns the object into a struct of its wanted fields
+  (exact names), each still a VARIANT that keeps its JSON type:
+  ``schema_of_variant`` of a field is
   STRING, BOOLEAN, VOID (JSON null), BIGINT (an integer literal that fits a
   long), DECIMAL(p,s) or DOUBLE (other numbers), OBJECT<...> or ARRAY<...>.
   A zero-fraction literal such as ``3.0`` is a DECIMAL, never BIGINT.

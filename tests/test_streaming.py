@@ -137,3 +137,14 @@ def test_feature_topic_feeds_the_scoring_stream(spark):
     preds = spark.read.parquet(scoring.table("predictions")).collect()
     assert sorted(r["event_id"] for r in preds) == ["a", "b"]
     assert all(r["actual_is_fraud"] == 0 for r in preds)
+
+
+def test_run_until_failure_stops_the_other_queries(spark):
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batch(spark, topic, "b1", [("a", 0, 0)])
+    out = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    raw = read_topic_stream(spark, Topic.files(f"{topic}/*"))
+    queries = sp.start_feature_stream(spark, raw, out)
+    spark.streams.resetTerminated()
+    sp.run_until_failure(spark, queries)
+    assert not any(q.isActive for q in queries)

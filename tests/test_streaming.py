@@ -148,3 +148,11 @@ def test_run_until_failure_stops_the_other_queries(spark):
     spark.streams.resetTerminated()
     sp.run_until_failure(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+def test_kafka_topics_are_wired_for_safe_delivery():
+    topic = Topic.kafka("card-features", "broker-1:9092", **{"kafka.security.protocol": "SSL"})
+    opts = sp.kafka_sink_options(topic)
+    assert opts["topic"] == "card-features" and opts["kafka.acks"] == "all"
+    assert opts["kafka.enable.idempotence"] == "true"
+    assert opts["kafka.bootstrap.servers"] == "broker-1:9092" and opts["kafka.security.protocol"] == "SSL"

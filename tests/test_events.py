@@ -2,6 +2,8 @@ import datetime as dt
 import json
 
 
+from pyspark.sql import functions as F
+
 from txrisk.operators import events as ev
 from txrisk.operators import validation as va
 
@@ -121,3 +123,31 @@ def test_each_message_is_parsed_once(spark):
         plan = _plan(df)
         assert plan.count("parseJson(") == 1
         assert plan.count("from_json(") == 3
+
+
+def test_absent_feature_column_is_named(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1.0, "a", "F", 5, 2, 0, 55.2)],
+                               "amt double, category string, gender string, city_pop bigint, transaction_hour int, "
+                               "day_of_week int, merchant_distance_km double")
+    with pytest.raises(ValueError, match="customer_age"):
+        va.require_feature_columns(df)
+    full = df.withColumn("customer_age", F.lit(22.27))
+    assert va.require_feature_columns(full) is full
+
+
+def test_stub_scores_decide_fraud_and_legitimate(spark):
+    from txrisk.operators.scoring import to_predictions
+
+    # stand-in scores of a made-up model
+    df = spark.createDataFrame([("transaction-123", 0.99, 1), ("transaction-124", 0.10, None),
+                                ("transaction-125", 0.9637078, 0)],
+                               "event_id string, fraud_score double, actual_is_fraud int")
+    out = {r["event_id"]: r for r in to_predictions(df, 0.9637078, "card-fraud-boosted", "champion").collect()}
+    assert out["transaction-123"]["is_fraud"] is True and out["transaction-124"]["is_fraud"] is False
+    assert out["transaction-125"]["is_fraud"] is True
+    assert out["transaction-123"]["decision_threshold"] == 0.9637078
+    assert out["transaction-123"]["model_name"] == "card-fraud-boosted"
+    assert out["transaction-124"]["actual_is_fraud"] is None
+    assert out["transaction-123"]["scored_at"].endswith("+00:00")

@@ -202,9 +202,12 @@ def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label
 def score(model: PipelineModel, df: DataFrame, output: str = "fraud_score") -> DataFrame:
     """Adds the positive-class probability (not calibrated) as ``output``.
 
-    Works on a stream as well: the pipeline is row-wise.
+    Works on a stream as well: the pipeline is row-wise. A frame without one
+    of the eight feature columns fails here, naming it.
     """
-    scored = model.transform(df)
+    from txrisk.operators.validation import require_feature_columns
+
+    scored = model.transform(require_feature_columns(df))
     extra = [c for c in scored.columns if c not in df.columns]
     return scored.withColumn(output, vector_to_array("probability")[1]).drop(*extra)
 

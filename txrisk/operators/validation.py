@@ -91,6 +91,16 @@ def request_rejections_by_rule(validated: DataFrame) -> DataFrame:
     ).filter(F.col("requests") > 0)
 
 
+def require_feature_columns(df: DataFrame) -> DataFrame:
+    """``df`` unchanged if it has all eight feature columns; otherwise a
+    ValueError naming the absent ones in feature order, raised while the plan
+    is built, before any data is read."""
+    absent = [n for n in config.FEATURES if n not in df.columns]
+    if absent:
+        raise ValueError(f"missing features: {', '.join(absent)}")
+    return df
+
+
 def filter_label(df: DataFrame, values: tuple[int, ...] = (0, 1), label: str = "actual_is_fraud") -> DataFrame:
     """Rows whose label is one of ``values``: one class, or only usable labels."""
     return df.filter(F.col(label).isin(*values))

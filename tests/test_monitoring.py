@@ -75,3 +75,12 @@ def test_latency_quantiles_are_near_exact_ranks(spark):
         exact_rank = math.ceil(q * len(values))
         ranks = [i + 1 for i, v in enumerate(values) if v == out["all"][col]]
         assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * len(values)
+
+
+def test_quantile_from_buckets_matches_the_table_form(spark):
+    from pyspark.sql import functions as F
+
+    bounds = (0.1, 0.25, 0.5, math.inf)
+    df = spark.createDataFrame([(50, 90, 100, 100), (0, 0, 0, 0), (0, 0, 1, 10)], "a bigint, b bigint, c bigint, d bigint")
+    got = [r[0] for r in df.select(mon.quantile_from_buckets(bounds, [F.col(c) for c in "abcd"], 0.95)).collect()]
+    assert got[0] == pytest.approx(0.375) and got[1] is None and got[2] == 0.5

@@ -120,6 +120,24 @@ def histogram_quantile(hist: DataFrame, q: float = 0.95, groups: Sequence[str] =
     return one.join(result, how="left")
 
 
+def quantile_from_buckets(bounds: Sequence[float], counts: Sequence[Column], q: float) -> Column:
+    """The bucket-interpolated ``q`` quantile (see :func:`histogram_quantile`)
+    from cumulative bucket counts given as columns of one row, ``bounds``
+    ascending with +Infinity last."""
+    les = F.array(*[F.lit(float(b)) for b in bounds])
+    cums = F.array(*[c.cast("double") for c in counts])
+    total = counts[-1].cast("double")
+    rank = F.lit(float(q)) * total
+    idx = F.array_position(F.transform(cums, lambda c: c >= rank), True).cast("int")
+    le_i, c_i = F.element_at(les, idx), F.element_at(cums, idx)
+    lower = F.when(idx == 1, F.lit(0.0)).otherwise(F.element_at(les, F.greatest(idx - 1, F.lit(1))))
+    c_prev = F.when(idx == 1, F.lit(0.0)).otherwise(F.element_at(cums, F.greatest(idx - 1, F.lit(1))))
+    top_finite = max(b for b in bounds if b != float("inf"))
+    return (F.when(total <= 0, F.lit(None).cast("double"))
+            .when(le_i == F.lit(float("inf")), F.lit(float(top_finite)))
+            .otherwise(lower + (le_i - lower) * F.try_divide(rank - c_prev, c_i - c_prev)))
+
+
 def latency_p95(log: DataFrame, q: float = 0.95, bounds: Sequence[float] = config.LATENCY_BUCKETS) -> DataFrame:
     return histogram_quantile(latency_histogram(log, bounds), q)
 
@@ -172,9 +190,11 @@ def prediction_volume(log: DataFrame, step_seconds: int = 5) -> DataFrame:
 
 
 def dashboard(log: DataFrame, rejected: DataFrame, q: float = 0.95) -> DataFrame:
-    """Every panel number in one row, from one pass over the predictions plus
-    one over the rejected messages."""
+    """Every panel number in one row, from one pass over the predictions
+    (counts, average, active models and the latency buckets of the p95
+    together) plus one over the rejected messages."""
     a, p = F.col("actual_is_fraud"), F.col("is_fraud")
+    bounds = config.LATENCY_BUCKETS
     panel = log.agg(
         F.count(F.lit(1)).alias("predictions"),
         F.count_if(p).alias("fraud_detected"),
@@ -183,10 +203,12 @@ def dashboard(log: DataFrame, rejected: DataFrame, q: float = 0.95) -> DataFrame
         F.count_if((a == 1) & ~p).alias("false_negatives"),
         F.avg("fraud_score").alias("average_score"),
         F.count_distinct(F.struct("model_name", "model_alias")).alias("active_models"),
+        *[F.count_if(F.col("latency_seconds") <= F.lit(float(b))).alias(f"_l{i}") for i, b in enumerate(bounds)],
     )
+    panel = panel.withColumn("p95_latency_seconds", quantile_from_buckets(
+        bounds, [F.coalesce(F.col(f"_l{i}"), F.lit(0)) for i in range(len(bounds))], q))
     errors = rejected.agg(F.count(F.lit(1)).alias("errors"))
-    p95 = latency_p95(log, q).select(F.col("latency_seconds").alias("p95_latency_seconds"))
-    out = panel.crossJoin(errors).crossJoin(p95)
+    out = panel.crossJoin(errors)
     counts = ("predictions", "fraud_detected", "legitimate", "false_positives", "false_negatives")
     return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
                       "average_score", F.col("errors").cast("bigint").alias("errors"),

@@ -139,7 +139,13 @@ def quantile_from_buckets(bounds: Sequence[float], counts: Sequence[Column], q:
 
 
 def latency_p95(log: DataFrame, q: float = 0.95, bounds: Sequence[float] = config.LATENCY_BUCKETS) -> DataFrame:
-    return histogram_quantile(latency_histogram(log, bounds), q)
+    """The P95 Scoring Latency panel: buckets of all scorers summed, then
+    interpolated. One aggregation: summing per-scorer cumulative counts is
+    counting all rows per bound."""
+    counts = log.agg(*[F.count_if(F.col("latency_seconds") <= F.lit(float(b))).alias(f"_l{i}")
+                       for i, b in enumerate(bounds)])
+    value = quantile_from_buckets(bounds, [F.coalesce(F.col(f"_l{i}"), F.lit(0)) for i in range(len(bounds))], q)
+    return counts.select(F.lit(float(q)).alias("quantile"), value.alias("latency_seconds"))
 
 
 def latency_quantiles_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame:

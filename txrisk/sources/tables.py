@@ -34,8 +34,12 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     it is first distributed round-robin; a table with at least as many splits
     (any large table) is returned as it is, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. Spark Connect): leave the plan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

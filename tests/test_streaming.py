@@ -156,3 +156,16 @@ def test_kafka_topics_are_wired_for_safe_delivery():
     assert opts["topic"] == "card-features" and opts["kafka.acks"] == "all"
     assert opts["kafka.enable.idempotence"] == "true"
     assert opts["kafka.bootstrap.servers"] == "broker-1:9092" and opts["kafka.security.protocol"] == "SSL"
+
+
+def test_event_stream_sink_appends_envelope_rows_once(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_batch(spark, source, "b1", [("a", 0, 0), ("b", 1, 1)])
+    sink = Topic.files(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/events")
+    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = read_topic_stream(spark, Topic.files(f"{source}/*")).select("key", "value")
+    sp.run_to_end([sp.write_event_stream(stream, sink, checkpoint)])
+    sp.run_to_end([sp.write_event_stream(read_topic_stream(spark, Topic.files(f"{source}/*")).select("key", "value"),
+                                         sink, checkpoint)])
+    rows = read_topic(spark, sink).collect()
+    assert sorted(json.loads(bytes(r["value"]))["event_id"] for r in rows) == ["a", "b"]

@@ -151,3 +151,20 @@ def test_stub_scores_decide_fraud_and_legitimate(spark):
     assert out["transaction-123"]["model_name"] == "card-fraud-boosted"
     assert out["transaction-124"]["actual_is_fraud"] is None
     assert out["transaction-123"]["scored_at"].endswith("+00:00")
+
+
+def test_generic_decoder_and_topic_replay(spark, tmp_path):
+    from txrisk.sources.topics import Topic, replay_topic, write_messages
+
+    rows = [(json.dumps({"id": "x", "n": 3, "f": 1.5}), 0, 0, 0), (json.dumps({"id": 7, "n": 3.0}), 0, 1, 0)]
+    out = {r["offset"]: r for r in ev.decode_events(messages(spark, rows), [("id", "string"), ("n", "bigint"),
+                                                                            ("f", "double")]).collect()}
+    assert (out[0]["id"], out[0]["n"], out[0]["f"]) == ("x", 3, 1.5)
+    assert (out[1]["id"], out[1]["n"], out[1]["f"]) == (None, None, None)
+    topic = Topic.files(str(tmp_path / "transactions"))
+    events = spark.createDataFrame([(f"e{i}", json.dumps(dict(EVENT, event_id=f"e{i}"))) for i in range(12)],
+                                   "key string, value string").coalesce(1)
+    write_messages(events, topic)
+    head = replay_topic(spark, topic, limit=10).collect()
+    assert len(head) == 10 and [r["offset"] for r in head] == list(range(10))
+    assert head[0]["event_id"] == "e0" and head[0]["amt"] == 450.75

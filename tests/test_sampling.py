@@ -112,3 +112,12 @@ def test_large_samples_use_distributed_ranks_with_the_same_rows(spark, monkeypat
     large = sampling.balanced_sample(df, 41, seed=9).collect()
     assert {r["trans_num"] for r in large} == small
     assert sorted(r["is_fraud"] for r in large) == [0] * 21 + [1] * 20
+
+
+def test_union_shuffle_order_follows_the_seed(spark):
+    df = spark.createDataFrame([(f"t{i:02d}", i % 2) for i in range(40)], "trans_num string, is_fraud int")
+    parts = [df.filter("is_fraud = 1"), df.filter("is_fraud = 0")]
+    first = [r["trans_num"] for r in sampling.union_shuffle(parts, seed=11).collect()]
+    again = [r["trans_num"] for r in sampling.union_shuffle(parts, seed=11).collect()]
+    other = [r["trans_num"] for r in sampling.union_shuffle(parts, seed=12).collect()]
+    assert first == again and first != other and sorted(first) == sorted(other)

@@ -84,3 +84,8 @@ def test_quantile_from_buckets_matches_the_table_form(spark):
     df = spark.createDataFrame([(50, 90, 100, 100), (0, 0, 0, 0), (0, 0, 1, 10)], "a bigint, b bigint, c bigint, d bigint")
     got = [r[0] for r in df.select(mon.quantile_from_buckets(bounds, [F.col(c) for c in "abcd"], 0.95)).collect()]
     assert got[0] == pytest.approx(0.375) and got[1] is None and got[2] == 0.5
+
+
+def test_latency_quantiles_keep_the_overall_row_on_empty_input(spark):
+    out = mon.latency_quantiles_approx(log(spark, [])).collect()
+    assert [(r["scorer_id"], r["rows"], r["p95"]) for r in out] == [("all", 0, None)]

@@ -152,15 +152,18 @@ def latency_quantiles_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame
     """Approximate p50, p95 and p99 latency per scorer and over all rows.
 
     ``percentile_approx`` keeps a bounded sketch per group (relative rank
-    error 1 / accuracy), merged across tasks; ``rollup`` adds the overall row
-    in the same pass.
+    error 1 / accuracy), merged across tasks. The overall row comes from a
+    global aggregation, so it exists (with 0 rows) even on empty input.
     """
-    pct = F.percentile_approx("latency_seconds", [0.5, 0.95, 0.99], accuracy)
-    out = log.rollup("scorer_id").agg(F.count(F.lit(1)).alias("rows"), pct.alias("p"),
-                                      F.grouping("scorer_id").alias("_all"))
-    return out.select(F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.col("scorer_id")).alias("scorer_id"),
-                      F.col("rows").cast("bigint").alias("rows"),
-                      F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"), F.col("p")[2].alias("p99"))
+    def summary(df: DataFrame) -> list:
+        pct = F.percentile_approx("latency_seconds", [0.5, 0.95, 0.99], accuracy)
+        return [F.count(F.lit(1)).cast("bigint").alias("rows"), pct.alias("p")]
+
+    per_scorer = log.groupBy("scorer_id").agg(*summary(log))
+    overall = log.agg(*summary(log)).select(F.lit("all").alias("scorer_id"), "rows", "p")
+    both = per_scorer.unionByName(overall)
+    return both.select("scorer_id", "rows", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"),
+                       F.col("p")[2].alias("p99"))
 
 
 def prediction_volume(log: DataFrame, step_seconds: int = 5) -> DataFrame:

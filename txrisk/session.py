@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -19,20 +18,15 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts and job outputs.
 
-    Raises when it is unset: lineage cuts and job outputs must go to a folder
-    every executor can read, never a machine-local temporary folder.
+    It is the one named in ``spark.checkpoint.dir``, or set on the Spark
+    context; where neither is set, a folder in the warehouse, which every
+    executor can read as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        # Local mode has a single machine, so a folder of our own is shared by
-        # every task; it is recorded in the session so later jobs reuse it.
-        path = tempfile.mkdtemp(prefix="txrisk-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_txrisk"
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
@@ -44,6 +38,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/txrisk/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    Cuts the lineage: a lost executor costs later steps a re-read, not a
+    recomputation, and every reader sees the same rows.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def store_dir(spark: SparkSession, name: str) -> str:
     """A stable folder (models, run logs) under the shared checkpoint folder,
     unless ``txrisk.store.dir`` names another shared location."""

@@ -9,24 +9,22 @@ every document is kept or dropped by comparing that mean with a fixed number.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.words import let, words
-from txrisk.session import stored
 
 BUCKETS = 16_384
 TRUSTED = 20_000
-MIN_SCORE = -0.5
-SYMBOLS = r"[#*$%&|<>]"
+MIN_SCORE = -0.1
+SYMBOLS = "[#*$%&|<>]"
 
 
-def features(w: Column) -> Column:
-    """The buckets of all words and word pairs of the word array ``w``."""
-    single = F.transform(w, lambda x: F.pmod(F.xxhash64(x), F.lit(BUCKETS)).cast("int"))
-    pairs = F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w), F.lit(1))),
-                       lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int"))
-    return F.concat(single, pairs)
+def bucket(*words: Column) -> Column:
+    """The bucket of one word or of several in a row."""
+    return F.pmod(F.xxhash64(*words), F.lit(BUCKETS)).cast("int")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -34,30 +32,41 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` has the ``doc_id`` of trusted documents. At most ``TRUSTED`` of
     them are used, those with the smallest hash, so that they can be sent to
-    every task; all documents count towards the corpus. Counts start at one.
-    Without trusted documents every ratio is 0.
+    every task; all documents count towards the corpus. The trusted counts
+    start from ``BUCKETS`` n-grams spread as in the corpus, so that what few
+    documents use says little, and every ratio is 0 without trusted documents.
     """
     known = (trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id is not null").distinct()
              .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED))
     marked = docs.select("doc_id", "text").join(
         F.broadcast(known), F.col("doc_id") == F.col("trusted_id"), "left")
-    grams = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"),
-                          F.explode(let(words(F.col("text")), features)).alias("bucket"))
+    pairs = let(words(F.col("text")), lambda w: F.arrays_zip(
+        w.alias("a"), F.slice(w, 2, F.greatest(F.size(w), F.lit(1))).alias("b")))
+    pairs = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(pairs).alias("g"))
+    grams = pairs.select("is_trusted", F.explode(F.array(
+        bucket(F.col("g.a")), F.when(F.col("g.b").isNotNull(), bucket(F.col("g.a"), F.col("g.b"))))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("is_trusted").alias("t"))
     whole = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     counted = whole.join(counts, "bucket", "left").fillna(0, ["n", "t"])
     row = counted.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"),
                       F.array_sort(F.collect_list(F.struct("bucket", "n", "t"))).alias("c"))
-    return row.select(F.transform("c", lambda c: F.when(F.col("all_t") == 0, 0.0).otherwise(
-        F.log((c["t"] + 1) / (F.col("all_t") + BUCKETS)) - F.log((c["n"] + 1) / (F.col("all_n") + BUCKETS)))
-    ).alias("ratios"))
+
+    def ratio(c: Column) -> Column:
+        share = c["n"] / F.col("all_n")
+        return F.when(c["n"] == 0, 0.0).otherwise(
+            F.log((c["t"] + BUCKETS * share) / (F.col("all_t") + BUCKETS)) - F.log(share))
+
+    return row.select(F.transform("c", ratio).alias("ratios"))
 
 
 def mean_ratio(w: Column, ratios: Column) -> Column:
     """The mean log ratio of the n-grams of ``w``; 0 without words."""
-    grams = features(w)
-    total = F.aggregate(grams, F.lit(0.0), lambda total, b: total + F.get(ratios, b))
-    return total / F.greatest(F.size(w) * 2 - 1, F.lit(1))
+    def add(state: Column, word: Column) -> Column:
+        pair = F.when(state["last"].isNull(), 0.0).otherwise(F.get(ratios, bucket(state["last"], word)))
+        return F.struct((state["total"] + F.get(ratios, bucket(word)) + pair).alias("total"), word.alias("last"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("string").alias("last"))
+    return F.aggregate(w, start, add, lambda state: state["total"]) / F.greatest(F.size(w) * 2 - 1, F.lit(1))
 
 
 def repeated_words(w: Column, size: int = 3) -> Column:
@@ -97,7 +106,7 @@ def repeated_words(w: Column, size: int = 3) -> Column:
 
 def repeated_lines(text: Column) -> Column:
     """How many lines with a word equal an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\x0c\r")) != "")
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
@@ -110,7 +119,8 @@ def judge(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) ->
     repeated windows; others are kept if their score is at least
     ``min_score``. Null and empty texts have no words and fail.
     """
-    ratios = stored(log_ratios(docs, trusted), "quality_rules")
+    # BUCKETS numbers, whatever the size of the corpus: they travel in the plan
+    ratios = F.from_json(F.lit(json.dumps(log_ratios(docs, trusted).first()["ratios"])), "array<double>")
     text = F.col("row.text")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
@@ -118,11 +128,11 @@ def judge(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) ->
         return F.struct(
             F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
-            mean_ratio(w, F.col("ratios")).alias("score"))
+            mean_ratio(w, ratios).alias("score"))
 
-    counted = rows.crossJoin(F.broadcast(ratios)).select("row", let(words(text), counts).alias("c"), F.coalesce(
-        F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
-        repeated_lines(text).cast("long").alias("n_dup_lines"))
+    counted = rows.select("row", let(words(text), counts).alias("c"), F.coalesce(F.regexp_count(
+        text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
+                            repeated_lines(text).cast("long").alias("n_dup_lines"))
     failed = (F.col("c.n_words") < 50) | (100 * F.col("c.n_repeat_words") > 50 * F.col("c.n_words"))
     return counted.select("row", "c.*", "n_symbols", "n_dup_lines", failed.alias("base_failed"),
                           (~failed & (F.col("c.score") >= min_score)).alias("kept"))

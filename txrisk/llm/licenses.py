@@ -142,4 +142,5 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
         w, compare).withField("passage", F.array_join(w, " ")))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     notices = F.filter(found, lambda f: f["dice"] >= min_dice)
-    return rows.select("row", F.when(worth, notices).otherwise(F.filter(notices, lambda f: F.lit(False))).alias("notices"))
+    return rows.select("row", F.when(worth, notices).otherwise(F.array().cast(
+        "array<struct<dice:double,license:string,passage:string>>")).alias("notices"))

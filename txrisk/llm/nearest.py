@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from txrisk.session import stored
 
-LINES = 48
+LINES = 64
 WIDTH = 0.6
 GROWTH = 1.25
 COLLISIONS = 0.62
-VERIFIED = 0.05
+VERIFIED = 0.15
 BLOCK = 8192
 
 
@@ -45,7 +45,7 @@ def unit(vectors: pd.Series) -> np.ndarray:
 def candidates(base: np.ndarray, queries: np.ndarray, k: int, seed: int = 0) -> Iterator[np.ndarray]:
     """For each query the places in ``base`` that collide with it on enough lines.
 
-    The windows widen until ``VERIFIED`` of the block, and ``k`` + 1 vectors at
+    The windows widen until ``VERIFIED`` of the block, and 50 ``k`` vectors at
     least, have collided on ``COLLISIONS`` of the lines.
     """
     lines = np.random.default_rng(seed).standard_normal((base.shape[1], LINES))
@@ -53,7 +53,7 @@ def candidates(base: np.ndarray, queries: np.ndarray, k: int, seed: int = 0) ->
     order = np.argsort(places, axis=1, kind="stable").astype(np.int32)
     places = np.take_along_axis(places, order, axis=1)
     own = (queries @ lines).T
-    enough = min(len(base), max(k + 1, math.ceil(VERIFIED * len(base))))
+    enough = min(len(base), max(50 * k, math.ceil(VERIFIED * len(base))))
     need = math.ceil(COLLISIONS * LINES)
     counts = np.zeros((len(queries), len(base)), np.uint8)
     lo = hi = np.array([np.searchsorted(p, x) for p, x in zip(places, own)])

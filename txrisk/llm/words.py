@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def slices(texts: pa.Array, limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Row ranges of ``texts`` with about ``limit`` bytes each, one row at least."""
-    sizes = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64))
+    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
     lo = 0
     while lo < len(texts):
         done = sizes[lo - 1] if lo else 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import language, licenses, mixing, nearest, quality_rules, ranking, repeats, secret_scan
+from txrisk.llm import language, licenses, mixing, near_duplicates, nearest, quality_rules, ranking, repeats, secret_scan
 from txrisk.sources.tables import read_table
 
 
@@ -85,3 +85,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur elsewhere, as a digest."""
     kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of each document, named for its smallest id."""
+    found = near_duplicates.classes(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links")

@@ -53,10 +53,9 @@ def segments_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(SEGMENTS)).astype(np.int64)
 
 
-def bits_of(hashes: np.ndarray) -> np.ndarray:
-    """Three places in a segment for each hash."""
-    spread = mix(hashes + np.uint64(1))
-    return np.stack([(spread >> np.uint64(20 * i)) % np.uint64(1 << SEGMENT_BITS) for i in range(3)]).astype(np.int64)
+def bit_of(hashes: np.ndarray, i: int) -> np.ndarray:
+    """The ``i``-th of the places in a segment that stand for each hash."""
+    return (mix(hashes + np.uint64(1)) >> np.uint64(20 * i) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64)
 
 
 def split_by(groups: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -84,8 +83,9 @@ def block_index(texts: DataFrame, size: int) -> tuple[Broadcast, int]:
     def marks(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes, n = np.unique(np.frombuffer(b"".join(rows["hashes"]), np.uint64), return_counts=True)
         maps = np.zeros((2, 1 << SEGMENT_BITS), bool)
-        maps[0, bits_of(hashes)] = True
-        maps[1, bits_of(hashes[n > 1])] = True
+        for i in range(3):
+            maps[0, bit_of(hashes, i)] = True
+            maps[1, bit_of(hashes[n > 1], i)] = True
         return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(maps).tobytes()], "n": [int(n.sum())]})
 
     rows = texts.select("text").mapInArrow(blocks, "segment int, hashes binary").groupBy("segment").applyInPandas(
@@ -99,9 +99,14 @@ def block_index(texts: DataFrame, size: int) -> tuple[Broadcast, int]:
 
 def in_index(index: np.ndarray, hashes: np.ndarray, twice: np.ndarray) -> np.ndarray:
     """Whether the blocks of the index hold each hash; at least twice where ``twice`` is set."""
-    found = np.ones(len(hashes), bool)
-    for bits in bits_of(hashes):
-        found &= index[segments_of(hashes), twice.astype(np.int64), bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1 > 0
+    left = np.arange(len(hashes))
+    for i in range(3):
+        h = hashes[left]
+        bit = bit_of(h, i)
+        byte = index[segments_of(h), twice[left].astype(np.int64), bit >> 3]
+        left = left[byte >> (7 - (bit & 7)).astype(np.uint8) & 1 > 0]
+    found = np.zeros(len(hashes), bool)
+    found[left] = True
     return found
 
 

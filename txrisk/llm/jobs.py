@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import language, licenses, mixing, near_duplicates, nearest, quality_rules, ranking, repeats, secret_scan
+from txrisk.llm import language, licenses, mixing, near_duplicates, nearest, pieces, quality_rules, ranking, repeats, \
+    secret_scan
 from txrisk.sources.tables import read_table
 
 
@@ -91,3 +94,16 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of each document, named for its smallest id."""
     found = near_duplicates.classes(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+def piece_model() -> pieces.Pieces:
+    """The pieces of the model in the folder named by ``TOKENIZER_DIR``."""
+    return pieces.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of each document, and whether they decode to its text."""
+    model = piece_model()
+    coded = pieces.encode(read_table(spark, data_dir, "documents"), model)
+    return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                        pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("round_trip"))

@@ -74,16 +74,22 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     begins[1:] &= ~inside[:-1]
     cut = at[:-1][np.diff(at) > 0]  # a word never runs on into the next text
     begins[cut] = inside[cut]
+    return hashed_parts(_BYTE[data], at, inside, begins)
+
+
+def hashed_parts(values: np.ndarray, at: np.ndarray, inside: np.ndarray, begins: np.ndarray,
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hash, start, end, first)`` of the runs of bytes that are ``inside``, each from a place where one ``begins``."""
     start = np.flatnonzero(begins)
     if len(start) == 0:
         return np.zeros(0, np.uint64), start, start, np.zeros(len(at), np.int64)
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
     end = np.flatnonzero(ends) + 1
-    place = np.arange(len(data), dtype=np.int64)
-    place[start[0]:] -= np.repeat(start, np.diff(np.append(start, len(data))))
+    place = np.arange(len(values), dtype=np.int64)
+    place[start[0]:] -= np.repeat(start, np.diff(np.append(start, len(values))))
     place[~inside] = 0
-    hashes = np.add.reduceat(_BYTE[data] * powers(int((end - start).max()))[place], start)
+    hashes = np.add.reduceat(values * powers(int((end - start).max()))[place], start)
     return mix(hashes), start, end, np.searchsorted(start, at)
 
 

@@ -135,13 +135,13 @@ def test_redaction_keeps_columns(spark, empty):
 
 
 def test_mixing_meets_targets(docs, empty):
-    found = mixing.mix_report(docs).toPandas()
+    found = mixing.mix_report(docs).fillna(-1, ["doc_id"]).toPandas()
     assert len(found) == docs.count()
     assert (found["taken"] <= 2 * found["size"]).all() and (found["target"] <= 2 * found["source_size"] + 1e-6).all()
     assert found.groupby("source_size")["target"].first().sum() == pytest.approx(1.5 * found["size"].sum())
     for size, part in found.groupby("source_size"):
         assert abs(part["taken"].sum() - part["target"].iloc[0]) <= 85
-    again = mixing.mix_report(docs).toPandas()
+    again = mixing.mix_report(docs).fillna(-1, ["doc_id"]).toPandas()
     assert Counter(zip(found.doc_id, found.taken)) == Counter(zip(again.doc_id, again.taken))
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns

@@ -88,7 +88,7 @@ def distinct_units(texts: DataFrame) -> DataFrame:
     """``hash, unit`` of every unit of the corpus once."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch["text"], 32_000_000):
+            for lo, hi in slices(batch["text"], 6_000_000):
                 hashes, start, end, _, data = hashed_units(batch["text"][lo:hi])
                 hashes, one = np.unique(hashes, return_index=True)
                 units = [data[s:e] for s, e in zip(start[one].tolist(), end[one].tolist())]

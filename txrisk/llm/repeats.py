@@ -71,7 +71,7 @@ def block_index(texts: DataFrame, size: int) -> tuple[Broadcast, int]:
     """The bitmaps of blocks that occur, and that occur twice, and the number of blocks."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch["text"], 32_000_000):
+            for lo, hi in slices(batch["text"], 6_000_000):
                 hashes, _, _, first = hashed_words(batch["text"][lo:hi])
                 found, _, place = runs(hashes, first, size)
                 found = found[place % size == 0]
@@ -137,7 +137,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         schema = pa.schema([("range", pa.int32()), ("docs", pa.binary()), ("owners", pa.binary()),
                             ("hashes", pa.binary()), ("settled", pa.bool_())])
         for batch in batches:
-            for lo, hi in slices(batch["text"], 32_000_000):
+            for lo, hi in slices(batch["text"], 6_000_000):
                 rows = []
                 keys = np.array(batch["key"][lo:hi].to_pylist(), dtype="S16").view("V16")
                 _, one, n = np.unique(keys, return_index=True, return_counts=True)

@@ -86,8 +86,8 @@ def hashed_parts(values: np.ndarray, at: np.ndarray, inside: np.ndarray, begins:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | begins[1:]
     end = np.flatnonzero(ends) + 1
-    place = np.arange(len(values), dtype=np.int64)
-    place[start[0]:] -= np.repeat(start, np.diff(np.append(start, len(values))))
+    place = np.arange(len(values), dtype=np.int32)
+    place[start[0]:] -= np.repeat(start.astype(np.int32), np.diff(np.append(start, len(values))))
     place[~inside] = 0
     hashes = np.add.reduceat(values * powers(int((end - start).max()))[place], start)
     return mix(hashes), start, end, np.searchsorted(start, at)

@@ -28,7 +28,7 @@ from txrisk.llm.words import hashed_words, mix, rolling, slices, text_bytes
 WINDOW = 35
 SEGMENTS = 1024
 SEGMENT_BITS = 18
-WINDOWS_PER_RANGE = 2_000_000
+WINDOWS_PER_RANGE = 8_000_000
 ALL = b"all"
 
 PROBES = "range int, docs binary, owners binary, hashes binary, settled boolean"

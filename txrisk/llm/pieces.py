@@ -30,7 +30,7 @@ from txrisk.llm.words import hashed_parts, mix, slices, text_bytes
 from txrisk.session import stored
 
 UNIT = 32
-BROADCAST_BYTES = 256_000_000
+BROADCAST_BYTES = 253_000_000
 SPACE = "▁"
 BYTE_COST = -30.0
 
@@ -88,7 +88,7 @@ def distinct_units(texts: DataFrame) -> DataFrame:
     """``hash, unit`` of every unit of the corpus once."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch["text"], 6_000_000):
+            for lo, hi in slices(batch["text"], 3_000_000):
                 hashes, start, end, _, data = hashed_units(batch["text"][lo:hi])
                 hashes, one = np.unique(hashes, return_index=True)
                 units = [data[s:e] for s, e in zip(start[one].tolist(), end[one].tolist())]
@@ -173,7 +173,7 @@ def encode(docs: DataFrame, pieces: Pieces, broadcast_bytes: int = BROADCAST_BYT
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, begin, size, ids = table.value
         for batch in batches:
-            for lo, hi in slices(batch["text"]):
+            for lo, hi in slices(batch["text"], 1_000_000):
                 part = batch.slice(lo, hi - lo)
                 hashes, _, _, first, _ = hashed_units(part["text"])
                 one, same = np.unique(hashes, return_inverse=True)

@@ -122,7 +122,7 @@ def test_each_message_is_parsed_once(spark):
     for df in (rejected, va.require_features(decoded), ev.dedup_transaction_messages(messages(spark, rows))):
         plan = _plan(df)
         assert plan.count("parseJson(") == 1
-        assert plan.count("from_json(") == 3
+        assert plan.count("from_json(") == 4  # text, numbers, booleans, and whether it is one whole object
 
 
 def test_absent_feature_column_is_named(spark):

@@ -104,14 +104,13 @@ def test_split_does_not_depend_on_input_order_or_partitions(spark):
         assert got == base
 
 
-def test_large_samples_use_distributed_ranks_with_the_same_rows(spark, monkeypatch):
+def test_samples_do_not_depend_on_the_partitioning(spark):
     rows = [(f"t{i:03d}", 1 if i % 4 == 0 else 0) for i in range(200)]
     df = spark.createDataFrame(rows, "trans_num string, is_fraud int").repartition(3)
-    small = {r["trans_num"] for r in sampling.balanced_sample(df, 41, seed=9).collect()}
-    monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", 5)
-    large = sampling.balanced_sample(df, 41, seed=9).collect()
-    assert {r["trans_num"] for r in large} == small
-    assert sorted(r["is_fraud"] for r in large) == [0] * 21 + [1] * 20
+    one = {r["trans_num"] for r in sampling.balanced_sample(df.coalesce(1), 41, seed=9).collect()}
+    many = sampling.balanced_sample(df, 41, seed=9).collect()
+    assert {r["trans_num"] for r in many} == one
+    assert sorted(r["is_fraud"] for r in many) == [0] * 21 + [1] * 20
 
 
 def test_union_shuffle_order_follows_the_seed(spark):

@@ -9,9 +9,9 @@ from txrisk import config
 
 # Transaction time as text: date, space or 'T', time, optional fraction,
 # optional 'Z' or +-hh:mm offset.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # Birth date as text.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_time(text: Column) -> Column:

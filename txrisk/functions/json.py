@@ -30,19 +30,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
-INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)$"
-INTEGER_STRING = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)\z"
+INTEGER_STRING = r"^[+-]?[0-9]+\z"
+NUMBER_STRING = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*\z"
 
 
 def _fallback_structs(text: Column, names: Sequence[str], strict: Column) -> tuple[Column, Column, Column]:
     raw_schema = ", ".join([f"`{n}` string" for n in names] + [f"{CORRUPT} string"])
     num_schema = ", ".join(f"`{n}` double" for n in names)
     bool_schema = ", ".join(f"`{n}` boolean" for n in names)
-    opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
     lazy = strict.isNull() & text.isNotNull()
     return (F.when(lazy, F.from_json(text, raw_schema, opts)),
-            F.when(lazy, F.from_json(text, num_schema)),
-            F.when(lazy, F.from_json(text, bool_schema)))
+            F.when(lazy, F.from_json(text, num_schema, {"allowSingleQuotes": "false"})),
+            F.when(lazy, F.from_json(text, bool_schema, {"allowSingleQuotes": "false"})))
 
 
 # One-letter kind codes, one letter per field in the kinds column.
@@ -86,20 +87,24 @@ def computed_once(df: DataFrame) -> DataFrame:
 def parse_fields(df: DataFrame, text: Column, names: Sequence[str], prefix: str = "_j") -> DataFrame:
     """Add the parsed text (``{prefix}_v`` variant, fallback structs), the
     object flag ``{prefix}_object`` and the per-field kinds ``{prefix}_kind``."""
-    v = F.try_parse_json(text)
+    # Parsers stop after the first value. Inside an array with an end marker,
+    # the text is one object only if the array has exactly these two elements.
+    marked = F.concat(F.lit("["), text, F.lit(",0]"))
+    v = F.try_parse_json(marked)
     # One cast of the object to a struct of its fields (matched by exact,
     # case-sensitive name, each still a variant); null when the text is not
     # an object.
     field_struct = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
     with_v = (df.withColumn(f"{prefix}_text", text).withColumn(f"{prefix}_v", v)
-              .withColumn(f"{prefix}_f", F.try_variant_get(F.col(f"{prefix}_v"), "$", field_struct)))
+              .withColumn(f"{prefix}_f", F.try_variant_get(F.col(f"{prefix}_v"), "$[0]", field_struct)))
     tcol, vcol, fcol = F.col(f"{prefix}_text"), F.col(f"{prefix}_v"), F.col(f"{prefix}_f")
     raw, num, flag = _fallback_structs(tcol, names, vcol)
     parsed = (with_v.withColumn(f"{prefix}_raw", raw).withColumn(f"{prefix}_num", num)
               .withColumn(f"{prefix}_bool", flag))
     r = F.col(f"{prefix}_raw")
-    is_object = (F.when(vcol.isNotNull(), fcol.isNotNull())
-                 .otherwise(r.isNotNull() & F.col(f"{prefix}_raw.{CORRUPT}").isNull()
+    is_object = (F.when(vcol.isNotNull(), fcol.isNotNull() & F.try_variant_get(vcol, "$[2]", "variant").isNull())
+                 .otherwise(r.isNotNull() & (F.size(F.from_json(F.concat(F.lit("["), tcol, F.lit(",0]")), "array<string>", {
+                     "allowSingleQuotes": "false"})) == 2) & F.col(f"{prefix}_raw.{CORRUPT}").isNull()
                             & F.ltrim(tcol).startswith("{")))
     # All kinds in one string, one letter per field: a single expression that
     # Catalyst keeps as one computed column (a struct would be inlined into
@@ -166,8 +171,9 @@ class Fields:
 
     def lax_double(self, name: str) -> Column:
         """A JSON number or a numeric string as double (NaN kept), else null."""
+        text = self.string(name)
         return F.when(self.is_number(name), self.double(name)).when(
-            self.is_string(name), self.string(name).try_cast("double"))
+            self.is_string(name) & text.rlike(NUMBER_STRING), text.try_cast("double"))
 
     def lax_long(self, name: str) -> Column:
         """An integer, a number with zero fraction or an integer string as bigint, else null."""
@@ -180,10 +186,6 @@ class Fields:
                 .when(self.is_string(name) & text.rlike(INTEGER_STRING), text.try_cast("bigint")))
 
 
-def drop_parsed(df: DataFrame, prefix: str = "_j") -> DataFrame:
-    return df.drop(*[f"{prefix}_{s}" for s in ("text", "v", "f", "raw", "num", "bool", "object", "kind")])
-
-
 def to_json_object(columns: Sequence[str]) -> Column:
     """A JSON object of the named columns, nulls written as JSON null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})

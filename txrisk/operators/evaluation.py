@@ -178,9 +178,7 @@ def evaluate(df: DataFrame, threshold: float) -> DataFrame:
     fp = F.coalesce(F.col("_fp"), F.lit(0))
     counts = agg.select("*", (N - fp).cast("bigint").alias("tn"), fp.cast("bigint").alias("fp"),
                         (P - tp).cast("bigint").alias("fn"), tp.cast("bigint").alias("tp"))
-    ranked = finish_ranking(counts, ()).drop("positives", "negatives")
-    report = precision_recall_f1(counts.select("tn", "fp", "fn", "tp")).crossJoin(ranked)
-    return report.select(
+    return precision_recall_f1(finish_ranking(counts, ("tn", "fp", "fn", "tp"))).select(
         F.lit(float(threshold)).alias("decision_threshold"),
         "precision", "recall", "f1", "roc_auc", "average_precision",
         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"),

@@ -66,21 +66,13 @@ def seeded_order(seed: int | str, key: str, salt: str = "") -> Column:
     return F.md5(F.concat(F.lit(f"{seed}{salt}:"), F.col(key).cast("string")))
 
 
-# Largest class sample drawn as a top-k (k rows per task, merged on the
-# driver); larger samples use exact distributed positions instead.
-TOP_K_SAMPLE_LIMIT = 100_000
-
-
 def balanced_sample(df: DataFrame, count: int = 10, seed: int | str | None = None,
                     label: str = "is_fraud", key: str = "trans_num") -> DataFrame:
     """Exactly count // 2 fraud rows and count - count // 2 legitimate rows,
     without replacement, each class drawn uniformly from the seed.
 
     ``df`` must hold one row per key. Rows are ranked by a seeded hash of the
-    key. Up to ``TOP_K_SAMPLE_LIMIT`` rows per class, each class is a top-k
-    (``orderBy(hash).limit(k)`` keeps k rows per task), so the sample size,
-    not the table, bounds the work after the scan; beyond it the rank comes
-    from :func:`global_positions`, which never gathers the sample in one
+    key; the rank comes from :func:`global_positions`, which never gathers a class in one
     place. ``sampleBy`` is not used: it cannot give exact counts.
     """
     if count < 2:
@@ -93,10 +85,6 @@ def balanced_sample(df: DataFrame, count: int = 10, seed: int | str | None = Non
         raise ValueError(f"not enough rows: need {n_fraud} fraud and {n_legit} legitimate, "
                          f"have {sizes['f'] or 0} and {sizes['l'] or 0}")
     order = seeded_order(seed, key)
-    if max(n_fraud, n_legit) <= TOP_K_SAMPLE_LIMIT:
-        fraud = df.filter(F.col(label) == 1).orderBy(order, F.col(key)).limit(n_fraud)
-        legit = df.filter(F.col(label) == 0).orderBy(order, F.col(key)).limit(n_legit)
-        return fraud.unionByName(legit)
     labelled = df.filter(F.col(label).isin(0, 1)).withColumn("_rank", order)
     ranked = global_positions(labelled, [F.col(label).asc(), F.col("_rank").asc(), F.col(key).asc()],
                               position_col="_pos")

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 from txrisk.operators import events as ev
 from txrisk.operators import validation as va
 from txrisk.operators.features import feature_columns
-from txrisk.session import use_utc
-from txrisk.sources.tables import read_table as read_stored_table
-from txrisk.sources.tables import spread_for_cpu
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored topic or request table, spread for JSON decoding."""
-    return spread_for_cpu(read_stored_table(spark, data_dir, name))
+from txrisk.session import stored, use_utc
+from txrisk.sources.tables import read_table
 
 
 def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +34,7 @@ def feature_events_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_topic_head(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The first messages of the transactions topic in partition/offset order."""
     use_utc(spark)
-    return ev.replay_topic_head(read_stored_table(spark, data_dir, "transaction_messages"), limit)
+    return ev.replay_topic_head(read_table(spark, data_dir, "transaction_messages"), limit)
 
 
 def _feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +48,14 @@ def require_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_feature_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected feature messages with position and reason."""
-    _, rejected = va.split_feature_errors(_feature_messages(spark, data_dir))
-    return rejected
+    """Rejected feature messages with position and reason.
+
+    Both parts are written as tables under the shared work folder: the
+    accepted messages, ready to be scored, and the rejects, which are returned.
+    """
+    accepted, rejected = va.split_feature_errors(_feature_messages(spark, data_dir))
+    stored(accepted, "feature_messages_accepted")
+    return stored(rejected, "feature_messages_rejected")
 
 
 def feature_errors_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

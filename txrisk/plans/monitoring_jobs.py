@@ -8,7 +8,7 @@ from txrisk import config
 from txrisk.operators import monitoring as mon
 from txrisk.operators.validation import decode_feature_messages, split_feature_errors
 from txrisk.session import use_utc
-from txrisk.sources.tables import read_table, spread_for_cpu
+from txrisk.sources.tables import read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = spread_for_cpu(read_table(spark, data_dir, "feature_messages"))
+    messages = read_table(spark, data_dir, "feature_messages")
     _, rejected = split_feature_errors(decode_feature_messages(messages))
     return rejected
 

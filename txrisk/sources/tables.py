@@ -26,22 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a batch table over all cores before CPU-heavy per-row work.
-
-    Parsing JSON costs far more per row than reading it. A table stored in
-    fewer splits than the cluster has cores would parse in that few tasks, so
-    it is first distributed round-robin; a table with at least as many splits
-    (any large table) is returned as it is, with no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. Spark Connect): leave the plan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a labelled transaction export and keep the model's columns by name.
 
@@ -82,9 +66,3 @@ def load_transactions(df: DataFrame) -> DataFrame:
         F.col("merch_long").cast("double").alias("merch_long"),
         F.col("is_fraud").cast("int").alias("actual_is_fraud"),
     )
-
-
-def distinct_transactions(df: DataFrame, key: str = "trans_num") -> DataFrame:
-    """One row per transaction number. Rows sharing a number are exact copies
-    in the exports, so any survivor is the transaction."""
-    return df.dropDuplicates([key])

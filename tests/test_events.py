@@ -1,170 +1,126 @@
 import datetime as dt
 import json
 
-
+import pytest
 from pyspark.sql import functions as F
+from records import FEATURES, PURCHASE, event, features, messages
 
 from txrisk.operators import events as ev
 from txrisk.operators import validation as va
+from txrisk.operators.scoring import to_predictions
+from txrisk.sources.topics import Topic, read_topic, replay_topic, write_messages
 
-ENVELOPE = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
-T0 = dt.datetime(2026, 11, 2, 8, 0, 0)
-
-
-def messages(spark, rows):
-    """rows: (value text or None, partition, offset, seconds after T0)."""
-    data = [(None, v.encode() if v is not None else None, "t", p, o, T0 + dt.timedelta(seconds=s), 0)
-            for v, p, o, s in rows]
-    return spark.createDataFrame(data, ENVELOPE)
 
+def test_events_carry_the_transaction_without_personal_columns(spark):
+    # the card number is invented
+    row = {**PURCHASE, "trans_date_trans_time": dt.datetime(2020, 1, 1, 12), "dob": dt.date(1980, 1, 1),
+           "trans_num": "n1", "is_fraud": 1, "cc_num": "0000"}
+    df = spark.createDataFrame([tuple(row.values())], (
+        "trans_date_trans_time timestamp_ntz, category string, amt double, gender string, city_pop bigint, lat double, "
+        "long double, dob date, merch_lat double, merch_long double, trans_num string, is_fraud int, cc_num string"))
+    assert ev.to_events(df).first().asDict() == {**PURCHASE, "event_id": "n1", "actual_is_fraud": 1}
 
-# A made-up transaction event used throughout these tests.
-EVENT = {"event_id": "transaction-123", "trans_date_trans_time": "2020-08-17 02:30:00", "category": "shopping_net",
-         "amt": 450.75, "gender": "F", "city_pop": 50000, "lat": 32.75, "long": -97.33, "dob": "1998-05-10",
-         "merch_lat": 33.1, "merch_long": -97.8, "actual_is_fraud": 1}
 
+def test_fields_of_another_type_are_null(spark):
+    rows = [(event("n1", amt="12.5", city_pop=800.0, gender=None, lat=3), 0, 0, 0)]
+    row = ev.decode_transaction_messages(messages(spark, rows)).first()
+    assert not row["corrupt"] and row["category"] == "gas_transport" and row["lat"] == 3.0
+    assert row["amt"] is None and row["city_pop"] is None and row["gender"] is None
 
-def test_to_events_keeps_id_amount_and_label(spark):
-    # names and card details here are made up for the test
-    df = spark.createDataFrame([("transaction-123", dt.datetime(2020, 8, 17, 2, 30), "shopping_net", 450.75, "F",
-                                 50000, 32.75, -97.33, dt.date(1998, 5, 10), 33.1, -97.8, 1, "Jane", "Doe")],
-                               "trans_num string, trans_date_trans_time timestamp_ntz, category string, amt double, "
-                               "gender string, city_pop bigint, lat double, long double, dob date, merch_lat double, "
-                               "merch_long double, is_fraud int, first string, last string")
-    row = ev.to_events(df).collect()[0].asDict()
-    assert row == EVENT
 
+def test_text_that_is_no_object_is_corrupt(spark):
+    # these messages are broken on purpose
+    rows = [(value, 0, i, 0) for i, value in enumerate([event("n1")[:40], "[{}]", "3", "", None])]
+    for row in ev.decode_transaction_messages(messages(spark, rows)).collect():
+        assert row["corrupt"] and row["event_id"] is None
 
-def test_decode_is_type_strict(spark):
-    # the cut-off and non-object values are corrupted on purpose for the test
-    loose = dict(EVENT, amt="450.75", city_pop=3.0, actual_is_fraud=None, extra=1)
-    loose.pop("category")
-    rows = [(json.dumps(EVENT), 0, 0, 0), (json.dumps(loose), 0, 1, 1), ('{"event_id": "x", "amt"', 0, 2, 2),
-            ("[1]", 0, 3, 3), (None, 0, 4, 4), (json.dumps({"event_id": "y", "amt": 12}), 0, 5, 5)]
-    got = {r["offset"]: r for r in ev.decode_transaction_messages(messages(spark, rows)).collect()}
-    assert not got[0]["corrupt"] and got[0]["amt"] == 450.75 and got[0]["city_pop"] == 50000
-    assert got[1]["amt"] is None and got[1]["city_pop"] is None and got[1]["category"] is None
-    assert got[1]["gender"] == "F" and not got[1]["corrupt"]
-    assert all(got[o]["corrupt"] and got[o]["event_id"] is None for o in (2, 3, 4))
-    assert got[5]["amt"] == 12.0
 
+def test_the_first_copy_by_broker_time_then_position_is_kept(spark):
+    rows = [(event("n1"), 3, 0, 9), (event("n1"), 2, 8, 4), (event("n1"), 1, 9, 4), (event("n2"), 0, 0, 50),
+            (event(""), 0, 1, 0), (event(None), 0, 2, 0)]
+    got = ev.dedup_transaction_messages(messages(spark, rows)).collect()
+    assert {(r["event_id"], r["partition"], r["offset"], r["copies"]) for r in got} == {("n1", 1, 9, 3), ("n2", 0, 0, 1)}
 
-def test_dedup_keeps_first_copy_by_broker_time(spark):
-    a, b = json.dumps(EVENT), json.dumps(dict(EVENT, event_id="other"))
-    rows = [(a, 1, 10, 30), (a, 0, 5, 60), (a, 2, 1, 30), (b, 0, 6, 0), (json.dumps(dict(EVENT, event_id="")), 0, 7, 0)]
-    got = {r["event_id"]: r for r in ev.dedup_transaction_messages(messages(spark, rows)).collect()}
-    assert set(got) == {"transaction-123", "other"}
-    first = got["transaction-123"]
-    assert (first["partition"], first["offset"], first["copies"]) == (1, 10, 3)
 
+def test_feature_events_need_times_that_parse(spark):
+    rows = [(event("n1"), 0, 0, 0), (event("n2", trans_date_trans_time="soon"), 0, 1, 0), (event("n3", dob=""), 0, 2, 0)]
+    row, = ev.feature_events_batch(messages(spark, rows)).collect()
+    assert row["event_id"] == "n1"
+    assert {f: row[f] for f in FEATURES} == pytest.approx(FEATURES)
 
-def test_feature_events_batch_skips_unparsable_times(spark):
-    rows = [(json.dumps(dict(EVENT, trans_date_trans_time="")), 0, 0, 0), (json.dumps(EVENT), 0, 1, 5),
-            (json.dumps(dict(EVENT, event_id="bad-dob", dob="1987-02-30")), 0, 2, 0)]
-    out = ev.feature_events_batch(messages(spark, rows)).collect()
-    assert len(out) == 1 and out[0]["offset"] == 1
-    assert out[0]["transaction_hour"] == 2 and out[0]["day_of_week"] == 0
 
+def test_encoded_events_write_nulls(spark):
+    df = spark.createDataFrame([("n1", None, 4)], "event_id string, category string, city_pop bigint")
+    row = ev.encode_events(df, df.columns).first()
+    assert (row["key"], json.loads(row["value"])) == ("n1", {"event_id": "n1", "category": None, "city_pop": 4})
 
-def test_encode_round_trip_writes_nulls(spark):
-    df = spark.createDataFrame([("e1", 1.5, None)], "event_id string, amt double, category string")
-    row = ev.encode_events(df, ["event_id", "amt", "category"]).collect()[0]
-    assert row["key"] == "e1"
-    assert json.loads(row["value"]) == {"event_id": "e1", "amt": 1.5, "category": None}
 
+def test_the_head_of_a_topic_is_in_order_of_position(spark):
+    rows = [(event(f"{p}-{o}"), p, o, 0) for o in (4, 0, 2) for p in (1, 0)] + [("{", 0, 1, 0)]
+    out = ev.replay_topic_head(messages(spark, rows), limit=5).collect()
+    assert [r["event_id"] for r in out] == ["0-0", None, "0-2", "0-4", "1-0"]
 
-def test_replay_head_takes_smallest_positions(spark):
-    rows = [(json.dumps(dict(EVENT, event_id=f"e{p}{o}")), p, o, 0) for p in range(3) for o in range(5)]
-    rows.append(("{broken", 0, 100, 0))
-    out = ev.replay_topic_head(messages(spark, rows), limit=7).collect()
-    assert [(r["partition"], r["offset"]) for r in out] == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (0, 100), (1, 0)]
-    assert out[5]["event_id"] is None and out[6]["event_id"] == "e10"
 
+def test_each_missing_feature_is_named(spark):
+    rows = [(features("n", without=[f]), 0, i, 0) for i, f in enumerate(FEATURES)]
+    rows += [(features("n", **{f: None}), 1, i, 0) for i, f in enumerate(FEATURES)]
+    got = va.require_features(va.decode_feature_messages(messages(spark, rows))).collect()
+    assert {(r["partition"], r["offset"]): r["missing_features"] for r in got} == {
+        (p, i): [f] for p in (0, 1) for i, f in enumerate(FEATURES)}
+    assert not any(r["complete"] for r in got)
 
-FEATURES = {"event_id": "transaction-123", "amt": 450.75, "category": "shopping_net", "gender": "F",
-            "city_pop": 50000, "transaction_hour": 2, "day_of_week": 0, "customer_age": 22.27,
-            "merchant_distance_km": 55.2, "actual_is_fraud": 1}
 
-
-def test_missing_features_are_named_in_order(spark):
-    no_age = dict(FEATURES)
-    no_age.pop("customer_age")
-    rows = [(json.dumps(FEATURES), 0, 0, 0), (json.dumps(no_age), 0, 1, 0),
-            (json.dumps(dict(FEATURES, amt=None, gender=1, city_pop="5")), 0, 2, 0),
-            (json.dumps(FEATURES).replace("450.75", "NaN"), 0, 3, 0), ("not json", 0, 4, 0),
-            (json.dumps(dict(FEATURES, event_id="")), 0, 5, 0)]
-    decoded = va.decode_feature_messages(messages(spark, rows))
-    req = {r["offset"]: r for r in va.require_features(decoded).collect()}
-    assert 4 not in req
-    assert req[0]["missing_features"] == [] and req[0]["complete"]
-    assert req[1]["missing_features"] == ["customer_age"]
-    assert req[2]["missing_features"] == ["amt", "gender", "city_pop"]
-    assert req[3]["missing_features"] == ["amt"]
+def test_feature_messages_are_accepted_or_rejected_with_a_reason(spark):
+    values = [features("n1"), features("n2", amt=float("nan"), category=1), features(None), "[", features("n1")]
+    decoded = va.decode_feature_messages(messages(spark, [(v, 0, i, 0) for i, v in enumerate(values)]))
     accepted, rejected = va.split_feature_errors(decoded)
-    rej = {r["offset"]: (r["reason"], r["missing_features"]) for r in rejected.collect()}
-    assert rej == {1: ("missing_features", ["customer_age"]), 2: ("missing_features", ["amt", "gender", "city_pop"]),
-                   3: ("missing_features", ["amt"]), 4: ("invalid_json", []), 5: ("missing_event_id", [])}
-    assert [r["offset"] for r in accepted.collect()] == [0]
+    assert sorted(r["offset"] for r in accepted.collect()) == [0, 4]
+    assert {r["offset"]: (r["reason"], r["missing_features"]) for r in rejected.collect()} == {
+        1: ("missing_features", ["amt", "category"]), 2: ("missing_event_id", []), 3: ("invalid_json", [])}
     counts = {(r["reason"], r["detail"]): r["messages"] for r in va.feature_errors_by_reason(rejected).collect()}
-    assert counts[("missing_features", None)] == 3 and counts[("missing_features", "amt")] == 2
-    assert counts[("invalid_json", None)] == 1 and ("missing_event_id", None) in counts
-
-
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    assert counts == {("missing_features", None): 1, ("missing_features", "amt"): 1, ("missing_features", "category"): 1,
+                      ("missing_event_id", None): 1, ("invalid_json", None): 1}
 
 
 def test_each_message_is_parsed_once(spark):
     # filters and many field references above the decode must not re-run the parse
-    rows = [(json.dumps(EVENT), 0, 0, 0), ("{cut", 0, 1, 0)]
+    rows = [(event("n1"), 0, 0, 0), ("{", 0, 1, 0)]
     decoded = va.decode_feature_messages(messages(spark, rows))
     _, rejected = va.split_feature_errors(decoded)
     for df in (rejected, va.require_features(decoded), ev.dedup_transaction_messages(messages(spark, rows))):
-        plan = _plan(df)
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("parseJson(") == 1
         assert plan.count("from_json(") == 4  # text, numbers, booleans, and whether it is one whole object
 
 
-def test_absent_feature_column_is_named(spark):
-    import pytest
-
-    df = spark.createDataFrame([(1.0, "a", "F", 5, 2, 0, 55.2)],
-                               "amt double, category string, gender string, city_pop bigint, transaction_hour int, "
-                               "day_of_week int, merchant_distance_km double")
-    with pytest.raises(ValueError, match="customer_age"):
-        va.require_feature_columns(df)
-    full = df.withColumn("customer_age", F.lit(22.27))
+def test_absent_feature_columns_are_named(spark):
+    full = spark.createDataFrame([tuple(FEATURES.values())], list(FEATURES))
     assert va.require_feature_columns(full) is full
-
-
-def test_stub_scores_decide_fraud_and_legitimate(spark):
-    from txrisk.operators.scoring import to_predictions
-
-    # stand-in scores of a made-up model
-    df = spark.createDataFrame([("transaction-123", 0.99, 1), ("transaction-124", 0.10, None),
-                                ("transaction-125", 0.9637078, 0)],
-                               "event_id string, fraud_score double, actual_is_fraud int")
-    out = {r["event_id"]: r for r in to_predictions(df, 0.9637078, "card-fraud-boosted", "champion").collect()}
-    assert out["transaction-123"]["is_fraud"] is True and out["transaction-124"]["is_fraud"] is False
-    assert out["transaction-125"]["is_fraud"] is True
-    assert out["transaction-123"]["decision_threshold"] == 0.9637078
-    assert out["transaction-123"]["model_name"] == "card-fraud-boosted"
-    assert out["transaction-124"]["actual_is_fraud"] is None
-    assert out["transaction-123"]["scored_at"].endswith("+00:00")
-
-
-def test_generic_decoder_and_topic_replay(spark, tmp_path):
-    from txrisk.sources.topics import Topic, replay_topic, write_messages
-
-    rows = [(json.dumps({"id": "x", "n": 3, "f": 1.5}), 0, 0, 0), (json.dumps({"id": 7, "n": 3.0}), 0, 1, 0)]
-    out = {r["offset"]: r for r in ev.decode_events(messages(spark, rows), [("id", "string"), ("n", "bigint"),
-                                                                            ("f", "double")]).collect()}
-    assert (out[0]["id"], out[0]["n"], out[0]["f"]) == ("x", 3, 1.5)
-    assert (out[1]["id"], out[1]["n"], out[1]["f"]) == (None, None, None)
-    topic = Topic.files(str(tmp_path / "transactions"))
-    events = spark.createDataFrame([(f"e{i}", json.dumps(dict(EVENT, event_id=f"e{i}"))) for i in range(12)],
-                                   "key string, value string").coalesce(1)
-    write_messages(events, topic)
-    head = replay_topic(spark, topic, limit=10).collect()
-    assert len(head) == 10 and [r["offset"] for r in head] == list(range(10))
-    assert head[0]["event_id"] == "e0" and head[0]["amt"] == 450.75
+    for name in FEATURES:
+        with pytest.raises(ValueError, match=name):
+            va.require_feature_columns(full.drop(name))
+
+
+def test_a_score_at_the_threshold_is_fraud(spark):
+    df = spark.range(5).select(F.col("id").cast("string").alias("event_id"), (F.col("id") / 4).alias("fraud_score"),
+                               F.lit(None).cast("int").alias("actual_is_fraud"))
+    out = to_predictions(df, 0.5, "some-model", "some-alias").orderBy("event_id").collect()
+    assert [r["is_fraud"] for r in out] == [False, False, True, True, True]
+    assert {(r["decision_threshold"], r["model_name"], r["actual_is_fraud"]) for r in out} == {(0.5, "some-model", None)}
+    assert all(dt.datetime.fromisoformat(r["scored_at"]).utcoffset() == dt.timedelta(0) for r in out)
+
+
+def test_fields_can_be_chosen_when_decoding(spark):
+    fields = [("id", "string"), ("n", "bigint"), ("f", "double")]
+    rows = [('{"id": "x", "n": 3, "f": 1.5}', 0, 0, 0), ('{"id": 7, "n": 3.0}', 0, 1, 0)]
+    out = ev.decode_events(messages(spark, rows), fields).orderBy("offset").collect()
+    assert [(r["id"], r["n"], r["f"]) for r in out] == [("x", 3, 1.5), (None, None, None)]
+
+
+def test_appends_to_a_folder_topic_go_on_after_its_last_offset(spark, tmp_path):
+    topic = Topic.files(str(tmp_path / "purchases"))
+    for part in ("a", "b"):
+        write_messages(spark.createDataFrame([(f"{part}{i}", event(f"{part}{i}")) for i in range(3)],
+                                             "key string, value string").coalesce(1), topic)
+    assert sorted(r["offset"] for r in read_topic(spark, topic).collect()) == list(range(6))
+    assert [r["event_id"] for r in replay_topic(spark, topic, limit=4).collect()] == ["a0", "a1", "a2", "b0"]

@@ -1,32 +1,23 @@
 import datetime as dt
-import math
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from records import FEATURES, PURCHASE
 
 from txrisk.functions import features as fx
 from txrisk.operators.features import build_features
+from txrisk.sources.tables import read_transactions
 
-# A made-up transaction with hand-checked feature values.
-EXAMPLE = dict(trans_num="transaction-123", trans_date_trans_time=dt.datetime(2020, 8, 17, 2, 30),
-               category="shopping_net", amt=450.75, gender="F", city_pop=50000, lat=32.75, long=-97.33,
-               dob=dt.date(1998, 5, 10), merch_lat=33.1, merch_long=-97.8, is_fraud=1)
-SCHEMA = ("trans_num string, trans_date_trans_time timestamp_ntz, category string, amt double, gender string, "
-          "city_pop bigint, lat double, long double, dob date, merch_lat double, merch_long double, is_fraud int")
+SCHEMA = ("trans_date_trans_time timestamp_ntz, category string, amt double, gender string, city_pop bigint, "
+          "lat double, long double, dob date, merch_lat double, merch_long double")
+TYPED = {**PURCHASE, "trans_date_trans_time": dt.datetime(2020, 1, 1, 12), "dob": dt.date(1980, 1, 1)}
 
 
-def test_example_features(spark):
-    df = spark.createDataFrame([tuple(EXAMPLE.values())], SCHEMA)
-    row = build_features(df, keep_before=["trans_num"], keep_after=["is_fraud"]).collect()[0]
-    assert row["transaction_hour"] == 2
-    assert row["day_of_week"] == 0
-    assert row["customer_age"] == pytest.approx(8135 / 365.25)
-    assert row["customer_age"] == pytest.approx(22.272416, abs=1e-6)
-    assert row["merchant_distance_km"] == pytest.approx(58.642724, abs=1e-6)
-    assert (row["amt"], row["category"], row["gender"], row["city_pop"], row["is_fraud"]) == (
-        450.75, "shopping_net", "F", 50000, 1)
+def test_features_worked_out_by_hand(spark):
+    df = spark.createDataFrame([tuple(TYPED.values())], SCHEMA).withColumn("trans_num", F.lit("n1"))
+    assert build_features(df, keep_before=["trans_num"]).first().asDict() == pytest.approx({"trans_num": "n1", **FEATURES})
 
 
 def test_weekday_monday_zero_to_sunday_six(spark):
@@ -52,52 +43,37 @@ def test_haversine_edge_cases(spark):
     assert got[3] == pytest.approx(back, rel=1e-12)
 
 
-@pytest.mark.parametrize("text,expected", [
-    ("2020-08-17 02:30:00", dt.datetime(2020, 8, 17, 2, 30)),
-    ("2020-08-17T02:30:00", dt.datetime(2020, 8, 17, 2, 30)),
-    ("2020-08-17T02:30:00.250", dt.datetime(2020, 8, 17, 2, 30, 0, 250000)),
-    ("2020-08-17T02:30:00Z", dt.datetime(2020, 8, 17, 2, 30)),
-    ("2020-08-17T04:30:00+02:00", dt.datetime(2020, 8, 17, 2, 30)),
-    ("17/08/2020 02:30", None),
-    ("2020-08-17", None),
-    ("2020-02-30 02:30:00", None),
-    ("", None),
-])
-def test_time_text(spark, text, expected):
-    df = spark.createDataFrame([(text,)], "t string")
-    got = df.select(fx.parse_time(F.col("t")).alias("ts")).collect()[0]["ts"]
-    assert got == expected
+def test_time_text(spark):
+    noon = dt.datetime(2021, 3, 4, 12)
+    good = {"2021-03-04 12:00:00": noon, "2021-03-04T12:00:00": noon, "2021-03-04T12:00:00Z": noon,
+            "2021-03-04T12:00:00.5": noon.replace(microsecond=500000), "2021-03-04T17:30:00+05:30": noon}
+    bad = ["", "2021-03-04", "12:00:00", "2021-02-29 12:00:00", "4 March 2021 12:00", "2021-03-04 12:00:00 or so"]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    got = {r["t"]: r["ts"] for r in df.select("t", fx.parse_time(F.col("t")).alias("ts")).collect()}
+    assert got == {**good, **dict.fromkeys(bad)}
 
 
-@pytest.mark.parametrize("text,ok", [("1998-05-10", True), ("1987-02-30", False), ("10/05/1998", False),
-                                     ("", False), ("1998-5-10", False)])
-def test_dob_text(spark, text, ok):
-    df = spark.createDataFrame([(text,)], "t string")
-    assert (df.select(fx.parse_dob(F.col("t"))).collect()[0][0] is not None) == ok
+def test_birth_date_text(spark):
+    good, bad = {"2000-02-29": dt.date(2000, 2, 29)}, ["", "2001-02-29", "2000-2-29", "29.02.2000", "2000-02-29 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    got = {r["t"]: r["d"] for r in df.select("t", fx.parse_dob(F.col("t")).alias("d")).collect()}
+    assert got == {**good, **dict.fromkeys(bad)}
 
 
 def test_null_inputs_give_null_features(spark):
-    row = dict(EXAMPLE, lat=None, dob=None, trans_date_trans_time=None)
-    df = spark.createDataFrame([tuple(row.values())], SCHEMA)
-    out = build_features(df).collect()[0]
-    assert out["merchant_distance_km"] is None and out["customer_age"] is None
-    assert out["transaction_hour"] is None and out["day_of_week"] is None
-    assert not math.isnan(out["amt"])
+    df = spark.createDataFrame([(None,) * len(TYPED)], SCHEMA)
+    assert set(build_features(df).first().asDict().values()) == {None}
 
 
 def test_csv_export_is_read_by_column_name(spark, tmp_path):
-    from txrisk.sources.tables import read_transactions
-    # a made-up export with extra personal columns, in another column order
-    header = ("is_fraud,merch_long,first,trans_num,amt,category,gender,city_pop,lat,long,dob,merch_lat,"
-              "trans_date_trans_time,cc_num\n")
-    line = "1,-97.8,Jane,transaction-123,450.75,shopping_net,F,50000,32.75,-97.33,1998-05-10,33.1,2020-08-17 02:30:00,42\n"
+    # an invented export with a column of personal data, its columns in reverse order
+    row = {**PURCHASE, "is_fraud": 1, "trans_num": "n1", "last": "Nobody"}
+    lines = [row, {**row, "trans_num": "n2", "amt": "none", "merch_lat": ""}]
     path = tmp_path / "export.csv"
-    path.write_text(header + line + "0,,Joe,t2,abc,home,M,,1,2,1990-01-01,3,2020-01-01 00:00:00,43\n")
-    rows = {r["trans_num"]: r for r in read_transactions(spark, str(path), fmt="csv").collect()}
-    assert rows["transaction-123"]["amt"] == 450.75 and rows["transaction-123"]["is_fraud"] == 1
-    assert rows["transaction-123"]["trans_date_trans_time"] == dt.datetime(2020, 8, 17, 2, 30)
-    assert rows["t2"]["amt"] is None and rows["t2"]["merch_long"] is None
-    assert "first" not in rows["t2"].asDict() and "cc_num" not in rows["t2"].asDict()
+    path.write_text("\n".join([",".join(reversed(row)), *(",".join(str(v) for v in reversed(r.values())) for r in lines)]))
+    one, two = read_transactions(spark, str(path), fmt="csv").orderBy("trans_num").collect()
+    assert one.asDict() == {**TYPED, "is_fraud": 1, "trans_num": "n1"}
+    assert two["amt"] is None and two["merch_lat"] is None and two["merch_long"] == 11.0
 
 
 @settings(max_examples=10, deadline=None)

@@ -58,35 +58,34 @@ def test_class_balance_and_weights(spark):
     assert none["scale_pos_weight"] is None
 
 
-def sample_table(spark):
-    rows = [(f"legitimate-{i}", 0) for i in range(4)] + [(f"fraud-{i}", 1) for i in range(4)]
-    return spark.createDataFrame(rows, "trans_num string, is_fraud int")
+def labelled(spark, fraud=7, legitimate=90):
+    return spark.range(fraud + legitimate).select(
+        F.format_string("n%02d", "id").alias("trans_num"), (F.col("id") < fraud).cast("int").alias("is_fraud"))
 
 
-def test_balanced_sample_counts_and_seed(spark):
-    df = sample_table(spark)
-    four = sampling.balanced_sample(df, 4, seed=1).collect()
-    assert sorted(r["is_fraud"] for r in four) == [0, 0, 1, 1]
-    five = sampling.balanced_sample(df, 5, seed=1).collect()
-    assert sorted(r["is_fraud"] for r in five) == [0, 0, 0, 1, 1]
-    assert len({r["trans_num"] for r in five}) == 5
-    again = sampling.balanced_sample(df, 5, seed=1).collect()
-    assert sorted(r["trans_num"] for r in again) == sorted(r["trans_num"] for r in five)
-    draws = {tuple(sorted(r["trans_num"] for r in sampling.balanced_sample(df, 4, seed=s).collect()))
-             for s in range(8)}
-    assert len(draws) > 1
+@pytest.mark.parametrize("size,fraud", [(2, 1), (3, 1), (9, 4), (14, 7), (15, 7)])
+def test_half_of_a_balanced_sample_is_fraud(spark, size, fraud):
+    drawn = sampling.balanced_sample(labelled(spark), size, seed=3).collect()
+    assert len({r["trans_num"] for r in drawn}) == size
+    assert sum(r["is_fraud"] for r in drawn) == fraud
+
+
+def test_the_seed_decides_the_sample(spark):
+    def draw(seed):
+        return frozenset(r["trans_num"] for r in sampling.balanced_sample(labelled(spark), 6, seed).collect())
+
+    assert draw(1) == draw(1)
+    assert len({draw(seed) for seed in range(4)}) > 1
 
 
 def test_balanced_sample_errors(spark):
-    df = sample_table(spark)
-    with pytest.raises(ValueError):
-        sampling.balanced_sample(df, 1, seed=1)
-    with pytest.raises(ValueError):
-        sampling.balanced_sample(df, 10, seed=1)
+    for size in (0, 1, 16):  # 16 would need an eighth fraud
+        with pytest.raises(ValueError):
+            sampling.balanced_sample(labelled(spark), size, seed=1)
 
 
 def test_union_shuffle_keeps_the_bag(spark):
-    df = sample_table(spark)
+    df = labelled(spark)
     parts = [df.filter("is_fraud = 1"), df.filter("is_fraud = 0")]
     out = [r["trans_num"] for r in sampling.union_shuffle(parts, seed=3).collect()]
     assert sorted(out) == sorted(r["trans_num"] for r in df.collect())

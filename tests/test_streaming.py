@@ -1,150 +1,168 @@
 import datetime as dt
 import json
-import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from records import FEATURES, event, features, messages
 
+from txrisk.operators import events as ev
 from txrisk.operators import training as tr
 from txrisk.plans import message_jobs, stream_jobs
 from txrisk.sources.topics import Topic, read_topic, read_topic_stream
 from txrisk.streaming import pipelines as sp
 
-ENVELOPE = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
-T0 = dt.datetime(2026, 11, 2, 8, 0, 0)
-# Made-up transaction and feature events; "cut {" is a deliberately corrupted message.
-EVENT = {"trans_date_trans_time": "2020-08-17 02:30:00", "category": "shopping_net", "amt": 450.75, "gender": "F",
-         "city_pop": 50000, "lat": 32.75, "long": -97.33, "dob": "1998-05-10", "merch_lat": 33.1,
-         "merch_long": -97.8, "actual_is_fraud": 0}
-
-
-def write_batch(spark, folder, name, rows):
-    """rows: (event_id or None, minute after T0, offset)."""
-    data = []
-    for event_id, minute, offset in rows:
-        payload = dict(EVENT, event_id=event_id)
-        data.append((None, json.dumps(payload).encode(), "t", 0, offset, T0 + dt.timedelta(minutes=minute), 0))
-    spark.createDataFrame(data, ENVELOPE).coalesce(1).write.parquet(os.path.join(folder, name))
-
-
-def run_features(spark, topic_dir, out):
-    raw = read_topic_stream(spark, Topic.files(f"{topic_dir}/*"), max_files_per_trigger=1)
-    sp.run_to_end(sp.start_feature_stream(spark, raw, out, log_sink=False))
-    return stream_jobs.read_output(spark, out.table("features"), stream_jobs.FEATURE_COLUMNS_SCHEMA)
-
-
-def test_dedup_within_broker_watermark_and_restart(spark):
-    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    out = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    write_batch(spark, topic, "b1", [("a", 0, 0), ("a", 1, 1), (None, 2, 2), (None, 3, 3)])
-    write_batch(spark, topic, "b2", [("a", 5, 4), ("b", 30, 5)])
-    first = run_features(spark, topic, out)
-    assert sorted(r["event_id"] for r in first.collect()) == ["a", "b"]
-    # restart from the checkpoint with two more batches: nothing committed is emitted again
-    write_batch(spark, topic, "b3", [("c", 31, 6)])
-    write_batch(spark, topic, "b4", [("late", 4, 7), ("a", 32, 8)])
-    final = run_features(spark, topic, out).collect()
-    assert sorted((r["event_id"], r["offset"]) for r in final) == [("a", 0), ("a", 8), ("b", 5), ("c", 6)]
-    rejected = stream_jobs.read_output(spark, out.table("rejected"),
-                                       "partition int, offset bigint, broker_time timestamp, event_id string, "
-                                       "reason string").collect()
-    assert sorted((r["offset"], r["reason"]) for r in rejected) == [(2, "missing_event_id"), (3, "missing_event_id")]
-    published = read_topic(spark, Topic.files(out.table("feature_messages"))).collect()
-    assert sorted(bytes(r["key"]).decode() for r in published) == ["a", "a", "b", "c"]
-    assert json.loads(bytes(published[0]["value"])).keys() >= {"event_id", "customer_age", "actual_is_fraud"}
-    assert len({(r["partition"], r["offset"]) for r in published}) == 4
 
+def folder():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def deliver(spark, topic, name, rows):
+    """Add a file to a topic; rows: (event_id, minutes after ARRIVAL, offset) or (message text, minutes, offset)."""
+    values = [(v if v.startswith("{") else event(v), 0, offset, 60 * minute) for v, minute, offset in rows]
+    messages(spark, values).coalesce(1).write.parquet(f"{topic}/{name}")
 
-def test_stream_equals_batch_on_the_stored_topic(spark, sf0001):
-    stream = stream_jobs.feature_stream(spark, sf0001)
-    batch = message_jobs.feature_events_batch(spark, sf0001)
-    stream = stream.select(*batch.columns)
-    assert stream.count() == batch.count()
-    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
+def run_features(spark, source, out, **options):
+    raw = read_topic_stream(spark, Topic.files(f"{source}/*"))
+    sp.run_to_end(sp.start_feature_stream(spark, raw, out, **options))
+    rows = stream_jobs.read_output(spark, out.table("features"), stream_jobs.FEATURE_COLUMNS_SCHEMA).collect()
+    return sorted((r["event_id"], r["offset"]) for r in rows)
 
-FEATURES = {"event_id": "e1", "amt": 450.75, "category": "shopping_net", "gender": "F", "city_pop": 50000,
-            "transaction_hour": 2, "day_of_week": 0, "customer_age": 22.27, "merchant_distance_km": 55.2,
-            "actual_is_fraud": 1}
 
+def test_redeliveries_pass_when_ten_minutes_apart(spark):
+    topic, out = folder(), sp.Outputs(folder())
+    deliver(spark, topic, "one", [("near", 0, 0), ("near", 5, 1), ("far", 0, 2), ("far", 180, 3),
+                                  ("row", 0, 4), ("row", 8, 5), ("row", 16, 6), ("row", 20, 7)])
+    assert run_features(spark, topic, out) == [("far", 2), ("far", 3), ("near", 0), ("row", 4), ("row", 6)]
 
-def test_scoring_stream_decides_and_quarantines(spark):
-    train = spark.createDataFrame(
-        [(f"t{i}", float(10 + 40 * i), "shopping_net", "FM"[i % 2], 1000 * i, i % 24, i % 7, 20.0 + i, 5.0 * i,
-          int(i > 10)) for i in range(20)],
+
+def test_a_restarted_stream_goes_on(spark):
+    topic, out = folder(), sp.Outputs(folder())
+    deliver(spark, topic, "one", [("a", 60, 0), ("b", 60, 1)])
+    assert run_features(spark, topic, out) == [("a", 0), ("b", 1)]
+    assert run_features(spark, topic, out) == [("a", 0), ("b", 1)]
+    # a copy of "a" and, an hour late, a message that is broken on purpose
+    deliver(spark, topic, "two", [("a", 64, 2), ("c", 65, 3), ("{", 0, 4)])
+    assert run_features(spark, topic, out) == [("a", 0), ("b", 1), ("c", 3)]
+    rejected = spark.read.parquet(out.table("rejected")).collect()
+    assert [(r["offset"], r["reason"]) for r in rejected] == [(4, "invalid_json")]
+    published = read_topic(spark, Topic.files(out.table("feature_messages"))).collect()
+    assert sorted(bytes(r["key"]).decode() for r in published) == ["a", "b", "c"]
+    assert len({(r["partition"], r["offset"]) for r in published}) == 3
+    sent = json.loads(bytes(published[0]["value"]))
+    assert {f: sent[f] for f in FEATURES} == pytest.approx(FEATURES)
+
+
+def test_a_window_emits_an_event_once(spark):
+    topic, out = folder(), sp.Outputs(folder())
+    deliver(spark, topic, "one", [("a", 0, 0), ("a", 25, 1), ("a", 31, 2), ("b", 29, 3), ("b", 31, 4)])
+    assert run_features(spark, topic, out, window_minutes=30) == [("a", 0), ("a", 2), ("b", 3)]
+
+
+def by_the_rule(rows, gap=dt.timedelta(minutes=10)):
+    """The emitted copies of rows (event_id, broker_time, partition, offset), one by one."""
+    last, kept = {}, set()
+    for event_id, at, partition, offset in sorted(rows, key=lambda r: r[1:]):
+        if event_id not in last or at > last[event_id] + gap:
+            last[event_id] = at
+            kept.add((event_id, partition, offset))
+    return kept
+
+
+def test_the_stored_topic_is_emitted_by_the_rule_and_only_once(spark, sf001):
+    got = stream_jobs.feature_stream(spark, sf001)
+    usable = ev.usable_events(ev.decode_transaction_messages(
+        spark.read.parquet(f"{sf001}/transaction_messages.parquet")), parse_times=True)
+    rows = [tuple(r) for r in usable.select("event_id", "broker_time", "partition", "offset").collect()]
+    emitted = [tuple(r) for r in got.select("event_id", "partition", "offset").collect()]
+    assert set(emitted) == by_the_rule(rows) and len(set(emitted)) == len(emitted)
+    assert stream_jobs.feature_stream(spark, sf001).count() == len(emitted)
+    out = stream_jobs.outputs(spark, "feature_stream", f"{sf001}/transaction_messages.parquet")
+    assert spark.read.json(out.table("feature_log")).count() == len(emitted)
+    batch = message_jobs.feature_events_batch(spark, sf001)
+    assert batch.exceptAll(got.select(*batch.columns)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    """A model that has learnt to call large amounts fraud."""
+    rows = [(f"t{i}", float(10 + 40 * i), *list(FEATURES.values())[1:], int(i > 10)) for i in range(20)]
+    return tr.fit_logistic(spark.createDataFrame(rows, (
         "trans_num string, amt double, category string, gender string, city_pop bigint, transaction_hour int, "
-        "day_of_week int, customer_age double, merchant_distance_km double, is_fraud int")
-    model = tr.fit_logistic(train)
-    entry = {"model_name": "card-fraud-boosted", "alias": "champion", "decision_threshold": 0.5}
-    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    no_age = dict(FEATURES, event_id="e2")
-    no_age.pop("customer_age")
-    values = [json.dumps(FEATURES), json.dumps(dict(FEATURES, event_id="e3", amt=10.0)), json.dumps(no_age),
-              "cut {", json.dumps(dict(FEATURES, event_id="e1"))]
-    rows = [(None, v.encode(), "t", 0, i, T0 + dt.timedelta(seconds=i), 0) for i, v in enumerate(values)]
-    spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{topic}/part")
-    out = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    raw = read_topic_stream(spark, Topic.files(f"{topic}/part"))
-    sp.run_to_end([sp.start_scoring_stream(spark, raw, model, entry, out)])
+        "day_of_week int, customer_age double, merchant_distance_km double, is_fraud int")))
+
+
+ENTRY = {"model_name": "some-model", "alias": "some-alias", "decision_threshold": 0.5}
+
+
+def test_scoring_stream_decides_and_sets_rejects_aside(spark, model):
+    topic, out = folder(), sp.Outputs(folder())
+    # the last message is broken on purpose
+    values = [features("n1"), features("n2", amt=5000.0), features("n1"), features("n3", without=["gender"]), "{"]
+    deliver(spark, topic, "one", [(v, 0, i) for i, v in enumerate(values)])
+    sp.run_to_end([sp.start_scoring_stream(spark, read_topic_stream(spark, Topic.files(f"{topic}/*")), model, ENTRY, out)])
     preds = spark.read.parquet(out.table("predictions")).collect()
-    assert sorted(r["event_id"] for r in preds) == ["e1", "e1", "e3"]
-    assert all(r["is_fraud"] == (r["fraud_score"] >= 0.5) for r in preds)
-    assert all(r["model_alias"] == "champion" and r["scored_at"].endswith("+00:00") for r in preds)
-    assert all(r["latency_seconds"] is not None for r in preds)
+    assert sorted((r["event_id"], r["is_fraud"]) for r in preds) == [("n1", False), ("n1", False), ("n2", True)]
+    assert all(r["is_fraud"] == (r["fraud_score"] >= 0.5) and r["latency_seconds"] is not None for r in preds)
+    assert {(r["model_name"], r["model_alias"]) for r in preds} == {("some-model", "some-alias")}
     rejected = spark.read.parquet(out.table("rejected")).collect()
-    assert sorted((r["offset"], r["reason"]) for r in rejected) == [(2, "missing_features"), (3, "invalid_json")]
-    messages = read_topic(spark, Topic.files(out.table("prediction_messages"))).collect()
-    assert len(messages) == 3
-    assert all(json.loads(bytes(m["value"]))["event_id"] == bytes(m["key"]).decode() for m in messages)
+    assert sorted((r["offset"], r["reason"]) for r in rejected) == [(3, "missing_features"), (4, "invalid_json")]
+    sent = read_topic(spark, Topic.files(out.table("prediction_messages"))).collect()
+    assert sorted(json.loads(bytes(m["value"]))["event_id"] for m in sent) == ["n1", "n1", "n2"]
+    assert all(json.loads(bytes(m["value"]))["event_id"] == bytes(m["key"]).decode() for m in sent)
+
+
+def test_messages_become_predictions_in_one_job(spark, model):
+    topic, out = folder(), sp.Outputs(folder())
+    deliver(spark, topic, "one", [("n1", 0, 0), ("n1", 3, 1), (event("n2", amt=None), 4, 2), ("{", 5, 3), ("n1", 90, 4)])
+
+    def run():
+        raw = read_topic_stream(spark, Topic.files(f"{topic}/*"))
+        sp.run_to_end(sp.start_transactions_to_predictions(spark, raw, model, ENTRY, out))
+        return spark.read.parquet(out.table("predictions")).collect()
+
+    assert [r["event_id"] for r in run()] == ["n1", "n1"]
+    assert all(r["latency_seconds"] is not None for r in run())
+    assert [(r["offset"], r["reason"]) for r in spark.read.parquet(out.table("rejected")).collect()] == [(3, "invalid_json")]
+    assert [(r["offset"], r["reason"]) for r in spark.read.parquet(out.table("rejected_features")).collect()] == [
+        (2, "missing_features")]
 
 
 def test_monitoring_counts_continue_after_restart(spark, sf0001):
     log = spark.read.parquet(f"{sf0001}/prediction_log.parquet")
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = folder()
     first, second = log.randomSplit([0.5, 0.5], seed=1)
-    first.write.parquet(f"{folder}/a")
-    out = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first.write.parquet(f"{topic}/a")
+    out = sp.Outputs(folder())
 
     def run():
-        stream = spark.readStream.schema(log.schema).parquet(f"{folder}/*")
+        stream = spark.readStream.schema(log.schema).parquet(f"{topic}/*")
         sp.run_to_end([sp.start_monitoring_counts(spark, stream, out)])
         return {r["model_name"]: r["predictions"] for r in spark.read.parquet(out.table("monitoring_counts")).collect()}
 
     run()
-    second.write.parquet(f"{folder}/b")
+    second.write.parquet(f"{topic}/b")
     final = run()
     expect = {r["model_name"]: r["n"] for r in log.groupBy("model_name").agg(F.count("*").alias("n")).collect()}
     assert final == expect
 
 
-def test_feature_topic_feeds_the_scoring_stream(spark):
-    """Feature stream and scoring stream as two queries with a folder topic between them."""
-    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_batch(spark, topic, "b1", [("a", 0, 0), ("b", 1, 1), ("a", 2, 2)])
-    features = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    feature_topic = Topic.files(features.table("feature_messages"))
-    raw = read_topic_stream(spark, Topic.files(f"{topic}/*"))
-    sp.run_to_end(sp.start_feature_stream(spark, raw, features, topic=feature_topic, log_sink=False))
-    train = spark.createDataFrame(
-        [(f"t{i}", float(10 + 40 * i), "shopping_net", "FM"[i % 2], 1000 * i, i % 24, i % 7, 20.0 + i, 5.0 * i,
-          int(i > 10)) for i in range(20)],
-        "trans_num string, amt double, category string, gender string, city_pop bigint, transaction_hour int, "
-        "day_of_week int, customer_age double, merchant_distance_km double, is_fraud int")
-    model = tr.fit_logistic(train)
-    entry = {"model_name": "card-fraud-boosted", "alias": "champion", "decision_threshold": 0.5}
-    scoring = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    sp.run_to_end([sp.start_scoring_stream(spark, read_topic_stream(spark, feature_topic), model, entry, scoring)])
-    preds = spark.read.parquet(scoring.table("predictions")).collect()
-    assert sorted(r["event_id"] for r in preds) == ["a", "b"]
-    assert all(r["actual_is_fraud"] == 0 for r in preds)
+def test_feature_topic_feeds_the_scoring_stream(spark, model):
+    """Feature stream and scoring stream as two jobs with a folder topic between them."""
+    topic, between = folder(), Topic.files(f"{folder()}/features")
+    deliver(spark, topic, "one", [("n1", 0, 0), ("n2", 1, 1), ("n1", 2, 2)])
+    run_features(spark, topic, sp.Outputs(folder()), topic=between)
+    out = sp.Outputs(folder())
+    sp.run_to_end([sp.start_scoring_stream(spark, read_topic_stream(spark, between), model, ENTRY, out)])
+    assert sorted(r["event_id"] for r in spark.read.parquet(out.table("predictions")).collect()) == ["n1", "n2"]
 
 
 def test_run_until_failure_stops_the_other_queries(spark):
-    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_batch(spark, topic, "b1", [("a", 0, 0)])
-    out = sp.Outputs(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    topic = folder()
+    deliver(spark, topic, "one", [("n1", 0, 0)])
     raw = read_topic_stream(spark, Topic.files(f"{topic}/*"))
-    queries = sp.start_feature_stream(spark, raw, out)
+    queries = sp.start_feature_stream(spark, raw, sp.Outputs(folder()))
     spark.streams.resetTerminated()
     sp.run_until_failure(spark, queries)
     assert not any(q.isActive for q in queries)
@@ -159,13 +177,9 @@ def test_kafka_topics_are_wired_for_safe_delivery():
 
 
 def test_event_stream_sink_appends_envelope_rows_once(spark):
-    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_batch(spark, source, "b1", [("a", 0, 0), ("b", 1, 1)])
-    sink = Topic.files(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/events")
-    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = read_topic_stream(spark, Topic.files(f"{source}/*")).select("key", "value")
-    sp.run_to_end([sp.write_event_stream(stream, sink, checkpoint)])
-    sp.run_to_end([sp.write_event_stream(read_topic_stream(spark, Topic.files(f"{source}/*")).select("key", "value"),
-                                         sink, checkpoint)])
-    rows = read_topic(spark, sink).collect()
-    assert sorted(json.loads(bytes(r["value"]))["event_id"] for r in rows) == ["a", "b"]
+    source, checkpoint, sink = folder(), folder(), Topic.files(f"{folder()}/events")
+    deliver(spark, source, "one", [("n1", 0, 0), ("n2", 1, 1)])
+    for _ in range(2):
+        stream = read_topic_stream(spark, Topic.files(f"{source}/*")).select("key", "value")
+        sp.run_to_end([sp.write_event_stream(stream, sink, checkpoint)])
+    assert sorted(json.loads(bytes(r["value"]))["event_id"] for r in read_topic(spark, sink).collect()) == ["n1", "n2"]

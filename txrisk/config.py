@@ -19,6 +19,8 @@ BOOSTED_THRESHOLD = 0.9637078
 MODEL_SEED = 42
 # Broker-time watermark delay of the feature stream.
 WATERMARK_DELAY = "10 minutes"
+# A re-delivery this soon after an emitted copy of its event is dropped.
+DEDUP_MINUTES = 10
 
 # Registered model names and the alias that serves live traffic.
 BOOSTED_MODEL_NAME = "card-fraud-boosted"

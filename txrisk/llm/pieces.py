@@ -208,23 +208,8 @@ def join_units(docs: DataFrame, coded: DataFrame) -> DataFrame:
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
-    """The text of an array of piece ids."""
-    data = np.frombuffer(b"".join(pieces.data), np.uint8)
-    size = np.array([len(d) for d in pieces.data])
-    begin = np.cumsum(size) - size
-
-    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            flat, at = batch.flatten().to_numpy(), np.concatenate([[0], np.cumsum(batch.value_lengths().fill_null(0))])
-            out = []
-            for lo in range(0, len(batch), 500):
-                hi = min(lo + 500, len(batch))
-                part = flat[at[lo]: at[hi]]
-                n = size[part]
-                ends = np.concatenate([[0], np.cumsum(n)])
-                text = data[np.arange(ends[-1]) + np.repeat(begin[part] - ends[:-1], n)].tobytes()
-                cut = ends[at[lo: hi + 1] - at[lo]].tolist()
-                out += [text[a + 1: b].decode() for a, b in zip(cut[:-1], cut[1:])]
-            yield pa.array(out, pa.string(), mask=np.asarray(batch.is_null()))
-
-    return F.arrow_udf(join, "string")(ids)
+    """The text of an array of piece ids, without the space that encoding puts before it."""
+    # one literal, as an array of 32,000 literals would take seconds to plan
+    data = F.split(F.lit(",".join(d.hex() for d in pieces.data)), ",")
+    joined = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(data, i)), "")).cast("string")
+    return F.substring(joined, 2, 2**31 - 1)

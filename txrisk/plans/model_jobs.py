@@ -22,6 +22,7 @@ from txrisk.session import store_dir, use_utc, work_dir
 from txrisk.sources import models as store
 from txrisk.sources.tables import read_table, table_path
 
+FIT_VERSION = 1  # to be raised when a change to the features or the fitting makes stored fits outdated
 LOGISTIC = "logistic"
 BOOSTED = "boosted_trees"
 
@@ -99,13 +100,13 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str, rows: DataFrame,
                  trees: int = config.BOOSTED_TREES, refit: bool = False) -> PipelineModel:
     """Fit ``kind`` on ``rows``, memoized in the model store.
 
-    The key is a digest of the training table's files, which rows were used
-    (``rows_tag``) and the hyperparameters, seed included: the same key means
+    The key is a digest of ``FIT_VERSION``, the training table's files, which rows were
+    used (``rows_tag``) and the hyperparameters, seed included: the same key means
     the same fit, so a stored fit is loaded instead of repeated. A rewritten
     table gets a new key. ``refit`` forces a new fit.
     """
     fingerprint = store.files_fingerprint(spark, table_path(data_dir, "train_transactions"))
-    key = hashlib.sha1(json.dumps([fingerprint, rows_tag, kind, hyperparameters(kind, trees)],
+    key = hashlib.sha1(json.dumps([FIT_VERSION, fingerprint, rows_tag, kind, hyperparameters(kind, trees)],
                                    sort_keys=True).encode()).hexdigest()[:20]
     path = store_dir(spark, f"fits/{kind}/{key}")
     if not refit and store.model_exists(spark, path):
@@ -121,9 +122,9 @@ def tune_threshold(spark: SparkSession, data_dir: str, kind: str, fraction: floa
     """F1-best threshold of a model fitted on the earliest ``fraction`` of the
     history and scored on the rest, with the part sizes.
 
-    The validation scores are kept under the job's work folder and the curve
-    is computed from that saved copy, so the reported metrics are those of
-    the kept scores."""
+    The validation scores are kept under the job's work folder, which the
+    tuning log names, and the curve is computed from that saved copy, so the
+    reported metrics are those of the kept scores."""
     # copies are whole-row copies, so the split drops them inside its range partitioning
     rows = feature_rows(spark, data_dir, "train_transactions", distinct=False)
     split = chronological_split(rows, fraction, keep=[c for c in rows.columns
@@ -142,9 +143,12 @@ def tune_threshold(spark: SparkSession, data_dir: str, kind: str, fraction: floa
     best = ev.best_threshold(ev.precision_recall_curve(spark.read.parquet(scores_path)))
     counts = spark.range(1).select(*[F.lit(int(sizes[c])).cast("bigint").alias(c)
                                      for c in ("n_fit", "n_validation", "validation_fraud")])
-    return counts.join(best, how="left").select(
+    report = counts.join(best, how="left").select(
         F.col("threshold").alias("decision_threshold"), "precision", "recall", "f1",
         "n_fit", "n_validation", "validation_fraud")
+    store.append_run_log(report, {**hyperparameters(kind, trees), "scores": scores_path},
+                         store_dir(spark, f"tuning/{MODEL_NAMES[kind]}"))
+    return report
 
 
 def tune_logistic_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +206,7 @@ def train_model(spark: SparkSession, data_dir: str, kind: str, threshold: float
         report = report.select(*report.columns[:2], *[F.lit(v).alias(k) for k, v in extra.items()],
                                *report.columns[2:])
     report = report.persist()
-    store.append_run_log(report, params, store_dir(spark, f"runs/{name}"))
+    store.append_run_log(report, {**params, "scores": f"{run}/holdout_scores"}, store_dir(spark, f"runs/{name}"))
     train.unpersist()
     return report
 
@@ -241,13 +245,16 @@ def tune_and_train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_and_train(spark, data_dir, LOGISTIC)
 
 
-def champion(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TREES
+def champion(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TREES, saved: str | None = None
              ) -> tuple[PipelineModel, dict]:
-    """The model registered as champion, with its registry fields.
+    """The model registered as champion, with its registry fields; or the model ``saved`` in a folder.
 
     Loaded from the store; if the store does not hold it yet, the boosted
     model is trained on ``data_dir``'s history and saved first.
     """
+    if saved is not None:
+        model, entry = store.load_model(spark, saved)
+        return model, {**entry, "alias": entry["model_alias"]}
     entry = store.registry_entry(read_table(spark, data_dir, "model_versions"), config.CHAMPION_ALIAS)
     path = model_path(spark, data_dir, entry["model_name"], "latest")
     if not store.model_exists(spark, path):

@@ -42,14 +42,14 @@ def score_valid_requests(validated: DataFrame, model, entry: dict) -> DataFrame:
     return responses.unionByName(rejected)
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and score a batch of raw requests with the champion model.
+def score_requests(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Validate and score a batch of raw requests with the champion model, or the one in folder ``saved_model``.
 
     Rejected requests are also written, with their errors, as their own table
     under the job's work folder.
     """
     use_utc(spark)
-    model, entry = champion(spark, data_dir)
+    model, entry = champion(spark, data_dir, saved=saved_model)
     validated = va.validate_requests(read_table(spark, data_dir, "scoring_requests")).persist()
     validated.filter(F.size("errors") > 0).select("request_id", "errors").write.mode("overwrite").parquet(
         f"{work_dir(spark, 'score_requests')}/rejected")

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,26 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.classes(empty).count() == 0
 
 
+def test_no_candidates_of_a_crowded_band_stay_apart(spark):
+    rng = random.Random(11)
+    frame, rows = made_up(rng, 200), []
+    for _ in range(100):  # pairs are more alike than the group that shares the frame
+        own = made_up(rng, 25)
+        rows += [f"{frame} {own} {made_up(rng, 12)}" for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    idf = near_duplicates.word_weights(docs)
+    found, weight, first = near_duplicates.weighted_shingles(pa.array(rows), idf)
+    drawn = near_duplicates.sample(found, weight, first).reshape(len(rows), -1, near_duplicates.ROWS)
+    cut = [slice(a, b) for a, b in zip(first[:-1], first[1:])]
+    likeness = {(i, j): near_duplicates.weighted_jaccard(found[cut[i]], weight[cut[i]], found[cut[j]], weight[cut[j]])
+                for i in range(len(rows)) for j in range(i) if (drawn[i] == drawn[j]).all(axis=1).any()}
+    limit = float(np.mean([likeness[i + 1, i] for i in range(0, len(rows), 2) if (i + 1, i) in likeness])) - 0.01
+    class_of = {r.doc_id: r.class_id for r in near_duplicates.classes(docs, limit).collect()}
+    alike = [pair for pair, x in likeness.items() if x > limit + 1e-5]
+    assert len(alike) > 50 and len(set(class_of.values())) > 50
+    assert all(class_of[i] == class_of[j] for i, j in alike)
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_alike():
     rng = np.random.default_rng(0)
     ids, weight = rng.integers(0, 2**63, 600, dtype=np.uint64), rng.uniform(1, 9, 600)

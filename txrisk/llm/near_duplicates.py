@@ -8,10 +8,10 @@ text; two texts draw the same one with a probability equal to their weighted
 Jaccard similarity. Texts that agree in a whole band are candidates, and
 candidates are verified by that similarity, computed exactly.
 
-Equal texts are one text from the start. In a crowded band each text is
-compared to the most central of the texts it shares the band with, not to all;
-texts still apart are then compared wherever they share two bands or a small
-group. Classes are the connected components of verified pairs.
+Equal texts are one text from the start. First each text is compared to the
+most central of the texts it shares a band with. Then all candidates that are
+still in different components are compared, in crowded bands block by block, so
+no pair is left open. Classes are the connected components of verified pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 14, 3
 SMALL = 8
+BLOCK = 1 << 16
 WORD_BUCKETS = 1 << 18
 
 _DRAWS = np.random.default_rng(7)
@@ -185,6 +186,63 @@ def _to_leaders(groups: DataFrame) -> DataFrame:
     return groups.join(leaders, "group").filter("key != leader").select(*_ordered(F.col("key"), F.col("leader"))).distinct()
 
 
+def linked(rows: pd.DataFrame, similarity: float) -> list[tuple[bytes, bytes]]:
+    """Pairs of keys at least ``similarity`` alike that join the components of two blocks of texts.
+
+    Texts of the first block are compared to those of the last, which may be
+    the same. Components grow with each pair found, so there are fewer pairs than texts.
+    """
+    rows = rows.sort_values(["block", "key"])
+    keys, blocks = rows["key"].tolist(), rows["block"].to_numpy()
+    part = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+    sizes = rows["hashes"].str.len().to_numpy() // 8
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    _, place = np.unique(np.frombuffer(b"".join(rows["hashes"]), np.uint64), return_inverse=True)
+    weight = np.frombuffer(b"".join(rows["weights"]), np.float32).astype(np.float64)
+    total = np.add.reduceat(weight, first[:-1])
+    one, two = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks == blocks[-1])
+    lo = first[two[0]]
+    own, found = np.zeros(place.max() + 1), []
+    for i in one:
+        if (part[two] == part[i]).all():
+            continue
+        mine = slice(first[i], first[i + 1])
+        own[place[mine]] = weight[mine]
+        shared = np.add.reduceat(np.minimum(own[place[lo:]], weight[lo:]), first[two] - lo)
+        own[place[mine]] = 0
+        for j in two[shared >= similarity * (total[i] + total[two] - shared)]:
+            if part[i] != part[j]:
+                part[part == part[j]] = part[i]
+                found.append((min(keys[i], keys[j]), max(keys[i], keys[j])))
+    return found
+
+
+def across(members: DataFrame, weighed: DataFrame, similarity: float) -> DataFrame:
+    """Verified pairs ``(a, b)`` that join the components of each ``group`` of ``members``.
+
+    The texts of a group's largest component are compared to all its other
+    texts, and those to each other. Both sides are cut into blocks of about
+    ``BLOCK`` shingles, and each pair of blocks is compared by itself.
+    """
+    sized = members.join(weighed.select("key", (F.length("hashes") / 8).alias("n")), "key")
+    parts = sized.groupBy("group", "component").agg(F.sum("n").alias("n"))
+    plan = parts.groupBy("group").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).select(
+        "group", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("rests"))
+    place, is_main = F.xxhash64("key"), F.col("component") == F.col("main")
+    dealt = sized.join(plan, "group").withColumn("block", F.when(
+        is_main, F.col("rests") + F.pmod(place, "mains")).otherwise(F.pmod(place, "rests")))
+    last = F.when(is_main, F.col("rests")).otherwise(F.col("rests") + F.col("mains")) - 1
+    met = dealt.select("group", "key", "component", "block", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias(
+        "other")).select("key", "component", "block", F.xxhash64(
+            "group", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(linked(rows, similarity), columns=["a", "b"])
+
+    return met.join(weighed, "key").groupBy("meeting").applyInPandas(compare, "a binary, b binary")
+
+
 def links(texts: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """The documents ``(doc_id, key)`` and the verified pairs ``(a, b)`` of keys of different texts."""
     idf = word_weights(texts)
@@ -210,16 +268,9 @@ def links(texts: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame,
     small = apart.filter(F.col("size") <= SMALL)
     other = small.select("group", F.col("key").alias("other"), F.col("component").alias("other_component"))
     pairs = small.join(other, "group").filter("key < other and component != other_component").select(
-        F.col("key").alias("a"), F.col("other").alias("b"))
-    crowded = apart.filter(F.col("size") > SMALL).groupBy("key", "central", "component").agg(
-        F.array_sort(F.collect_set("group")).alias("groups"))
-    twice = crowded.select("key", "central", "component", F.explode("groups").alias("g"), "groups").select(
-        "key", "central", "component", "g", F.explode("groups").alias("h")).filter("g < h")
-    fine = twice.select("key", "central", F.xxhash64("g", "h").alias("group"))
-    known = first.select(F.col("a").alias("x"), F.col("b").alias("y"))
-    more = pairs.union(_to_leaders(fine)).distinct().join(
-        known, (F.col("a") == F.col("x")) & (F.col("b") == F.col("y")), "left_anti")
-    second = stored(verified(more, weighed, similarity), "near_duplicates")
+        F.col("key").alias("a"), F.col("other").alias("b")).distinct()
+    crowded = across(apart.filter(F.col("size") > SMALL), weighed, similarity)
+    second = stored(verified(pairs, weighed, similarity).union(crowded).distinct(), "near_duplicates")
     return signed.select("doc_id", "key"), first.union(second)
 
 

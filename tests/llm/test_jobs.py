@@ -193,6 +193,19 @@ def test_licenses(spark, docs, empty):
     assert licenses.scan(docs).filter("size(notices) > 0").count() == licenses.scan(empty).count() == 0
 
 
+def test_licenses_inside_longer_passages(spark):
+    # notices made up for this test
+    rows = [("Copyright 2024 Example Ltd. All rights reserved. Released under the MIT License.", {"MIT"}),
+            ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+            ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+            ("Our tool is free to use under the GNU Lesser General Public License, version 2.1, and the manual, which "
+             "has its own authors, is shared under CC0 1.0 with everybody.", {"LGPL-2.1", "CC0-1.0"}),
+            ("You may drive under the bridge with a valid license of the city.", set())]
+    found = licenses.scan(spark.createDataFrame([(t,) for t, _ in rows], "text string")).collect()
+    assert {r.row.text: {n.license for n in r.notices} for r in found} == dict(rows)
+    assert all(len(r.notices) == len(dict(rows)[r.row.text]) for r in found)
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((700, 16))

@@ -5,11 +5,14 @@ whole) are compared to licence templates: both are lower-cased words without pun
 measure is the Dice coefficient over word bigrams, each counted as often as it
 occurs. A passage can only reach the threshold with a template of about its
 own size, so the number of words rules out most pairs before any bigram is
-made. Texts without a word that a matching passage must have are not cut up.
+made. A notice inside a longer passage is found by windows of a template's size,
+which begin wherever the text has a bigram of a template. Texts without a word
+that a matching passage must have are not cut up.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -54,6 +57,36 @@ TEMPLATES = (
      License."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
      MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Apache-2.0", "under the Apache 2.0 License"),
+    ("MIT", "under the MIT License"),
+    ("ISC", "under the ISC License"),
+    ("BSD", "under the BSD License"),
+    ("BSD-2-Clause", "under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "under the BSD 3-Clause License"),
+    ("MPL-2.0", "under the Mozilla Public License 2.0"),
+    ("MPL-2.0", "under the Mozilla Public License, version 2.0"),
+    ("EPL-2.0", "under the Eclipse Public License 2.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License v. 2.0"),
+    *((f"{short}-{version}", text.format(name=name, version=version.removesuffix(".0")))
+      for short, name, versions in (("GPL", "General", ("2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+                                    ("AGPL", "Affero General", ("3.0",)))
+      for version in versions for text in (
+          "This work is licensed under the GNU {name} Public License, version {version}.",
+          "under the GNU {name} Public License, version {version}",
+          "under the GNU {name} Public License v{version}",
+          """you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by
+           the Free Software Foundation, either version {version} of the License, or (at your option) any later
+           version.""")),
+    *((f"CC-{short}-4.0", text.format(short=short.replace("-", " ", 1), name=name))
+      for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for text in ("under {short} 4.0", "under a Creative Commons {name} 4.0 International License")),
+    ("CC0-1.0", "under CC0 1.0"),
+    ("CC0-1.0", "under the Creative Commons Zero license"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("Unlicense", "under the Unlicense"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 
@@ -102,7 +135,8 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
     Returns struct ``row`` and ``notices``, an array of
     ``(license, dice, passage)`` with the best template of each passage that
     reaches ``min_dice``, in normal words; equal passages of one text count once, and equal
-    scores go to the licence whose name comes last. Null and empty texts have
+    scores go to the licence whose name comes last. Of overlapping windows the
+    best counts, unless a passage already shows that notice. Null and empty texts have
     no notices.
     """
     known = [(name, grams) for name, text in templates if (grams := template_bigrams(text))]
@@ -129,6 +163,38 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
             fits = fits | n.between(low * size, high * size)
         return F.when(fits, let(bigrams(w), likely))
 
+    def windows(w: Column) -> Column:
+        def inside(pairs: Column) -> Column:
+            places = F.filter(F.transform(pairs, lambda p, i: F.when(p.isin(plain), i)), lambda i: i.isNotNull())
+            return let(places, lambda at: best_apart(F.flatten(F.transform(at, lambda i, j: matches(pairs, at, i, j)))))
+
+        def matches(pairs: Column, at: Column, i: Column, j: Column) -> Column:
+            return F.filter(F.concat(*[of_size(size, pairs, at, i, j) for size in sizes]), lambda m: m["dice"] >= min_dice)
+
+        def of_size(size: int, pairs: Column, at: Column, i: Column, j: Column) -> Column:
+            def scored(grams: Column) -> Column:
+                return F.array(*[F.struct(
+                    (F.size(F.array_intersect(grams, F.lit(t))) / F.lit(float(size))).alias("dice"),
+                    F.lit(size).alias("size"), F.lit(name).alias("license"), (-i).alias("back"))
+                    for name, t in known if len(t) == size])
+
+            # a window needs that many bigrams of templates to be like one of them
+            needed = math.ceil(min_dice * size - 1e-9)
+            return F.when(F.get(at, j + (needed - 1)) - i < size, let(
+                numbered_bigrams(F.slice(pairs, i + 1, F.lit(size))), scored)).otherwise(F.array().cast(window))
+
+        def best_apart(found: Column) -> Column:
+            def add(kept: Column, m: Column) -> Column:
+                met = F.exists(kept, lambda k: (k["back"] - k["size"] <= m["back"]) & (m["back"] - m["size"] <= k["back"]))
+                return F.when(met, kept).otherwise(F.array_append(kept, m))
+
+            return F.aggregate(F.sort_array(found, asc=False), F.array().cast(window), add)
+
+        window = "array<struct<dice:double,size:int,license:string,back:int>>"
+        return F.transform(let(bigrams(w), inside), lambda m: F.struct(
+            m["dice"].alias("dice"), m["license"].alias("license"),
+            F.array_join(F.slice(w, 1 - m["back"], m["size"] + 1), " ").alias("passage")))
+
     text = F.coalesce(F.col("row.text"), F.lit(""))
 
     def passages(lines: Column) -> Column:
@@ -138,9 +204,20 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
 
     telling = sorted(set().union(*[telling_words(t, min_dice) for _, t in templates]))
     worth = F.lower(text).rlike(rf"\b(?:{'|'.join(telling)})\b")
-    found = F.transform(let(F.transform(F.split(text, "\n"), normal_words), passages), lambda w: let(
-        w, compare).withField("passage", F.array_join(w, " ")))
+
+    def notices(lines: Column) -> Column:
+        found = F.transform(let(lines, passages), lambda w: let(w, compare).withField("passage", F.array_join(w, " ")))
+        return let(F.filter(found, lambda f: f["dice"] >= min_dice), lambda known: F.concat(known, F.array_distinct(
+            F.filter(let(F.flatten(lines), inner), lambda m: ~F.exists(known, lambda f: shown(f, m))))))
+
+    def inner(w: Column) -> Column:
+        return F.when(F.size(w) > 1, windows(w)).otherwise(F.array().cast(form))
+
+    def shown(f: Column, m: Column) -> Column:
+        return (f["passage"].contains(m["passage"]) | m["passage"].contains(f["passage"])) & (
+            (f["license"] == m["license"]) | (f["dice"] >= m["dice"]))
+
+    form = "array<struct<dice:double,license:string,passage:string>>"
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    notices = F.filter(found, lambda f: f["dice"] >= min_dice)
-    return rows.select("row", F.when(worth, notices).otherwise(F.array().cast(
-        "array<struct<dice:double,license:string,passage:string>>")).alias("notices"))
+    return rows.select("row", F.when(worth, let(F.transform(F.split(text, "\n"), normal_words), notices)).otherwise(
+        F.array().cast(form)).alias("notices"))

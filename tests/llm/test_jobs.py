@@ -184,6 +184,12 @@ def test_quality_counts_match_plain_python(docs, empty):
     assert quality_rules.keep_good(empty, empty.select("doc_id")).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    rows = spark.range(20_400).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    ratios = quality_rules.log_ratios(rows, rows.select("doc_id")).first()["ratios"]
+    assert max(map(abs, ratios)) < 1e-9
+
+
 def test_licenses(spark, docs, empty):
     text = "Some code\n\n" + licenses.TEMPLATES[4][1].replace("Software", "software", 1) + "\n\nmore"
     rows = [(1, text), (2, "released under the MIT License"), (3, "licensed to drive"), (4, None)]

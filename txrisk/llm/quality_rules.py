@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from txrisk.llm.words import let, words
 
 BUCKETS = 16_384
-TRUSTED = 20_000
 MIN_SCORE = -0.1
 SYMBOLS = "[#*$%&|<>]"
 
@@ -30,16 +29,13 @@ def bucket(*words: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: log p(trusted) - log p(all) for each bucket.
 
-    ``trusted`` has the ``doc_id`` of trusted documents. At most ``TRUSTED`` of
-    them are used, those with the smallest hash, so that they can be sent to
-    every task; all documents count towards the corpus. The trusted counts
+    ``trusted`` has the ``doc_id`` of trusted documents. All of them count, and
+    all documents count towards the corpus. The trusted counts
     start from ``BUCKETS`` n-grams spread as in the corpus, so that what few
     documents use says little, and every ratio is 0 without trusted documents.
     """
-    known = (trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id is not null").distinct()
-             .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED))
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(known), F.col("doc_id") == F.col("trusted_id"), "left")
+    known = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id is not null").distinct()
+    marked = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("trusted_id"), "left")
     pairs = let(words(F.col("text")), lambda w: F.arrays_zip(
         w.alias("a"), F.slice(w, 2, F.greatest(F.size(w), F.lit(1))).alias("b")))
     pairs = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(pairs).alias("g"))

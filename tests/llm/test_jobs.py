@@ -190,6 +190,14 @@ def test_every_trusted_document_counts(spark):
     assert max(map(abs, ratios)) < 1e-9
 
 
+def test_copies_do_not_change_the_ratios(spark):
+    rows = [(i, f"tree{i % 9} lake{i % 7}") for i in range(60)]
+    copies = [(1000 + i, "tree1 lake1") for i in range(500)]
+    one, many = (quality_rules.log_ratios(d, d.filter("doc_id < 20").select("doc_id")).first()["ratios"]
+                 for d in (spark.createDataFrame(r, "doc_id long, text string") for r in (rows, rows + copies)))
+    assert one == pytest.approx(many)
+
+
 def test_licenses(spark, docs, empty):
     text = "Some code\n\n" + licenses.TEMPLATES[4][1].replace("Software", "software", 1) + "\n\nmore"
     rows = [(1, text), (2, "released under the MIT License"), (3, "licensed to drive"), (4, None)]

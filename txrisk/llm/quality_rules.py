@@ -30,12 +30,15 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: log p(trusted) - log p(all) for each bucket.
 
     ``trusted`` has the ``doc_id`` of trusted documents. All of them count, and
-    all documents count towards the corpus. The trusted counts
+    all documents count towards the corpus. Each text counts once, however many
+    copies it has, and is trusted if one of them is. The trusted counts
     start from ``BUCKETS`` n-grams spread as in the corpus, so that what few
     documents use says little, and every ratio is 0 without trusted documents.
     """
-    known = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id is not null").distinct()
-    marked = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("trusted_id"), "left")
+    known = trusted.select("doc_id").filter("doc_id is not null").distinct()
+    keyed = docs.filter("text is not null").select("doc_id", "text", F.unhex(F.md5("text")).alias("key"))
+    good = keyed.select("doc_id", "key").join(known, "doc_id").select(F.col("key").alias("trusted_id")).distinct()
+    marked = keyed.select("key", "text").dropDuplicates(["key"]).join(good, F.col("key") == F.col("trusted_id"), "left")
     pairs = let(words(F.col("text")), lambda w: F.arrays_zip(
         w.alias("a"), F.slice(w, 2, F.greatest(F.size(w), F.lit(1))).alias("b")))
     pairs = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("is_trusted"), F.explode(pairs).alias("g"))

@@ -248,6 +248,14 @@ def test_languages_held_out(spark, data_root):
     assert [r.p.language for r in odd.collect()] == ["und"] * 3
 
 
+def test_language_sample_has_different_texts(spark):
+    rows = [("same text", "en")] * 900 + [(f"text {i}", "en") for i in range(50)] + [("ein Text", "de")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    found = language.sampled(table, {"en": 51, "de": 1}, 40).collect()
+    assert len(found) == len(set(found)) == 41
+    assert len(language.sampled(table, {"en": 51, "de": 1}, 60).collect()) == 52
+
+
 def test_ranking_held_out(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

@@ -7,7 +7,7 @@ weights at zero. A temperature, fitted on documents set aside, makes its
 probabilities honest.
 
 Document frequencies come from every text that may be learnt from; the weights
-from at most ``PER_LANGUAGE`` documents of each language, those with the
+from at most ``PER_LANGUAGE`` different texts of each language, those with the
 smallest hash.
 """
 
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
@@ -138,18 +138,26 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return df[:BUCKETS], int(df[BUCKETS])
 
 
+def sampled(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+    """The ``per_language`` different texts of each language with the smallest hashes; ``sizes`` counts different texts."""
+    place = F.xxhash64("text") / 2.0**64 + 0.5
+    # about twice as many as needed, so that only few are put in order
+    share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.1, (2 * per_language + 100) / n))])
+    few = labelled.filter(place < share[F.col("lang")]).dropDuplicates(["lang", "text"])
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    return few.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language).drop("place")
+
+
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn from rows ``(text, lang)``; those with a null text or language are left out."""
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    sizes = dict(labelled.groupBy("lang").count().collect())
+    sizes = dict(labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect())
     languages = sorted(sizes)
     df, n = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + df)) + 1
     if not languages:
         return LanguageModel([], idf, np.zeros((BUCKETS + 1, 1)))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    share = F.create_map(*[F.lit(v) for k in languages for v in (k, min(1.0, per_language / sizes[k]))])
-    sample = labelled.filter(place < share[F.col("lang")])
+    sample = sampled(labelled, sizes, per_language)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

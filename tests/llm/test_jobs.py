@@ -256,6 +256,11 @@ def test_language_sample_has_different_texts(spark):
     assert len(language.sampled(table, {"en": 51, "de": 1}, 60).collect()) == 52
 
 
+def test_only_letters_have_a_language():
+    assert not language.ngram_counts(["\U0001f600\U0001f680", "\u3001\u3002\u300c", "\uff11\uff12"]).any()
+    assert language.ngram_counts(["\u6f22\u5b57", "\u304b\u306a"]).any(axis=1).all()
+
+
 def test_ranking_held_out(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

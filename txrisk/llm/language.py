@@ -25,8 +25,8 @@ BUCKETS = 4096
 PER_LANGUAGE = 600
 UNKNOWN = "und"
 
-# Below this code point a table gives the lower case, and 0 for what is no letter; others stand for themselves.
-_TABLE = np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(0x3000)], dtype=np.uint32)
+# The lower case of each code point, and 0 for what is no letter.
+_TABLE = np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(0x110000))], dtype=np.uint32)
 
 
 def text_slices(texts: pd.Series, limit: int = 1_000_000) -> Iterator[list[str]]:
@@ -46,10 +46,8 @@ def text_slices(texts: pd.Series, limit: int = 1_000_000) -> Iterator[list[str]]
 def ngram_counts(texts: list[str]) -> np.ndarray:
     """Counts of hashed letter n-grams, a row for each text; a gap counts as one end mark."""
     joined = "\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass")
-    letters = np.frombuffer(joined, dtype=np.uint32)
+    letters = _TABLE[np.frombuffer(joined, dtype=np.uint32)]
     owner = np.repeat(np.arange(len(texts), dtype=np.int64), [len(t) + 1 for t in texts]) * BUCKETS
-    small = letters < len(_TABLE)
-    letters = np.where(small, _TABLE[np.where(small, letters, 0)], letters)
     counts = np.zeros(len(texts) * BUCKETS, dtype=np.int64)
     code = letters * np.uint32(2654435761)
     for n in range(3):

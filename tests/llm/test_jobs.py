@@ -128,6 +128,19 @@ def test_pieces_round_trip_and_best_path(spark, docs, empty):
         assert sum(model.scores[i] for i in row.ids) == pytest.approx(best[-1])
 
 
+def test_pieces_of_space_runs_and_long_units(spark):
+    model = piece_model()
+    score = {t: s for t, s in zip(model.texts, model.scores) if t}
+    rows = [(1, "if x:\n" + " " * 12 + "y  =  1 "), (2, "https://example.org/" + "international/development" * 6), (3, " " * 50)]
+    for row in pieces.encode(spark.createDataFrame(rows, "doc_id long, text string"), model).collect():
+        text, best = " " + row.text, [0.0]
+        for end in range(1, len(text) + 1):
+            best.append(max(best[s] + score.get(text[s:end], pieces.BYTE_COST if s == end - 1 else -np.inf)
+                            for s in range(max(0, end - 40), end)))
+        assert sum(pieces.BYTE_COST if i in model.byte_ids else model.scores[i] for i in row.ids) == pytest.approx(best[-1])
+        assert b"".join(model.data[i] for i in row.ids).decode() == text
+
+
 def test_secrets():
     # credentials made up for this test
     token = "Ab3" * 10

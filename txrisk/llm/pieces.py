@@ -1,11 +1,11 @@
 """Encoding text into the pieces of a SentencePiece model, and back.
 
-A text is cut into units: a space and what follows it up to the next one, 32
-characters at most. For all distinct units of the corpus a lattice is built
-relationally: their substrings, no longer than the longest piece, are joined to
-the table of pieces, and the matches of a unit are its edges. A fold over the
-edges in order keeps the best path to every place (Viterbi). A character
-without a piece is spelled in byte pieces, so every text comes back exactly.
+A text is cut into units: a run of spaces and what follows it up to the next
+space. No piece crosses from one unit to the next. Each distinct unit of the
+corpus is encoded once: the pieces that match its substrings are the edges of a
+lattice, and the best path to every place is kept (Viterbi), however long the
+unit is. A character without a piece is spelled in byte pieces, so every text
+comes back exactly.
 
 Texts then look their units up. The table of encoded units goes to every task
 if it is small enough; otherwise units and texts are joined.
@@ -23,13 +23,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.words import hashed_parts, mix, slices, text_bytes
 from txrisk.session import stored
 
-UNIT = 32
 BROADCAST_BYTES = 253_000_000
 SPACE = "▁"
 BYTE_COST = -30.0
@@ -73,13 +72,9 @@ def hashed_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     """``(hash, start, end, first, data)`` of the units of ``texts``, each text with a space before it."""
     spaced = pa.array([None if t is None else " " + t for t in texts.to_pylist()], pa.large_string()).fill_null("")
     data, at = text_bytes(spaced)
-    letter = (data & 0xC0) != 0x80
-    count = np.cumsum(letter)
     begins = data == 32
-    begun = np.flatnonzero(begins)
-    if len(begun):
-        since = count - np.repeat(count[begun], np.diff(np.append(begun, len(data))))
-        begins = begins | letter & (since % UNIT == 0)
+    begins[1:] &= data[:-1] != 32
+    begins[at[:-1][np.diff(at) > 0]] = True
     hashes, start, end, first = hashed_parts(_BYTE[data], at, np.ones(len(data), bool), begins)
     return mix(hashes ^ (end - start).astype(np.uint64)), start, end, first, data.tobytes()
 
@@ -98,63 +93,42 @@ def distinct_units(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(cut, "hash long, unit string").distinct()
 
 
-def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
-    """``piece, id, score`` of the pieces with a text."""
-    rows = [(t, i, s) for i, (t, s) in enumerate(zip(pieces.texts, pieces.scores)) if t]
-    return spark.createDataFrame(rows, "piece string, id int, score double")
-
-
-def best_ways(edges: Column) -> Column:
-    """The best way ``(total, start, id)`` to each place over ``edges (stop, start, id, score)`` in order of ``stop``."""
-    start = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("start"), F.lit(0).alias("id")))
-
-    def step(best: Column, edge: Column) -> Column:
-        way = F.struct((F.get(best, edge["start"])["total"] + edge["score"]).alias("total"),
-                       edge["start"].alias("start"), edge["id"].alias("id"))
-        known = F.get(best, edge["stop"])
-        return F.when(known.isNull(), F.array_append(best, way)).when(
-            way["total"] > known["total"], F.array_append(F.slice(best, 1, edge["stop"]), way)).otherwise(best)
-
-    return F.aggregate(edges, start, step)
+def best_path(unit: str, known: dict[str, tuple[int, float]], longest: int, byte_ids: list[int]) -> list[int]:
+    """The ids of the best path over the whole of ``unit``."""
+    total, back = [0.0], [(0, 0)]
+    for stop in range(1, len(unit) + 1):
+        best, way = -np.inf, (0, 0)
+        for start in range(max(0, stop - longest), stop):
+            piece = known.get(unit[start:stop]) or ((-1, BYTE_COST) if start == stop - 1 else None)
+            if piece and total[start] + piece[1] > best:
+                best, way = total[start] + piece[1], (start, piece[0])
+        total.append(best)
+        back.append(way)
+    ids, stop = [], len(unit)
+    while stop:
+        start, i = back[stop]
+        ids += [i] if i >= 0 else [byte_ids[b] for b in reversed(unit[start:stop].encode())]
+        stop = start
+    return ids[::-1]
+
+
+def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
+    """``hash, ids`` for rows ``hash, unit``."""
+    known = {t: (i, s) for i, (t, s) in enumerate(zip(pieces.texts, pieces.scores)) if t}
+    shared = units.sparkSession.sparkContext.broadcast((known, max(map(len, known), default=1), pieces.byte_ids))
 
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch["unit"], 1_000_000):
+                ids = [best_path(u, *shared.value) for u in batch["unit"][lo:hi].to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch["hash"][lo:hi], pa.array(ids, pa.list_(pa.int32()))], ["hash", "ids"])
 
-def encode_units(units: DataFrame, table: DataFrame, byte_ids: list[int]) -> DataFrame:
-    """``hash, ids`` for rows ``hash, unit``."""
-    longest = table.agg(F.max(F.length("piece"))).first()[0] or 1
-    places = units.select("hash", "unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
-    spans = places.select("hash", "unit", "start", F.explode(F.sequence(F.col("start") + 1, F.least(
-        F.col("start") + longest, F.length("unit")))).alias("stop"))
-    cut = spans.withColumn("part", F.substring("unit", F.col("start") + 1, F.col("stop") - F.col("start")))
-    # a model has a fixed number of pieces
-    met = cut.join(F.broadcast(table), F.col("part") == F.col("piece"), "left").filter(
-        F.col("id").isNotNull() | (F.col("stop") == F.col("start") + 1))
-    edges = met.groupBy("hash", "unit").agg(F.array_sort(F.collect_list(F.struct(
-        "stop", "start", F.coalesce("id", F.lit(-1)).alias("id"),
-        F.coalesce("score", F.lit(BYTE_COST)).alias("score")))).alias("edges"))
-    best = edges.select("hash", "unit", best_ways(F.col("edges")).alias("best"))
-
-    def walk(state: Column, i: Column) -> Column:
-        way = F.get(F.col("best"), i)
-        return F.when(state["at"] == i, F.struct(
-            way["start"].alias("at"), F.array_append(state["way"], F.struct(
-                way["id"].alias("id"), way["start"].alias("start"))).alias("way"))).otherwise(state)
-
-    end = F.struct(F.length("unit").alias("at"), F.array().cast("array<struct<id:int,start:int>>").alias("way"))
-    path = F.aggregate(F.sequence(F.length("unit"), F.lit(1), F.lit(-1)), end, walk, lambda s: F.reverse(s["way"]))
-
-    def spelled(step: Column) -> Column:
-        code = F.hex(F.encode(F.substring(F.col("unit"), step["start"] + 1, F.lit(1)), "utf-8"))
-        return F.transform(F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)), lambda i: F.get(
-            F.lit(byte_ids), F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int")))
-
-    return best.select("hash", F.flatten(F.transform(path, lambda p: F.when(
-        p["id"] < 0, spelled(p)).otherwise(F.array(p["id"])))).alias("ids"))
+    return units.select("hash", "unit").mapInArrow(walk, "hash long, ids array<int>")
 
 
 def encode(docs: DataFrame, pieces: Pieces, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``doc_id, text, ids``: the piece ids of each text. A null text has null ids, an empty one the space before it."""
-    units = distinct_units(docs)
-    coded = stored(encode_units(units, piece_table(docs.sparkSession, pieces), pieces.byte_ids), "pieces")
+    coded = stored(encode_units(distinct_units(docs), pieces), "pieces")
     n_units, n_ids = coded.agg(F.count("*"), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
     kind = docs.schema["doc_id"].dataType.simpleString()
     if 12 * n_units + 4 * n_ids > broadcast_bytes:

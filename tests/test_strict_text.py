@@ -19,6 +19,9 @@ def test_only_whole_objects_pass(spark):
     good = ['{"a": 1}', ' {"a": 1} ', '{"a": NaN}', '{"a": 1, "a": 2}', "{}"]
     bad = ['{"a": 1} xyz', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": 1', "[1]", "7", "",
            '{"a": NaN} xyz', "{'a': NaN}"]
+    # texts that close an array around them
+    for one in ('{"a": 1}', '{"a": 1, "a": 2}', '{"a": NaN}'):
+        bad += [one + tail for tail in ("]", "] xyz", ",0],[1", ',0]', ',"x"', '],"x"]')]
     found = parsed(spark, good + bad)
     assert {t for t, r in found.items() if r.ok} == set(good)
 

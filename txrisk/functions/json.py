@@ -87,25 +87,29 @@ def computed_once(df: DataFrame) -> DataFrame:
 def parse_fields(df: DataFrame, text: Column, names: Sequence[str], prefix: str = "_j") -> DataFrame:
     """Add the parsed text (``{prefix}_v`` variant, fallback structs), the
     object flag ``{prefix}_object`` and the per-field kinds ``{prefix}_kind``."""
-    # Parsers stop after the first value. Inside an array with an end marker,
-    # the text is one object only if the array has exactly these two elements.
-    marked = F.concat(F.lit("["), text, F.lit(",0]"))
+    # Parsers stop after the first value. The text is therefore parsed inside an
+    # array that ends with the text's own MD5, which the text cannot hold: it is
+    # one object only if that MD5 is the second element.
+    end = F.md5(text)
+    marked = F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]'))
     v = F.try_parse_json(marked)
     # One cast of the object to a struct of its fields (matched by exact,
     # case-sensitive name, each still a variant); null when the text is not
     # an object.
     field_struct = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
-    with_v = (df.withColumn(f"{prefix}_text", text).withColumn(f"{prefix}_v", v)
+    with_v = (df.withColumn(f"{prefix}_text", text).withColumn(f"{prefix}_marked", marked)
+              .withColumn(f"{prefix}_end", end).withColumn(f"{prefix}_v", v)
               .withColumn(f"{prefix}_f", F.try_variant_get(F.col(f"{prefix}_v"), "$[0]", field_struct)))
     tcol, vcol, fcol = F.col(f"{prefix}_text"), F.col(f"{prefix}_v"), F.col(f"{prefix}_f")
     raw, num, flag = _fallback_structs(tcol, names, vcol)
     parsed = (with_v.withColumn(f"{prefix}_raw", raw).withColumn(f"{prefix}_num", num)
               .withColumn(f"{prefix}_bool", flag))
     r = F.col(f"{prefix}_raw")
-    is_object = (F.when(vcol.isNotNull(), fcol.isNotNull() & F.try_variant_get(vcol, "$[2]", "variant").isNull())
-                 .otherwise(r.isNotNull() & (F.size(F.from_json(F.concat(F.lit("["), tcol, F.lit(",0]")), "array<string>", {
-                     "allowSingleQuotes": "false"})) == 2) & F.col(f"{prefix}_raw.{CORRUPT}").isNull()
-                            & F.ltrim(tcol).startswith("{")))
+    ecol = F.col(f"{prefix}_end")
+    elements = F.from_json(F.col(f"{prefix}_marked"), "array<string>", {"allowSingleQuotes": "false"})
+    is_object = (F.when(vcol.isNotNull(), fcol.isNotNull() & (F.try_variant_get(vcol, "$[1]", "string") == ecol))
+                 .otherwise(r.isNotNull() & (F.get(elements, F.lit(1)) == ecol)
+                            & F.col(f"{prefix}_raw.{CORRUPT}").isNull() & F.ltrim(tcol).startswith("{")))
     # All kinds in one string, one letter per field: a single expression that
     # Catalyst keeps as one computed column (a struct would be inlined into
     # every field reference and recomputed there).

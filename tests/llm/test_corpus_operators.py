@@ -116,8 +116,6 @@ def test_pieces_round_trip_and_best_path(spark, docs, empty):
     model = piece_model()
     coded = pieces.encode(docs, model)
     assert coded.filter(~pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text"))).count() == 0
-    joined = pieces.encode(docs, model, broadcast_bytes=0)
-    assert coded.exceptAll(joined).count() == joined.exceptAll(coded).count() == 0
     assert pieces.encode(empty, model).count() == 0
     score = {t: s for t, s in zip(model.texts, model.scores) if t}
     for row in spark.createDataFrame([(1, "heron"), (2, "inlets")], "doc_id long, text string").transform(
@@ -141,6 +139,17 @@ def test_pieces_of_space_runs_and_long_units(spark):
         assert b"".join(model.data[i] for i in row.ids).decode() == text
 
 
+def test_pieces_of_many_units_at_once_are_those_of_each_alone():
+    model = pieces.lattice(piece_model())
+    rng = random.Random(3)
+    letters = "abcdeinorst  .,-é漢\U0001f600\0\n"
+    units = ["".join(rng.choice(letters) for _ in range(rng.choice([1, 3, 9, 20, 40, 90]))) for _ in range(600)]
+    ids, sizes = pieces.best_paths(pa.array([u.encode() for u in units]), model)
+    ends = np.cumsum(sizes)
+    for unit, end, size in zip(units, ends, sizes):
+        assert ids[end - size:end].tolist() == pieces.best_path(unit, model)
+
+
 def test_secrets():
     # credentials made up for this test
     token = "Ab3" * 10

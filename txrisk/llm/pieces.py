@@ -1,14 +1,14 @@
 """Encoding text into the pieces of a SentencePiece model, and back.
 
 A text is cut into units: a run of spaces and what follows it up to the next
-space. No piece crosses from one unit to the next. Each distinct unit of the
-corpus is encoded once: the pieces that match its substrings are the edges of a
-lattice, and the best path to every place is kept (Viterbi), however long the
-unit is. A character without a piece is spelled in byte pieces, so every text
-comes back exactly.
+space. No piece crosses from one unit to the next. Each different unit of a
+slice of texts is encoded once, in the task that holds the texts: the pieces
+that match its substrings are the edges of a lattice, and the best path to every
+place is kept (Viterbi), however long the unit is. A character without a piece
+is spelled in byte pieces, so every text comes back exactly.
 
-Texts then look their units up. The table of encoded units goes to every task
-if it is small enough; otherwise units and texts are joined.
+Nothing but the pieces themselves is sent to the tasks, nothing is shuffled, and
+a task's memory does not grow with the corpus.
 
 A unigram model's scores are log probabilities. A BPE model only ranks its
 pieces; a piece of rank r then counts as having a probability in proportion to
@@ -22,18 +22,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.words import hashed_parts, mix, slices, text_bytes
-from txrisk.session import stored
+from txrisk.llm.words import slices, text_bytes
 
-BROADCAST_BYTES = 253_000_000
 SPACE = "▁"
 BYTE_COST = -30.0
-
-_BYTE = np.random.default_rng(99).integers(1, 2**63, 256, dtype=np.uint64)
+WIDTHS = (0, 8, 16, 32, 64)
 
 
 @dataclass
@@ -68,38 +66,42 @@ def read_pieces(path: str) -> Pieces:
     return Pieces(texts, scores, byte_ids, data)
 
 
-def hashed_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
-    """``(hash, start, end, first, data)`` of the units of ``texts``, each text with a space before it."""
-    spaced = pa.array([None if t is None else " " + t for t in texts.to_pylist()], pa.large_string()).fill_null("")
-    data, at = text_bytes(spaced)
-    begins = data == 32
-    begins[1:] &= data[:-1] != 32
-    begins[at[:-1][np.diff(at) > 0]] = True
-    hashes, start, end, first = hashed_parts(_BYTE[data], at, np.ones(len(data), bool), begins)
-    return mix(hashes ^ (end - start).astype(np.uint64)), start, end, first, data.tobytes()
-
-
-def distinct_units(texts: DataFrame) -> DataFrame:
-    """``hash, unit`` of every unit of the corpus once."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi in slices(batch["text"], 3_000_000):
-                hashes, start, end, _, data = hashed_units(batch["text"][lo:hi])
-                hashes, one = np.unique(hashes, return_index=True)
-                units = [data[s:e] for s, e in zip(start[one].tolist(), end[one].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(
-                    units, pa.binary()).cast(pa.string())], ["hash", "unit"])
+@dataclass
+class Lattice:
+    """The pieces as a tree of bytes: ``step[node, byte]`` is the next node, 0 for none; ``piece[node]`` ends there."""
 
-    return texts.select("text").mapInArrow(cut, "hash long, unit string").distinct()
+    step: np.ndarray
+    piece: np.ndarray
+    score: np.ndarray
+    byte_ids: np.ndarray
+    known: dict[str, tuple[int, float]]
+    longest: int
 
 
-def best_path(unit: str, known: dict[str, tuple[int, float]], longest: int, byte_ids: list[int]) -> list[int]:
-    """The ids of the best path over the whole of ``unit``."""
+def lattice(pieces: Pieces) -> Lattice:
+    """The tree of the pieces with a text. Nodes that go on come first, so that ``step`` has rows for them only."""
+    known = {t: (i, s) for i, (t, s) in enumerate(zip(pieces.texts, pieces.scores)) if t}
+    data = {t.encode(): i for t, (i, _) in known.items()}
+    inner = {b""} | {t[:n] for t in data for n in range(len(t))}
+    node = {t: n for n, t in enumerate([*sorted(inner), *sorted(data.keys() - inner)])}
+    step, piece = np.zeros((len(inner), 256), np.int32), np.full(len(node), -1, np.int32)
+    for t, n in node.items():
+        piece[n] = data.get(t, -1)
+        if t:
+            step[node[t[:-1]], t[-1]] = n
+    return Lattice(step, piece, np.array(pieces.scores), np.array(pieces.byte_ids, np.int32), known,
+                   max(map(len, known), default=1))
+
+
+def best_path(unit: str, pieces: Lattice) -> list[int]:
+    """The ids of the best path over the whole of ``unit``; of equal ones, that with the longest last pieces."""
     total, back = [0.0], [(0, 0)]
     for stop in range(1, len(unit) + 1):
         best, way = -np.inf, (0, 0)
-        for start in range(max(0, stop - longest), stop):
-            piece = known.get(unit[start:stop]) or ((-1, BYTE_COST) if start == stop - 1 else None)
+        for start in range(max(0, stop - pieces.longest), stop):
+            piece = pieces.known.get(unit[start:stop])
+            if piece is None and start == stop - 1:
+                piece = (-1, BYTE_COST * len(unit[start].encode()))
             if piece and total[start] + piece[1] > best:
                 best, way = total[start] + piece[1], (start, piece[0])
         total.append(best)
@@ -107,78 +109,108 @@ def best_path(unit: str, known: dict[str, tuple[int, float]], longest: int, byte
     ids, stop = [], len(unit)
     while stop:
         start, i = back[stop]
-        ids += [i] if i >= 0 else [byte_ids[b] for b in reversed(unit[start:stop].encode())]
+        ids += [i] if i >= 0 else [int(pieces.byte_ids[b]) for b in reversed(unit[start:stop].encode())]
         stop = start
     return ids[::-1]
 
 
-def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """``hash, ids`` for rows ``hash, unit``."""
-    known = {t: (i, s) for i, (t, s) in enumerate(zip(pieces.texts, pieces.scores)) if t}
-    shared = units.sparkSession.sparkContext.broadcast((known, max(map(len, known), default=1), pieces.byte_ids))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def best_paths(units: pa.Array, pieces: Lattice) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, sizes)``: the ids of the best paths over all ``units`` in a row, and how many each unit has.
+
+    Units of up to 64 bytes go through the lattice side by side, byte by byte; longer ones one at a time.
+    """
+    data, at = text_bytes(units)
+    width, sizes, found = np.diff(at), np.zeros(len(units), np.int64), []
+    for low, top in zip(WIDTHS, WIDTHS[1:]):
+        rows = np.flatnonzero((width > low) & (width <= top))
+        if len(rows):
+            found += walk(np.append(data, np.zeros(top, np.uint8)), at[rows], width[rows], rows, sizes, pieces)
+    for row in np.flatnonzero(width > WIDTHS[-1]).tolist():
+        ids = best_path(data[at[row]:at[row + 1]].tobytes().decode(), pieces)
+        sizes[row] = len(ids)
+        found.append((np.full(len(ids), row), np.arange(len(ids))[::-1], np.array(ids, np.int32)))
+    ends = np.cumsum(sizes)
+    out = np.zeros(ends[-1] if len(ends) else 0, np.int32)
+    for row, from_end, ids in found:
+        out[ends[row] - 1 - from_end] = ids
+    return out, sizes
+
+
+def walk(data: np.ndarray, at: np.ndarray, width: np.ndarray, rows: np.ndarray, sizes: np.ndarray, pieces: Lattice,
+         ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The best paths of units of like width, as ``(row, place from the end, id)``; sets their ``sizes``."""
+    top = int(width.max())
+    letters = data[at + np.arange(top)[:, None]]
+    letters[np.arange(top)[:, None] >= width] = 0  # no piece holds a zero byte
+    total = np.full((top + 1, len(rows)), -np.inf)
+    total[0] = 0
+    came, span = np.zeros((top + 1, len(rows)), np.int32), np.zeros((top + 1, len(rows)), np.uint8)
+
+    def reach(start: int, size: int, units: np.ndarray, ids: np.ndarray, cost: np.ndarray | float) -> None:
+        score = total[start, units] + cost
+        better = score > total[start + size, units]
+        units = units[better]
+        total[start + size, units], came[start + size, units], span[start + size, units] = score[better], ids[better], size
+
+    for start in range(top):
+        units = np.flatnonzero(width > start)
+        node = pieces.step[0, letters[start, units]]
+        for size in range(1, top - start + 1):
+            units, node = units[node > 0], node[node > 0]
+            ends = pieces.piece[node] >= 0
+            ids = pieces.piece[node[ends]]
+            reach(start, size, units[ends], ids, pieces.score[ids])
+            on = node < len(pieces.step)
+            units, node = units[on], node[on]
+            if not len(units) or start + size == top:
+                break
+            node = pieces.step[node, letters[start + size, units]]
+        units = np.flatnonzero(width > start)
+        reach(start, 1, units, pieces.byte_ids[letters[start, units]], BYTE_COST)
+    found, place, live, n = [], width.copy(), np.arange(len(rows)), 0
+    while len(live):
+        found.append((rows[live], np.full(len(live), n), came[place[live], live]))
+        sizes[rows[live]] += 1
+        place[live] -= span[place[live], live]
+        live, n = live[place[live] > 0], n + 1
+    return found
+
+
+def encode_texts(texts: pa.Array, pieces: Lattice) -> pa.Array:
+    """The piece ids of each text, with a space before it."""
+    empty, space = (pa.scalar(t, pa.large_string()) for t in ("", " "))
+    data, at = text_bytes(pc.binary_join_element_wise(empty, texts.cast(pa.large_string()), space).fill_null(""))
+    begins = data == 32
+    begins[1:] &= data[:-1] != 32
+    begins[at[:-1][np.diff(at) > 0]] = True
+    start = np.flatnonzero(begins)
+    units = pa.Array.from_buffers(pa.large_binary(), len(start), [
+        None, pa.py_buffer(np.append(start, len(data))), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+    ids, sizes = best_paths(units.dictionary, pieces)
+    unit = units.indices.to_numpy()
+    n = sizes[unit]
+    ends = np.cumsum(n)
+    flat = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[unit] - (ends - n), n)]
+    offsets = np.append(0, ends)[np.searchsorted(start, at)].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=texts.is_null())
+
+
+def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """``doc_id, text, ids``: the piece ids of each text.
+
+    A null text has null ids, an empty one the space before it. Repeated rows are encoded like any other.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(lattice(pieces))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch["unit"], 1_000_000):
-                ids = [best_path(u, *shared.value) for u in batch["unit"][lo:hi].to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch["hash"][lo:hi], pa.array(ids, pa.list_(pa.int32()))], ["hash", "ids"])
-
-    return units.select("hash", "unit").mapInArrow(walk, "hash long, ids array<int>")
-
+            for lo, hi in slices(batch["text"], 2_000_000):
+                part = batch.slice(lo, hi - lo)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], encode_texts(part["text"], shared.value)],
+                                                 ["doc_id", "text", "ids"])
 
-def encode(docs: DataFrame, pieces: Pieces, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``doc_id, text, ids``: the piece ids of each text. A null text has null ids, an empty one the space before it."""
-    coded = stored(encode_units(distinct_units(docs), pieces), "pieces")
-    n_units, n_ids = coded.agg(F.count("*"), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    if 12 * n_units + 4 * n_ids > broadcast_bytes:
-        return join_units(docs, coded)
-    hashes, ids, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for batch in coded.select("hash", "ids").toArrow().to_batches():
-        hashes.append(batch["hash"].to_numpy())
-        ids.append(batch["ids"].flatten().to_numpy())
-        at.append(np.diff(batch["ids"].offsets.to_numpy()))
-    order = np.argsort(np.concatenate(hashes).view(np.uint64))
-    sizes = np.concatenate(at)
-    table = docs.sparkSession.sparkContext.broadcast((
-        np.concatenate(hashes).view(np.uint64)[order], (np.cumsum(sizes) - sizes)[order].astype(np.int32),
-        sizes[order].astype(np.int32), np.concatenate(ids)))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, begin, size, ids = table.value
-        for batch in batches:
-            for lo, hi in slices(batch["text"], 1_000_000):
-                part = batch.slice(lo, hi - lo)
-                hashes, _, _, first, _ = hashed_units(part["text"])
-                one, same = np.unique(hashes, return_inverse=True)
-                unit = np.searchsorted(known, one)[same]
-                n = size[unit]
-                ends = np.cumsum(n, dtype=np.int64)
-                flat = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[unit] - (ends - n), n)]
-                offsets = np.concatenate([[0], ends])[first].astype(np.int32)
-                mask = part["text"].is_null()
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(flat.astype(np.int32)), mask=mask)], ["doc_id", "text", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, text string, ids array<int>")
-
-
-def join_units(docs: DataFrame, coded: DataFrame) -> DataFrame:
-    """:func:`encode` by a join of the units of each text with the encoded units."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi in slices(batch["text"]):
-                hashes, _, _, first, _ = hashed_units(batch["text"][lo:hi])
-                yield pa.RecordBatch.from_arrays([
-                    batch["key"][lo:hi].take(pa.array(np.repeat(np.arange(hi - lo), np.diff(first)))),
-                    pa.array(np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))),
-                    pa.array(hashes.view(np.int64))], ["key", "place", "hash"])
-
-    keyed = docs.select("doc_id", "text", F.md5("text").alias("key"))
-    rows = keyed.select("key", "text").dropDuplicates(["key"]).mapInArrow(cut, "key string, place long, hash long")
-    ids = rows.join(coded, "hash").groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("u")).select("key", F.flatten("u.ids").alias("ids"))
-    return keyed.join(ids, "key", "left").select("doc_id", "text", "ids")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, text string, ids array<int>")
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:

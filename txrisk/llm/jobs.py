@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm import language, licenses, mixing, near_duplicates, nearest, pieces, quality_rules, ranking, repeats, \
-    secret_scan
+from txrisk.llm import collocations, language, licenses, mixing, near_duplicates, nearest, personal_data, pieces, \
+    quality_rules, ranking, repeats, secret_scan
 from txrisk.sources.tables import read_table
 
 
@@ -107,3 +107,25 @@ def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = pieces.encode(read_table(spark, data_dir, "documents"), model)
     return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
                         pieces.decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of each document: counts by kind, a digest of what its form shows, and all spans."""
+    found = personal_data.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    plain = F.filter("spans", lambda s: s["kind"] < len(personal_data.PATTERNS))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, F.lit(i)))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select(F.col("row.doc_id").alias("doc_id"), *counts[:4], F.sha2(joined(plain), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"), *counts[4:])
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

@@ -61,9 +61,8 @@ def phrases(texts: pa.Array, longest: int = LONGEST) -> tuple[pa.Array, np.ndarr
     start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     row = np.searchsorted(at, start, side="right") - 1
     piece = np.cumsum(_BREAK[data])[start] + row if len(start) else start
-    words, word_end = copied(data, start, stop - start)
-    spaced = np.insert(words, word_end, 32)  # a space after each word
-    word_end = word_end + np.arange(1, len(start) + 1)
+    spaced, word_end = copied(np.append(data, np.uint8(32)), start, stop - start + 1)
+    spaced[word_end - 1] = 32  # after each word
     to = np.minimum(np.arange(len(start)) + longest, np.searchsorted(piece, piece, side="right")) - 1
     from_ = word_end - (stop - start) - 1
     joined, offsets = copied(spaced, from_, word_end[to] - from_ if len(start) else start)
@@ -71,19 +70,27 @@ def phrases(texts: pa.Array, longest: int = LONGEST) -> tuple[pa.Array, np.ndarr
         None, pa.py_buffer(np.append(0, offsets)), pa.py_buffer(joined)]), row
 
 
+def beginnings(texts: pa.Array) -> np.ndarray:
+    """The first eight bytes of each text as a number."""
+    data, at = text_bytes(texts)
+    data = np.append(data, np.zeros(8, np.uint8))
+    return np.ndarray((len(data) - 7,), ">u8", data, 0, (1,))[at[:-1]].astype(np.uint64)
+
+
 def count_stream(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     """``lang, phrase, n``: the phrases that begin at each word, with equal ones of a slice of texts counted together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi in slices(batch["text"], 3_000_000):
                 found, row = phrases(batch["text"][lo:hi], longest)
-                table = pa.table({"lang": batch["lang"][lo:hi].take(pa.array(row)), "phrase": found})
-                counted = table.group_by(["lang", "phrase"], use_threads=False).aggregate([([], "count_all")])
-                # rows that begin alike pack better on their way
-                order = pc.sort_indices(pc.binary_slice(counted["phrase"].cast(pa.large_binary()), 0, 6))
-                counted = counted.take(order).rename_columns(["lang", "phrase", "n"])
-                yield from counted.cast(pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})) \
-                    .combine_chunks().to_batches(50_000)
+                found, langs = found.dictionary_encode(), batch["lang"][lo:hi].dictionary_encode()
+                pairs = found.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + langs.indices.to_numpy()[row]
+                pairs, n = np.unique(pairs, return_counts=True)
+                found, langs = found.dictionary, langs.dictionary
+                phrase, lang = np.divmod(pairs, max(len(langs), 1))
+                order = np.argsort(beginnings(found)[phrase])  # rows that begin alike pack better on their way
+                yield from pa.table({"lang": langs.take(pa.array(lang[order])), "phrase": found.take(pa.array(phrase[order])).cast(
+                    pa.string()), "n": n[order]}).to_batches(50_000)
 
     return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(
         run, "lang string, phrase string, n long")
@@ -93,7 +100,7 @@ def runs(batches: Iterator[pa.RecordBatch], longest: int, min_count: int) -> Ite
     """Counts of the phrases of each size in a sorted part of the stream, as ``size, lang, phrase, n``.
 
     The first and the last phrase of each size may go on in the neighbouring parts, so they are always given;
-    so is the phrase of no words, which counts the words of a language.
+    so are the words of a language, counted as size 0. Phrases of the longest size keep the space at their end.
     """
     open_run: dict[int, tuple[str, str, int]] = {}
     closed: set[int] = set()  # sizes whose first phrase has ended
@@ -106,7 +113,8 @@ def runs(batches: Iterator[pa.RecordBatch], longest: int, min_count: int) -> Ite
             rows = np.flatnonzero(n_words >= size)
             if not len(rows):
                 continue
-            lang, part = (batch[c].take(pa.array(rows)) for c in ("lang", f"first_{size}"))
+            of_size = {0: "lang", longest: "phrase"}.get(size, f"first_{size}")
+            lang, part = (batch[c].take(pa.array(rows)) for c in ("lang", of_size))
             new = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(part[1:], part[:-1])).to_numpy(False)
             at = np.flatnonzero(np.append(True, new))
             n = np.add.reduceat(batch["n"].to_numpy()[rows], at)
@@ -141,13 +149,14 @@ def result(size: int, lang: pa.Array | list, phrase: pa.Array | list, n: np.ndar
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang, size, phrase, n`` of every phrase of up to ``longest`` words that occurs ``min_count`` times or more.
 
-    The phrase of size 0 counts all words of a language.
+    The empty phrase, of size 0, counts all words of a language.
     """
-    parts = [F.substring_index("phrase", " ", size).alias(f"first_{size}") for size in range(1, longest + 1)]
+    parts = [F.substring_index("phrase", " ", size).alias(f"first_{size}") for size in range(1, longest)]
     ordered = count_stream(docs, longest).repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
-    counted = ordered.select("lang", "phrase", "n", F.lit("").alias("first_0"), *parts).mapInArrow(
+    counted = ordered.select("lang", "phrase", "n", *parts).mapInArrow(
         lambda batches: runs(batches, longest, min_count), "size int, lang string, phrase string, n long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).filter(
+    words = F.expr("substring_index(phrase, ' ', size)")
+    return counted.groupBy("lang", "size", words.alias("phrase")).agg(F.sum("n").alias("n")).filter(
         (F.col("n") >= min_count) | (F.col("size") == 0))
 
 

@@ -1,14 +1,16 @@
 import datetime as dt
 import json
+import math
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from records import FEATURES, event, features, messages
+from records import FEATURES, PURCHASE, event, features, messages
 
+from txrisk.operators import audit
 from txrisk.operators import events as ev
 from txrisk.operators import training as tr
-from txrisk.plans import message_jobs, stream_jobs
+from txrisk.plans import message_jobs, scoring_jobs, stream_jobs
 from txrisk.sources.topics import Topic, read_topic, read_topic_stream
 from txrisk.streaming import pipelines as sp
 
@@ -60,6 +62,35 @@ def test_a_window_emits_an_event_once(spark):
     assert run_features(spark, topic, out, window_minutes=30) == [("a", 0), ("a", 2), ("b", 3)]
 
 
+def test_late_messages_are_counted_and_found(spark, tmp_path):
+    topic = f"{tmp_path}/transaction_messages.parquet"
+    # an hour passes, then a new event comes an hour late; the last message is broken on purpose
+    deliver(spark, topic, "one", [("a", 0, 0), ("b", 60, 1), ("a", 2, 2)])
+    out = sp.Outputs(folder())
+    assert stream_jobs.run_feature_stream(spark, read_topic_stream(spark, Topic.files(f"{topic}/*")), out) == 0
+    deliver(spark, topic, "two", [("c", 0, 3), ("b", 61, 4), ("{", 62, 5)])
+    assert stream_jobs.run_feature_stream(spark, read_topic_stream(spark, Topic.files(f"{topic}/*")), out) == 1
+    assert sorted(r["dropped"] for r in spark.read.json(out.table("dropped")).collect()) == [0, 1]
+    emitted = stream_jobs.read_output(spark, out.table("features"), stream_jobs.FEATURE_COLUMNS_SCHEMA)
+    tagged = sp.tag_transaction_messages(read_topic(spark, Topic.files(f"{topic}/*")))
+    found = audit.message_outcomes(tagged, emitted).orderBy("offset").collect()
+    assert [(r["outcome"], r["seconds_behind"]) for r in found] == [
+        ("emitted", 0), ("emitted", 0), ("copy", 58 * 60), ("lost", 3600), ("copy", 0), ("rejected", 0)]
+
+
+def test_seconds_behind_do_not_depend_on_the_ranges(spark):
+    rows = [(offset % 2, offset // 2, (offset * 37) % 101) for offset in range(200)]
+    sent = spark.createDataFrame(rows, "partition int, offset bigint, s int").select(
+        "partition", "offset", F.timestamp_seconds("s").alias("broker_time"))
+    expected = {}
+    for partition, offset, at in rows:
+        before = [s for p, o, s in rows if p == partition and o < offset]
+        expected[partition, offset] = max(0, max(before, default=at) - at)
+    for size in (1, 7, 1000):
+        found = audit.seconds_behind(sent, size).collect()
+        assert {(r["partition"], r["offset"]): r["seconds_behind"] for r in found} == expected
+
+
 def by_the_rule(rows, gap=dt.timedelta(minutes=10)):
     """The emitted copies of rows (event_id, broker_time, partition, offset), one by one."""
     last, kept = {}, set()
@@ -113,6 +144,20 @@ def test_scoring_stream_decides_and_sets_rejects_aside(spark, model):
     assert all(json.loads(bytes(m["value"]))["event_id"] == bytes(m["key"]).decode() for m in sent)
 
 
+def test_a_formula_scores_messages_and_requests_alike(spark, tmp_path):
+    # the last message and the last request are broken on purpose
+    deliver(spark, f"{tmp_path}/topic", "one", [(features("m1"), 0, 0), (features("m1"), 1, 1), (features("m2", without=["amt"]), 2, 2)])
+    (read_topic(spark, Topic.files(f"{tmp_path}/topic/one")).coalesce(1).write.parquet(f"{tmp_path}/feature_messages.parquet"))
+    spark.createDataFrame([("r1", json.dumps(PURCHASE)), ("r2", "{")], "request_id string, body string").write.parquet(
+        f"{tmp_path}/scoring_requests.parquet")
+    for formula, threshold, expected in [(None, 0.9, 1 / (1 + math.exp(6 - 0.03 * 12.5))), (F.col("amt") / F.col("customer_age"), 0.3, 12.5 / 40)]:
+        for _ in range(2):  # a second run reads nothing anew
+            found = scoring_jobs.score_with_formula(spark, str(tmp_path), formula, threshold).collect()
+            assert sorted((r["source"], r["id"], r["offset"] or 0) for r in found) == [
+                ("message", "m1", 0), ("message", "m1", 1), ("request", "r1", 0)]
+            assert all(r["fraud_score"] == pytest.approx(expected, rel=1e-3) and r["is_fraud"] == (expected >= threshold) for r in found)
+
+
 def test_messages_become_predictions_in_one_job(spark, model):
     topic, out = folder(), sp.Outputs(folder())
     deliver(spark, topic, "one", [("n1", 0, 0), ("n1", 3, 1), (event("n2", amt=None), 4, 2), ("{", 5, 3), ("n1", 90, 4)])

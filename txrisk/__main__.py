@@ -16,7 +16,7 @@ import importlib
 from pyspark.sql import SparkSession
 
 PLAN_MODULES = ("evaluation_jobs", "monitoring_jobs", "transaction_jobs", "message_jobs", "model_jobs",
-                "scoring_jobs", "stream_jobs")
+                "scoring_jobs", "stream_jobs", "trend_jobs", "registry_jobs")
 
 
 def find_job(name: str):

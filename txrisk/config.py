@@ -21,6 +21,9 @@ MODEL_SEED = 42
 WATERMARK_DELAY = "10 minutes"
 # A re-delivery this soon after an emitted copy of its event is dropped.
 DEDUP_MINUTES = 10
+# Groups of events that share a state when re-deliveries are dropped from a stream. At most so many tasks work on
+# it at once; on a large cluster, choose a few times its cores before the first run.
+DEDUP_GROUPS = 256
 
 # Registered model names and the alias that serves live traffic.
 BOOSTED_MODEL_NAME = "card-fraud-boosted"
@@ -49,6 +52,15 @@ NUMERIC_FEATURES = ("amt", "city_pop", "transaction_hour", "day_of_week", "custo
 # The one-hot blocks of the design matrix, in design order.
 CATEGORICAL_FEATURES = ("category", "gender")
 
+# The features by which the quality of decisions is broken down.
+SEGMENT_FEATURES = ("category", "gender", "transaction_hour", "day_of_week")
+# The features whose drift is measured between deciles; of the others each value counts for itself.
+DECILE_FEATURES = ("amt", "city_pop", "customer_age", "merchant_distance_km")
+# Shares below this one count as this one when distributions are compared.
+LEAST_SHARE = 0.0001
+# Hourly alerts: share of rejected messages, p95 latency in seconds, fraud decisions against the day before.
+ALERT_LIMITS = {"errors": 0.05, "latency": 0.15, "fraud_volume": 3.0}
+
 # Gradient-boosted tree settings of the boosted model.
 BOOSTED_TREES = 300
 BOOSTED_DEPTH = 6

@@ -27,21 +27,26 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
 
-def first_labelled_scorings(log: DataFrame, groups: Sequence[str] = ("model_name",),
-                            model: str | None = None) -> DataFrame:
-    """Labelled scorings, one per (groups, event_id): the earliest by scored_at
-    (ISO text read as an instant), ties to the lower fraud_score.
+def first_scorings(log: DataFrame, groups: Sequence[str] = ("model_name",)) -> DataFrame:
+    """One scoring per (groups, event_id): the earliest by scored_at (ISO text
+    read as an instant), ties to the lower fraud_score.
 
     ``min(struct)`` in a hash aggregation keeps this skew-safe: repeated
     scorings of a hot event collapse in the partial aggregation before the
     shuffle.
     """
+    first = F.min(F.struct(fx.iso_instant(F.col("scored_at")).alias("scored_ts"), F.col(SCORE),
+                           F.col("is_fraud"), F.col(LABEL))).alias("first")
+    return log.groupBy(*groups, "event_id").agg(first).select(*groups, "event_id", "first.*")
+
+
+def first_labelled_scorings(log: DataFrame, groups: Sequence[str] = ("model_name",),
+                            model: str | None = None) -> DataFrame:
+    """:func:`first_scorings` of the labelled rows, of one ``model`` if it is named."""
     rows = log.filter(F.col(LABEL).isNotNull())
     if model is not None:
         rows = rows.filter(F.col("model_name") == F.lit(model))
-    first = F.min(F.struct(fx.iso_instant(F.col("scored_at")).alias("scored_ts"), F.col(SCORE),
-                           F.col("is_fraud"), F.col(LABEL))).alias("first")
-    return rows.groupBy(*groups, "event_id").agg(first).select(*groups, "event_id", "first.*")
+    return first_scorings(rows, groups)
 
 
 def confusion_counts(df: DataFrame, threshold: float | None = None, decision: str | None = None,
@@ -251,6 +256,49 @@ def quality_by_model(first: DataFrame, groups: Sequence[str] = ("model_name", "m
         "average_precision")
 
 
+def stored_decisions() -> list[Column]:
+    """Aggregates: events and confusion counts of the decisions that were taken."""
+    actual, fraud = F.col(LABEL), F.col("is_fraud")
+    return [F.count(F.lit(1)).alias("events"),
+            F.count_if((actual == 0) & ~fraud).alias("tn"), F.count_if((actual == 0) & fraud).alias("fp"),
+            F.count_if((actual == 1) & ~fraud).alias("fn"), F.count_if((actual == 1) & fraud).alias("tp")]
+
+
+def quality_by_segment(first: DataFrame, features: DataFrame, segments: Sequence[str] = config.SEGMENT_FEATURES,
+                       groups: Sequence[str] = ("model_name", "model_alias")) -> DataFrame:
+    """Per model and value of each segment feature: events, confusion counts of
+    the stored decisions, precision and recall.
+
+    ``features`` has one row per event; an event without one has null values.
+    All features are counted in one pass: each event gives a row per feature,
+    and these collapse before the shuffle.
+    """
+    known = features.select(F.col("event_id").alias("_event"), *[F.col(c).cast("string").alias(f"_{c}") for c in segments])
+    joined = first.join(known, F.col("event_id") == F.col("_event"), "left")
+    stacked = joined.select(*groups, LABEL, "is_fraud", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"_{c}").alias("value")) for c in segments])).alias("s"))
+    counts = stacked.groupBy(*groups, "s.feature", "s.value").agg(*stored_decisions())
+    return precision_recall_f1(counts).drop("f1")
+
+
+def compare_versions(log: DataFrame, versions: dict[str, tuple[str, float]]) -> DataFrame:
+    """The quality of model versions on the labelled events that all of them have scored.
+
+    ``versions`` gives the model name and decision threshold by which the log
+    knows each version. One row per version, also without common events.
+    """
+    score = F.struct(fx.iso_instant(F.col("scored_at")).alias("scored_ts"), F.col(SCORE), F.col("is_fraud"), F.col(LABEL))
+    firsts = [F.min(F.when((F.col("model_name") == name) & (F.col("decision_threshold") == float(threshold)), score)).alias(f"v{i}")
+              for i, (name, threshold) in enumerate(versions.values())]
+    common = log.filter(F.col(LABEL).isin(0, 1)).groupBy("event_id").agg(*firsts).dropna()
+    rows = common.select(F.explode(F.array(*[F.struct(F.lit(uri).alias("model_uri"), F.col(f"v{i}").alias("s"))
+                                             for i, uri in enumerate(versions)])).alias("v")).select("v.model_uri", "v.s.*")
+    quality = quality_by_model(rows, ("model_uri",)).drop("roc_auc")
+    every = log.sparkSession.createDataFrame([(uri,) for uri in versions], "model_uri string")
+    return every.join(quality, "model_uri", "left").fillna(
+        0, ["events", "tn", "fp", "fn", "tp", "precision", "recall", "f1"])
+
+
 def daily_quality(first: DataFrame) -> DataFrame:
     """Per (UTC day of scoring, model): events, confusion counts of the stored
     decisions, precision and recall."""

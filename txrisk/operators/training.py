@@ -21,7 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk import config
@@ -166,9 +166,11 @@ def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label
                       trees: int = config.BOOSTED_TREES, depth: int = config.BOOSTED_DEPTH,
                       rate: float = config.BOOSTED_RATE, subsample: float = config.BOOSTED_SUBSAMPLE,
                       feature_fraction: float = config.BOOSTED_FEATURE_FRACTION,
-                      bins: int = config.BOOSTED_BINS, seed: int = config.MODEL_SEED) -> PipelineModel:
+                      bins: int = config.BOOSTED_BINS, seed: int = config.MODEL_SEED,
+                      pos_weight: float | None = None) -> PipelineModel:
     """Gradient-boosted trees with log loss; fraud rows weighted by
-    legitimate / fraud count of the training rows, others 1.
+    ``pos_weight``, by default the legitimate / fraud count of the training rows,
+    others 1.
 
     Spark ML's GBT: histogram splits over ``maxBins`` bins, row subsampling
     per tree and feature subsampling per node, distributed per level. Trees of
@@ -183,6 +185,8 @@ def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label
     checkpoint_dir(train.sparkSession)
     prep = prep or learn_preprocessing(train)
     weighted = _labelled(with_class_weights(train, label), label)
+    if pos_weight is not None:
+        weighted = weighted.withColumn("pos_weight", F.when(F.col("_label") == 1, float(pos_weight)).otherwise(1.0))
     balance = weighted.agg(F.count_if(F.col("_label") == 1).alias("f"),
                            F.count_if(F.col("_label") == 0).alias("l")).collect()[0]
     if not balance["f"] or not balance["l"]:
@@ -199,14 +203,18 @@ def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label
     return PipelineModel(stages=[*stages, fitted])
 
 
-def score(model: PipelineModel, df: DataFrame, output: str = "fraud_score") -> DataFrame:
+def score(model: PipelineModel | Column, df: DataFrame, output: str = "fraud_score") -> DataFrame:
     """Adds the positive-class probability (not calibrated) as ``output``.
 
-    Works on a stream as well: the pipeline is row-wise. A frame without one
-    of the eight feature columns fails here, naming it.
+    ``model`` is a fitted pipeline, or a column expression over the eight
+    features that gives the score itself. Works on a stream as well: both are
+    row-wise. A frame without one of the eight feature columns fails here,
+    naming it.
     """
     from txrisk.operators.validation import require_feature_columns
 
+    if isinstance(model, Column):
+        return require_feature_columns(df).withColumn(output, model.cast("double"))
     scored = model.transform(require_feature_columns(df))
     extra = [c for c in scored.columns if c not in df.columns]
     return scored.withColumn(output, vector_to_array("probability")[1]).drop(*extra)

@@ -245,13 +245,43 @@ def tune_and_train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_and_train(spark, data_dir, LOGISTIC)
 
 
+def fit_version(train: DataFrame, kind: str, params: dict) -> PipelineModel:
+    """Fit a model of ``kind`` with a registered version's hyperparameters; those not given keep their defaults."""
+    if kind == LOGISTIC:
+        names = {"C": "c", "max_iter": "max_iter"}
+        return tr.fit_logistic(train, **{names[k]: v for k, v in params.items() if k in names})
+    names = {"n_estimators": "trees", "max_depth": "depth", "learning_rate": "rate", "subsample": "subsample",
+             "colsample_bytree": "feature_fraction", "random_state": "seed", "scale_pos_weight": "pos_weight"}
+    return tr.fit_boosted_trees(train, **{names[k]: v for k, v in params.items() if k in names})
+
+
+def registered_model(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> tuple[PipelineModel, dict]:
+    """The model saved under a registered location, with its registry fields.
+
+    By default it is the last version before the champion. If the store does not
+    hold the model yet, it is fitted on all training rows with the version's own
+    hyperparameters and saved there with its threshold.
+    """
+    entry = store.registered_version(read_table(spark, data_dir, "model_versions"), model_uri)
+    path = model_path(spark, data_dir, entry["model_name"], str(entry["version"]))
+    if not store.model_exists(spark, path):
+        train = feature_rows(spark, data_dir, "train_transactions")
+        params = json.loads(entry["params"])
+        store.save_model(spark, fit_version(train, entry["kind"], params), path, entry["model_name"], entry["alias"], entry["kind"],
+                         entry["decision_threshold"], version=entry["version"], params=params)
+    return store.load_model(spark, path)[0], entry
+
+
 def champion(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TREES, saved: str | None = None
              ) -> tuple[PipelineModel, dict]:
-    """The model registered as champion, with its registry fields; or the model ``saved`` in a folder.
+    """The model registered as champion, with its registry fields; or the model
+    ``saved`` in a folder or under a registered location (``models:/NAME/VERSION``).
 
     Loaded from the store; if the store does not hold it yet, the boosted
     model is trained on ``data_dir``'s history and saved first.
     """
+    if saved is not None and saved.startswith("models:/"):
+        return registered_model(spark, data_dir, saved)
     if saved is not None:
         model, entry = store.load_model(spark, saved)
         return model, {**entry, "alias": entry["model_alias"]}

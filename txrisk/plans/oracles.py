@@ -6,9 +6,9 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     from txrisk.plans import (evaluation_jobs, message_jobs, model_jobs, monitoring_jobs, stream_jobs,
-                              transaction_jobs)
+                              transaction_jobs, trend_jobs)
 
     out: dict[str, str] = {}
-    for module in (evaluation_jobs, monitoring_jobs, transaction_jobs, message_jobs, model_jobs, stream_jobs):
+    for module in (evaluation_jobs, monitoring_jobs, transaction_jobs, message_jobs, model_jobs, stream_jobs, trend_jobs):
         out.update(getattr(module, "ORACLES", {}))
     return out

@@ -73,6 +73,26 @@ def registry_entry(model_versions: DataFrame, alias: str) -> dict:
     return rows[0].asDict()
 
 
+def registered_version(model_versions: DataFrame, model_uri: str | None = None) -> dict:
+    """The registered version at ``model_uri``; by default the last one before
+    the champion under the champion's name."""
+    if model_uri is not None:
+        found = model_versions.filter(F.col("model_uri") == F.lit(model_uri))
+    else:
+        live = registry_entry(model_versions, "champion")
+        found = model_versions.filter((F.col("model_name") == F.lit(live["model_name"])) & (F.col("version") < live["version"]))
+    rows = found.orderBy(F.desc("version")).limit(1).collect()
+    if not rows:
+        raise LookupError(f"no such model version: {model_uri or 'one before the champion'}")
+    return rows[0].asDict()
+
+
+def write_registry(model_versions: DataFrame, path: str) -> str:
+    """Write a whole registry to a new folder; one that is there already is never replaced."""
+    model_versions.coalesce(1).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def append_run_log(report: DataFrame, params: dict, path: str) -> None:
     """Append a run's report row(s) with its hyperparameters as JSON."""
     (report.withColumn("params", F.lit(json.dumps(params, sort_keys=True)))

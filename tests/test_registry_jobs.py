@@ -75,3 +75,13 @@ def test_messages_are_scored_with_the_version_before_the_champion(spark, tmp_pat
     assert [r.fraud_score for r in again] == [r.fraud_score for r in found]
     with pytest.raises(LookupError):
         registry_jobs.rescore_with_saved_version(spark, data, "models:/old/7")
+
+
+def test_a_boosted_version_keeps_its_own_hyperparameters(spark):
+    rows = [(float(10 + i), "gas_transport", "M", 800, i % 24, i % 7, 40.0, 111.0, int(i > 70)) for i in range(100)]
+    train = spark.createDataFrame(rows, (
+        "amt double, category string, gender string, city_pop bigint, transaction_hour int, day_of_week int, customer_age double, "
+        "merchant_distance_km double, is_fraud int"))
+    params = {"n_estimators": 3, "max_depth": 2, "learning_rate": 0.3, "scale_pos_weight": 2.5, "random_state": 7, "tree_method": "hist"}
+    trees = model_jobs.fit_version(train, model_jobs.BOOSTED, params).stages[-1]
+    assert trees.getNumTrees == 3 and all(t.depth <= 2 for t in trees.trees)

@@ -111,7 +111,7 @@ def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of each document: counts by kind, a digest of what its form shows, and all spans."""
-    found = personal_data.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = personal_data.scan(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     names = F.array(*map(F.lit, personal_data.KINDS))
 
     def joined(spans: Column) -> Column:

@@ -17,7 +17,7 @@ Everything here is SQL expressions: no row leaves the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,13 +144,15 @@ def telling(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("telling"))
 
 
-def scan(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
+def scan(docs: DataFrame, min_texts: int = MIN_TEXTS, keep: Sequence[str] | None = None) -> DataFrame:
     """Every row of ``docs`` as struct ``row`` with ``spans``: personal data and telling words.
 
+    ``keep`` names the columns to hand on, by default all. Without ``text`` no text is shuffled with the spans.
+
     Spans are ``(start, kind, end)`` in order, with ``kind`` a place in ``KINDS`` and positions in code points. Those
     of different kinds may overlap. Null and empty texts have none; copies of a text have the same.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.md5(docs["text"]).alias("key"),
+    rows = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), F.md5(docs["text"]).alias("key"),
                        F.transform(entities(docs["text"]), lambda e: F.struct(e["start"], e["kind"], e["end"])).alias("found"))
     both = rows.join(telling(docs, min_texts), "key", "left")
     return both.select("row", F.coalesce(F.array_sort(F.concat("found", "telling")), "found").alias("spans"))

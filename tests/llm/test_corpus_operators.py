@@ -260,6 +260,17 @@ def test_nearest_matches_brute_force(spark):
     assert nearest.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_collisions_find_the_nearest_among_few_candidates():
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((6000, 48)) + 2 * rng.standard_normal((60, 48))[rng.integers(0, 60, 6000)]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    hits = compared = 0
+    for query, found in enumerate(nearest.candidates(x, x[:100], 5)):
+        hits += len(set(np.argsort(-(x @ x[query]))[:6]) & set(found))
+        compared += len(found)
+    assert hits >= 0.95 * 600 and compared < 0.3 * 100 * len(x)
+
+
 def test_languages_held_out(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.col("doc_id") % 3 == 0

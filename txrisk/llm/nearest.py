@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by counting hash collisions.
 
-Every vector is projected onto many random lines. On each line the vectors of
+Every vector is projected onto many random lines, which are at right angles to
+each other so that none repeats what another tells. On each line the vectors of
 a block lie in a sorted array, and a query opens a window around its own
 place. The windows widen by a fixed factor, round after round, which is what
 hashing anew with wider buckets would do, but without new tables. Vectors that
@@ -25,8 +26,8 @@ from txrisk.session import stored
 LINES = 64
 WIDTH = 0.6
 GROWTH = 1.25
-COLLISIONS = 0.62
-VERIFIED = 0.15
+COLLISIONS = 0.75
+VERIFIED = 0.08
 BLOCK = 8192
 
 
@@ -42,13 +43,20 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def directions(size: int, seed: int) -> np.ndarray:
+    """``LINES`` random lines, one per column; each group of ``size`` is orthogonal."""
+    rng = np.random.default_rng(seed)
+    groups = [np.linalg.qr(rng.standard_normal((size, min(size, LINES))))[0] for _ in range(math.ceil(LINES / size))]
+    return math.sqrt(size) * np.hstack(groups)[:, :LINES]
+
+
 def candidates(base: np.ndarray, queries: np.ndarray, k: int, seed: int = 0) -> Iterator[np.ndarray]:
     """For each query the places in ``base`` that collide with it on enough lines.
 
     The windows widen until ``VERIFIED`` of the block, and 50 ``k`` vectors at
     least, have collided on ``COLLISIONS`` of the lines.
     """
-    lines = np.random.default_rng(seed).standard_normal((base.shape[1], LINES))
+    lines = directions(base.shape[1], seed)
     places = (base @ lines).T
     order = np.argsort(places, axis=1, kind="stable").astype(np.int32)
     places = np.take_along_axis(places, order, axis=1)

@@ -236,6 +236,8 @@ def test_licenses_inside_longer_passages(spark):
             ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
             ("Our tool is free to use under the GNU Lesser General Public License, version 2.1, and the manual, which "
              "has its own authors, is shared under CC0 1.0 with everybody.", {"LGPL-2.1", "CC0-1.0"}),
+            ("This is licensed under the GNU General Public License, version 1.", set()),
+            ("Licensed under the Apache License, Version 1.1.", set()),
             ("You may drive under the bridge with a valid license of the city.", set())]
     found = licenses.scan(spark.createDataFrame([(t,) for t, _ in rows], "text string")).collect()
     assert {r.row.text: {n.license for n in r.notices} for r in found} == dict(rows)

@@ -5,7 +5,7 @@ whole) are compared to licence templates: both are lower-cased words without pun
 measure is the Dice coefficient over word bigrams, each counted as often as it
 occurs. A passage can only reach the threshold with a template of about its
 own size, so the number of words rules out most pairs before any bigram is
-made. A notice inside a longer passage is found by windows of a template's size,
+made. Numbers in a template, such as its version, must also be in the passage. A notice inside a longer passage is found by windows of a template's size,
 which begin wherever the text has a bigram of a template. Texts without a word
 that a matching passage must have are not cut up.
 """
@@ -101,6 +101,13 @@ def template_bigrams(text: str) -> list[str]:
     return [f"{a} {b} {k}" for (a, b), n in Counter(zip(w, w[1:])).items() for k in range(n)]
 
 
+def with_numbers(of: str, pairs: Column) -> Column:
+    """Whether all words of the template ``of`` that hold a digit, such as ``3`` or ``v3``, are in these bigrams."""
+    numbers = sorted({w for w in re.findall(r"[^\W_]+", of.lower()) if re.search("[0-9]", w)})
+    return F.forall(F.array(*map(F.lit, numbers)), lambda d: F.exists(
+        pairs, lambda p: p.startswith(F.concat(d, F.lit(" "))) | p.endswith(F.concat(F.lit(" "), d)))) if numbers else F.lit(True)
+
+
 def telling_words(text: str, min_dice: float) -> set[str]:
     """Words of a template of which any passage that reaches ``min_dice`` has one.
 
@@ -139,24 +146,24 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
     best counts, unless a passage already shows that notice. Null and empty texts have
     no notices.
     """
-    known = [(name, grams) for name, text in templates if (grams := template_bigrams(text))]
+    known = [(name, text, grams) for name, text in templates if (grams := template_bigrams(text))]
     low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
-    sizes = sorted({len(t) for _, t in known})
-    plain = sorted({g.rpartition(" ")[0] for _, t in known for g in t})
-    repeats = max(len(t) - len({g.rpartition(" ")[0] for g in t}) for _, t in known)
+    sizes = sorted({len(t) for *_, t in known})
+    plain = sorted({g.rpartition(" ")[0] for *_, t in known for g in t})
+    repeats = max(len(t) - len({g.rpartition(" ")[0] for g in t}) for *_, t in known)
 
     def compare(w: Column) -> Column:
         n = F.size(w) - 1
 
-        def best(grams: Column) -> Column:
-            return F.array_max(F.array(*[F.when(n.between(low * len(t), high * len(t)), F.struct(
+        def best(pairs: Column, grams: Column) -> Column:
+            return F.array_max(F.array(*[F.when(n.between(low * len(t), high * len(t)) & with_numbers(of, pairs), F.struct(
                 (2.0 * F.size(F.array_intersect(grams, F.lit(t))) / (n + len(t))).alias("dice"),
-                F.lit(name).alias("license"))) for name, t in known]))
+                F.lit(name).alias("license"))) for name, of, t in known]))
 
         def likely(pairs: Column) -> Column:
             # no template of fitting size can share more than these bigrams and its own repeats
             most = F.size(F.array_intersect(pairs, F.lit(plain))) + repeats
-            return F.when(2 * most >= min_dice * (1 + low) * n, let(numbered_bigrams(pairs), best))
+            return F.when(2 * most >= min_dice * (1 + low) * n, let(numbered_bigrams(pairs), lambda grams: best(pairs, grams)))
 
         fits = F.lit(False)
         for size in sizes:
@@ -172,16 +179,17 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
             return F.filter(F.concat(*[of_size(size, pairs, at, i, j) for size in sizes]), lambda m: m["dice"] >= min_dice)
 
         def of_size(size: int, pairs: Column, at: Column, i: Column, j: Column) -> Column:
-            def scored(grams: Column) -> Column:
-                return F.array(*[F.struct(
-                    (F.size(F.array_intersect(grams, F.lit(t))) / F.lit(float(size))).alias("dice"),
+            def scored(inside: Column) -> Column:
+                return let(numbered_bigrams(inside), lambda grams: F.array(*[F.struct(
+                    F.when(with_numbers(of, inside), F.size(F.array_intersect(grams, F.lit(t))) / F.lit(float(size))).otherwise(
+                        0.0).alias("dice"),
                     F.lit(size).alias("size"), F.lit(name).alias("license"), (-i).alias("back"))
-                    for name, t in known if len(t) == size])
+                    for name, of, t in known if len(t) == size]))
 
             # a window needs that many bigrams of templates to be like one of them
             needed = math.ceil(min_dice * size - 1e-9)
             return F.when(F.get(at, j + (needed - 1)) - i < size, let(
-                numbered_bigrams(F.slice(pairs, i + 1, F.lit(size))), scored)).otherwise(F.array().cast(window))
+                F.slice(pairs, i + 1, F.lit(size)), scored)).otherwise(F.array().cast(window))
 
         def best_apart(found: Column) -> Column:
             def add(kept: Column, m: Column) -> Column:

@@ -139,3 +139,12 @@ def test_fits_are_memoized_by_table_files(spark, tmp_path):
     model_jobs.fitted_model(spark, data, model_jobs.LOGISTIC, model_jobs.feature_rows(spark, data, "train_transactions"),
                             "all")
     assert len(set(os.listdir(store)) - keys) == 1
+
+
+def test_fits_read_few_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(8 * cores)
+    assert tr.few_partitions(many, 1000).rdd.getNumPartitions() == cores
+    # large partitions are not put together
+    assert tr.few_partitions(many, 3 * cores * tr.ROWS_A_TASK).rdd.getNumPartitions() == 3 * cores
+    assert tr.few_partitions(many, 1000).count() == 1000

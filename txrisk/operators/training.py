@@ -29,6 +29,8 @@ from txrisk.operators.features import complete_features
 
 LINEAR = "linear"
 TREE = "tree"
+# Most rows in a partition of the rows that a fit reads again and again.
+ROWS_A_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -131,6 +133,16 @@ def _labelled(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("_label", F.col(label).cast("double"))
 
 
+def few_partitions(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df`` of ``n_rows`` rows in one partition for each core, or more where these would be large.
+
+    A fit passes over its rows hundreds of times. With the many partitions that a shuffle
+    leaves, starting the tasks would take longer than their work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores * -(-max(n_rows, 1) // (cores * ROWS_A_TASK)))
+
+
 def fit_logistic(train: DataFrame, prep: Preprocessing | None = None, label: str = "is_fraud",
                  c: float = config.LOGISTIC_C, max_iter: int = config.LOGISTIC_MAX_ITER,
                  tol: float = config.LOGISTIC_TOL) -> PipelineModel:
@@ -192,8 +204,8 @@ def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label
     if not balance["f"] or not balance["l"]:
         raise ValueError("training rows hold a single class; a classifier cannot be fitted")
     stages = design_stages(prep, TREE, "_design")
-    design = (PipelineModel(stages=stages).transform(weighted)
-              .select("_design", "_label", "pos_weight").persist(StorageLevel.MEMORY_AND_DISK))
+    design = PipelineModel(stages=stages).transform(weighted).select("_design", "_label", "pos_weight")
+    design = few_partitions(design, balance["f"] + balance["l"]).persist(StorageLevel.MEMORY_AND_DISK)
     gbt = GBTClassifier(featuresCol="_design", labelCol="_label", weightCol="pos_weight", lossType="logistic",
                         maxIter=trees, maxDepth=depth, stepSize=rate, subsamplingRate=subsample,
                         featureSubsetStrategy=str(feature_fraction), maxBins=bins, seed=seed,

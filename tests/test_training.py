@@ -148,3 +148,11 @@ def test_fits_read_few_partitions(spark):
     # large partitions are not put together
     assert tr.few_partitions(many, 3 * cores * tr.ROWS_A_TASK).rdd.getNumPartitions() == 3 * cores
     assert tr.few_partitions(many, 1000).count() == 1000
+
+
+def test_a_logistic_fit_needs_few_passes(spark, monkeypatch):
+    passes, sums = [], tr.logistic_sums
+    monkeypatch.setattr(tr, "logistic_sums", lambda blocks, w: passes.append(1) or sums(blocks, w))
+    model = tr.fit_logistic(synthetic(spark))
+    assert 3 <= len(passes) <= 15
+    assert model.stages[-1].numFeatures == 6 + 3 + 2

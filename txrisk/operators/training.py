@@ -13,14 +13,18 @@ vocabulary, whose size is the model's width) come back to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +137,19 @@ def _labelled(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("_label", F.col(label).cast("double"))
 
 
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept in memory or on disk while it is in use, unless its owner keeps it already."""
+    if df.is_cached:
+        yield df
+        return
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def few_partitions(df: DataFrame, n_rows: int) -> DataFrame:
     """``df`` of ``n_rows`` rows in one partition for each core, or more where these would be large.
 
@@ -149,29 +166,96 @@ def fit_logistic(train: DataFrame, prep: Preprocessing | None = None, label: str
     """Class-balanced L2 logistic regression with a free intercept.
 
     Minimises 0.5 |w|^2 / C + sum s_i log(1 + exp(-y_i (w.x_i + b))) with
-    balanced weights s_i = n / (2 n_class). Spark averages the weighted loss
-    over the weight sum W (= n for balanced weights), so regParam = 1 / (C W)
-    gives the same optimum; standardization is off because the design matrix
-    is already scaled.
+    balanced weights s_i = n / (2 n_class). Newton's method needs about ten
+    passes over the rows, where a method without second derivatives takes
+    over a hundred, as the design columns depend on each other.
     """
     from txrisk.operators.sampling import with_class_weights
 
-    prep = prep or learn_preprocessing(train)
-    weighted = _labelled(with_class_weights(train, label), label).persist(StorageLevel.MEMORY_AND_DISK)
-    n = weighted.count()
-    if n == 0:
-        raise ValueError("no training rows")
-    classes = weighted.select("_label").distinct().count()
-    if classes < 2:
-        raise ValueError("training rows hold a single class; a classifier cannot be fitted")
-    lr = LogisticRegression(featuresCol="_design", labelCol="_label", weightCol="balanced_weight",
-                            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=tol)
-    stages = design_stages(prep, LINEAR, "_design")
-    design = PipelineModel(stages=stages).transform(weighted)
-    fitted = lr.fit(design)
-    weighted.unpersist()
-    return PipelineModel(stages=[*stages, fitted])
+    with held(train) as rows:
+        prep = prep or learn_preprocessing(rows)
+        labels = {r[0]: r[1] for r in rows.groupBy(F.col(label).cast("double")).count().collect()}
+        if not labels:
+            raise ValueError("no training rows")
+        if len(labels) < 2:
+            raise ValueError("training rows hold a single class; a classifier cannot be fitted")
+        stages = design_stages(prep, LINEAR, "_design")
+        design = PipelineModel(stages=stages).transform(_labelled(with_class_weights(rows, label), label))
+        design = few_partitions(design, sum(labels.values()))
+        with held(packed(design.select(vector_to_array("_design").alias("x"), "_label", "balanced_weight"))) as blocks:
+            weights = newton(lambda w: logistic_sums(blocks, w), 1 + len(prep.terms()), c, max_iter, tol)
+    return PipelineModel(stages=[*stages, logistic_model(train.sparkSession, weights)])
+
+
+def packed(design: DataFrame) -> DataFrame:
+    """Rows ``(x, label, weight)`` as matrices of some thousand rows: a 1 for the intercept, x, label and weight."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, label, weight = (batch[i] for i in range(3))
+                block = np.column_stack([np.ones(len(x)), x.flatten().to_numpy().reshape(len(x), -1), label, weight])
+                yield pa.record_batch({"block": pa.array([block.tobytes()], pa.binary())})
+
+    return design.mapInArrow(run, "block binary")
+
+
+def logistic_sums(blocks: DataFrame, w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted log loss of all rows at ``w``, its gradient and its second derivatives; one small row a partition."""
+    size = len(w)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+        for batch in batches:
+            for block in batch["block"]:
+                rows = np.frombuffer(block.as_buffer()).reshape(-1, size + 2)
+                x, y, weight = rows[:, :size], rows[:, size], rows[:, size + 1]
+                z = x @ w
+                p = np.exp(-np.logaddexp(0, -z))
+                loss += weight @ np.logaddexp(0, np.where(y == 1, -z, z))
+                gradient += (weight * (p - y)) @ x
+                hessian += (x * (weight * p * (1 - p))[:, None]).T @ x
+        yield pa.record_batch({"sums": pa.array([np.concatenate([[loss], gradient, hessian.ravel()]).tobytes()], pa.binary())})
+
+    total = np.sum([np.frombuffer(r["sums"]) for r in blocks.mapInArrow(run, "sums binary").collect()], axis=0)
+    return float(total[0]), total[1:size + 1], total[size + 1:].reshape(size, size)
+
+
+def newton(sums: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], size: int, c: float, max_iter: int,
+           tol: float) -> np.ndarray:
+    """The weights, intercept first, that minimise the loss given by ``sums`` plus 0.5 |w|^2 / C without the intercept.
+
+    Newton's method, with a step halved while it makes the loss larger. It ends with the
+    step that promises to lower the loss by less than its share ``tol``.
+    """
+    penalty = np.append(0.0, np.full(size - 1, 1 / c))
+
+    def at(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, gradient, hessian = sums(w)
+        return loss + 0.5 * penalty @ w ** 2, gradient + penalty * w, hessian + np.diag(penalty)
+
+    w = np.zeros(size)
+    loss, gradient, hessian = at(w)
+    for _ in range(max_iter):
+        step = np.linalg.solve(hessian, gradient)
+        if gradient @ step <= tol * loss:
+            return w - step
+        new = at(w - step)
+        while new[0] > loss and np.abs(step).max() > 1e-12:
+            step = step / 2
+            new = at(w - step)
+        w = w - step
+        loss, gradient, hessian = new
+    return w
+
+
+def logistic_model(spark: SparkSession, weights: np.ndarray) -> LogisticRegressionModel:
+    """A Spark ML model with given weights, intercept first: a fit whose bounds leave no other choice."""
+    intercept, coefficients = Vectors.dense(weights[:1]), Matrices.dense(1, len(weights) - 1, weights[1:])
+    ends = spark.createDataFrame([(Vectors.dense(np.full(len(weights) - 1, x)), x) for x in (0.0, 1.0)], ["_design", "_label"])
+    return LogisticRegression(
+        featuresCol="_design", labelCol="_label", family="binomial", standardization=False, maxIter=0,
+        lowerBoundsOnCoefficients=coefficients, upperBoundsOnCoefficients=coefficients,
+        lowerBoundsOnIntercepts=intercept, upperBoundsOnIntercepts=intercept).fit(ends)
 
 
 def fit_boosted_trees(train: DataFrame, prep: Preprocessing | None = None, label: str = "is_fraud",

@@ -58,17 +58,17 @@ def design_matrix(spark: SparkSession, data_dir: str, kind: str = tr.LINEAR) ->
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the balanced L2 logistic regression, by design term."""
-    train = feature_rows(spark, data_dir, "train_transactions")
-    prep = tr.learn_preprocessing(train)
-    model = fitted_model(spark, data_dir, LOGISTIC, train, "all")
+    with tr.held(feature_rows(spark, data_dir, "train_transactions")) as train:
+        prep = tr.learn_preprocessing(train)
+        model = fitted_model(spark, data_dir, LOGISTIC, train, "all")
     return tr.coefficient_frame(spark, tr.logistic_terms(model, prep))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, trees: int = config.BOOSTED_TREES) -> DataFrame:
     """Fit the weighted boosted trees; returns each design term's importance."""
-    train = feature_rows(spark, data_dir, "train_transactions")
-    prep = tr.learn_preprocessing(train)
-    model = fitted_model(spark, data_dir, BOOSTED, train, "all", trees)
+    with tr.held(feature_rows(spark, data_dir, "train_transactions")) as train:
+        prep = tr.learn_preprocessing(train)
+        model = fitted_model(spark, data_dir, BOOSTED, train, "all", trees)
     gbt = model.stages[-1]
     importances = gbt.featureImportances.toArray().tolist()
     rows = [(term, float(v), int(gbt.getNumTrees)) for term, v in zip(prep.terms(), importances)]

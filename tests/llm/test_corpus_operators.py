@@ -305,3 +305,21 @@ def test_ranking_held_out(spark, data_root):
     assert scored.filter((F.col("s") >= 0.3) == (F.col("quality") == 1)).count() > 0.95 * scored.count()
     assert spark.createDataFrame([(None,), ("",)], "text string").select(
         ranking.score(F.col("text"), model).alias("s")).filter("s between 0 and 1").count() == 2
+
+
+def test_ranking_learns_from_every_label(spark, monkeypatch):
+    # made-up texts: good ones are of letters; of the poor ones a few are of digits, the others of signs
+    texts = [(i, "some plain words " * 3, 1) if i % 2 else (i, ("1234 567 " if i % 100 == 0 else "## %% && ") * 5, 0) for i in range(600)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    seen, fit_pairs = [], ranking.fit_pairs
+
+    def counted(blocks, size):
+        seen.append(sum((len(r["good"]) + len(r["poor"])) // (4 * size) for r in blocks.collect()))
+        return fit_pairs(blocks, size)
+
+    monkeypatch.setattr(ranking, "fit_pairs", counted)
+    monkeypatch.setattr(ranking, "BLOCK", 100)
+    model = ranking.fit(rows, rows)
+    assert seen == [600]
+    wrong = rows.select("quality", ranking.score(F.col("text"), model).alias("s")).filter((F.col("s") >= 0.3) != (F.col("quality") == 1))
+    assert wrong.count() == 0

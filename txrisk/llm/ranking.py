@@ -5,8 +5,8 @@ that is the logistic function of the difference of their scores. Scores are
 linear in simple counts of a text, so the model is a logistic regression on
 feature differences. A quantile of the scores then parts good from poor.
 
-At most ``PER_LABEL`` documents of either label are learnt from, those with
-the smallest hash of their id.
+Every labelled document is learnt from. The documents are dealt into blocks by a
+hash of their id, and each meets some of the other label in its block.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.language import text_slices
 from txrisk.llm.words import hashed_words
+from txrisk.operators.ordering import global_positions
+from txrisk.session import stored
 
-PER_LABEL = 2000
-PAIRS = 40_000
+BLOCK = 4000  # documents, or more where one label is rare
+OPPONENTS = 5
 CUT = 0.3
 
 
@@ -64,54 +66,85 @@ class Ranking:
         return pd.Series(1 / (1 + np.exp(-np.clip(z, -40, 40))))
 
 
-def fit_pairs(good: np.ndarray, poor: np.ndarray, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
-    """Weights that make good documents beat poor ones, by Newton steps on the logistic loss of differences."""
+def pair_sums(good: np.ndarray, poor: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Number of pairs of a block, and gradient and second derivatives of their logistic loss, in one row.
+
+    Each document meets ``OPPONENTS`` of the other label, the same ones at every call.
+    """
+    total = np.zeros(1 + len(w) + len(w) ** 2)
+    if not len(good) or not len(poor):
+        return total
     rng = np.random.default_rng(0)
-    d = good[rng.integers(0, len(good), PAIRS)] - poor[rng.integers(0, len(poor), PAIRS)]
-    w = np.zeros(d.shape[1])
+    for _ in range(OPPONENTS):
+        for d in (good - poor[rng.integers(0, len(poor), len(good))], good[rng.integers(0, len(good), len(poor))] - poor):
+            p = 1 / (1 + np.exp(-np.clip(d @ w, -40, 40)))
+            total += np.concatenate([[len(d)], d.T @ (p - 1), ((d * (p * (1 - p))[:, None]).T @ d).ravel()])
+    return total
+
+
+def fit_pairs(blocks: DataFrame, size: int, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
+    """Weights that make good documents beat poor ones, by Newton steps on the logistic loss of differences."""
+    w = np.zeros(size)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(d @ w, -40, 40)))
-        gradient = d.T @ (p - 1) / len(d) + penalty * w
-        hessian = (d * (p * (1 - p))[:, None]).T @ d / len(d) + penalty * np.eye(len(w))
-        step = np.linalg.solve(hessian, gradient)
-        w -= step
+        def sums(batches: Iterator[pd.DataFrame], w: np.ndarray = w) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + size + size ** 2)
+            for batch in batches:
+                for good, poor in zip(batch["good"], batch["poor"]):
+                    total += pair_sums(matrix(good, size), matrix(poor, size), w)
+            yield pd.DataFrame({"sums": [total.tobytes()]})
+
+        total = np.zeros(1 + size + size ** 2)
+        for row in blocks.mapInPandas(sums, "sums binary").toLocalIterator():  # a small row from each task
+            total += np.frombuffer(row["sums"])
+        n, gradient, hessian = total[0], total[1:size + 1], total[size + 1:].reshape(size, size)
+        step = np.linalg.solve(hessian / n + penalty * np.eye(size), gradient / n + penalty * w)
+        w = w - step
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Ranking:
+def matrix(data: bytes, size: int) -> np.ndarray:
+    """Rows of features from their bytes."""
+    return np.frombuffer(data, np.float32).reshape(-1, size).astype(float)
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Ranking:
     """Learn from the texts of ``docs`` and the rows ``(doc_id, quality)`` of ``labels``, 1 good and 0 poor.
 
-    The threshold is the quantile of the labelled scores, weighted back to all
-    labels, below which the share of poor labels lies. With one label only,
-    every text scores the same.
+    The threshold is the quantile of the labelled scores below which the share
+    of poor labels lies. With one label only, every text scores the same.
     """
+    size = features([""]).shape[1]
     labels = labels.select("doc_id", "quality").filter("doc_id is not null and quality in (0, 1)").distinct()
-    sizes = dict(labels.groupBy("quality").count().collect())
-    chosen = None
-    for label in (0, 1):
-        part = labels.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        chosen = part if chosen is None else chosen.union(part)
-    # twice per_label rows at most
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row.tobytes() for part in text_slices(batch["text"]) for row in features(part)]
-            yield pd.DataFrame({"quality": batch["quality"], "x": rows})
-
-    rows = texts.mapInPandas(vectors, "quality int, x binary").orderBy("quality", F.xxhash64("x")).collect()
-    x = {label: np.array([np.frombuffer(r["x"]) for r in rows if r["quality"] == label]) for label in (0, 1)}
-    if not len(x[0]) or not len(x[1]):
-        return Ranking(np.zeros(features([""]).shape[1]), 0.0 if len(x[1]) else 1.0)
-    weights = fit_pairs(x[1], x[0])
-    scores = np.concatenate([x[0] @ weights, x[1] @ weights])
-    share = np.repeat([sizes[0] / len(x[0]), sizes[1] / len(x[1])], [len(x[0]), len(x[1])])
-    order = np.argsort(scores)
-    at = np.searchsorted(np.cumsum(share[order]), sizes[0] * (1 + 1e-9), side="right")
-    near = scores[order][max(at - 1, 0)], scores[order][min(at, len(scores) - 1)]
-    return Ranking(weights, float(np.mean(near)))
+            rows = [row.tobytes() for part in text_slices(batch["text"]) for row in features(part).astype(np.float32)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "x": rows})
+
+    # the features are joined, as they are smaller than the texts
+    rows = stored(docs.select("doc_id", "text").mapInPandas(vectors, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, x binary")
+                  .join(labels, "doc_id"), "ranking")
+    sizes = dict(rows.groupBy("quality").count().collect())
+    if len(sizes) < 2:
+        return Ranking(np.zeros(size), 0.0 if 1 in sizes else 1.0)
+    n_blocks = max(1, min(sum(sizes.values()) // BLOCK, min(sizes.values()) // 40))
+
+    def block(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["doc_id", "x"])
+        return pd.DataFrame({name: [b"".join(part["x"][part["quality"] == label])] for name, label in (("good", 1), ("poor", 0))})
+
+    blocks = stored(rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).applyInPandas(block, "good binary, poor binary"), "ranking")
+    weights = fit_pairs(blocks, size)
+
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"score": matrix(b"".join(batch["x"]), size) @ weights})
+
+    ranked = global_positions(rows.select("x").mapInPandas(scores, "score double"), [F.col("score").asc()])
+    near = ranked.filter(F.col("position").isin(sizes[0], sizes[0] + 1)).agg(F.avg("score")).first()[0]
+    return Ranking(weights, float(near))
 
 
 def score(text: Column, model: Ranking) -> Column:

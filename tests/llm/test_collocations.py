@@ -62,3 +62,14 @@ def test_scores_are_exact_beyond_64_bits(spark):
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long").select(
         co.score(*[co.F.col(c) for c in "alr"]).alias("s")).first()
     assert row.s == co.SCALE * a // (left + right)
+
+
+def test_parts_and_numbers_follow_the_order_of_phrases(spark, rows):
+    # many languages, so that some have no number of their own
+    docs = spark.createDataFrame(rows + [(f"l{i}\x00"[:2 + i % 3], "a b c a \x00 b") for i in range(99)], "lang string, text string")
+    order = co.stream_order(docs, 4, 8)
+    assert 1 < len(order.cuts) < 8
+    found = sorted((r.lang.encode(), r.phrase.encode(), r.part, r.number) for r in co.count_stream(docs, order).collect())
+    for column in (2, 3):
+        assert all(a[column] <= b[column] for a, b in zip(found, found[1:]))
+    assert {r[2] for r in found} == set(range(len(order.cuts) + 1))

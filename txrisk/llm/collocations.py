@@ -15,7 +15,9 @@ that is a word longer.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,23 @@ SHARE = 80
 SCALE = 2_000_000
 TOP = 2000
 NO_LANGUAGE = "und"
+# Bytes of a phrase that decide in which part of the stream it comes.
+CUT_BYTES = 24
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _GAP = np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 
 
-def copied(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def copied(data: np.ndarray, start: np.ndarray, size: np.ndarray, at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of ``data`` from ``start`` on, each of its ``size``, in a row, and where each ends."""
     ends = np.cumsum(size)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)], ends
+    out = np.empty(ends[-1] if len(ends) else 0, data.dtype)
+    for lo in range(0, len(start), at_once):  # the places of all bytes would take many times the memory of the bytes
+        part = slice(lo, lo + at_once)
+        begin, end = ends[lo] - size[lo], ends[part][-1]
+        out[begin:end] = data[np.arange(begin, end) + np.repeat(start[part] - ends[part] + size[part], size[part])]
+    return out, ends
 
 
 def phrases(texts: pa.Array, longest: int = LONGEST) -> tuple[pa.Array, np.ndarray]:
@@ -70,15 +79,61 @@ def phrases(texts: pa.Array, longest: int = LONGEST) -> tuple[pa.Array, np.ndarr
         None, pa.py_buffer(np.append(0, offsets)), pa.py_buffer(joined)]), row
 
 
-def beginnings(texts: pa.Array) -> np.ndarray:
-    """The first eight bytes of each text as a number."""
+def starts(texts: pa.Array, size: int) -> np.ndarray:
+    """The first ``size`` bytes of each text, one row a text; shorter texts are filled up with zeros."""
     data, at = text_bytes(texts)
-    data = np.append(data, np.zeros(8, np.uint8))
-    return np.ndarray((len(data) - 7,), ">u8", data, 0, (1,))[at[:-1]].astype(np.uint64)
+    data = np.append(data, np.zeros(size, np.uint8))
+    found = np.lib.stride_tricks.sliding_window_view(data, size)[at[:-1]]
+    return found * (np.arange(size) < np.diff(at)[:, None])
 
 
-def count_stream(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, n``: the phrases that begin at each word, with equal ones of a slice of texts counted together."""
+@dataclass(frozen=True)
+class Order:
+    """Where phrases come in the order of language and phrase: the part of the stream, and a number to sort by.
+
+    ``cuts`` are the beginnings of the parts but the first, ``langs`` up to 63 languages in order. The number never
+    contradicts the order; phrases with equal numbers, as all those of other languages may have, are still to be compared.
+    """
+
+    cuts: list[tuple[str, bytes]]
+    langs: list[str]
+
+    def places(self, begins: np.ndarray, phrase: np.ndarray, lang: np.ndarray, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Part and number of rows, each given as a phrase, a row of ``begins``, and a place in ``langs``."""
+        keys = np.ascontiguousarray(begins).view(f"S{CUT_BYTES}").ravel()
+        first = np.zeros((len(begins), 8), np.uint8)
+        first[:, 1:] = begins[:, :7]
+        first = first.view(">i8").ravel().astype(np.int64)
+        part, number = np.zeros(len(phrase), np.int32), np.zeros(len(phrase), np.int64)
+        for i, name in enumerate(langs):
+            rows = np.flatnonzero(lang == i)
+            of_lang = np.array([key for cut, key in self.cuts if cut == name], f"S{CUT_BYTES}")
+            part[rows] = sum(cut < name for cut, _ in self.cuts) + np.searchsorted(of_lang, keys[phrase[rows]], side="right")
+            before, known = sum(known < name for known in self.langs), name in self.langs
+            number[rows] = (2 * before + known << 56) + (first[phrase[rows]] if known else 0)
+        return part, number
+
+
+def stream_order(docs: DataFrame, longest: int, parts: int) -> Order:
+    """An order that cuts the phrases of ``docs`` into about equal parts, judged by some phrases of some texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch["text"], 3_000_000):
+                found, row = phrases(batch["text"][lo:hi], longest)
+                some = np.arange(0, len(row), 50)
+                yield pa.record_batch({"lang": batch["lang"][lo:hi].take(pa.array(row[some])), "start": pa.array(
+                    [k.tobytes() for k in starts(found.take(pa.array(some)), CUT_BYTES)], pa.binary())})
+
+    texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    share = min(1.0, 30 * parts / max(docs.count(), 1))
+    drawn = sorted((r["lang"], bytes(r["start"])) for r in texts.sample(share, seed=1).mapInArrow(run, "lang string, start binary").collect())
+    cuts = sorted({drawn[len(drawn) * i // parts] for i in range(1, parts)}) if drawn else []
+    return Order(cuts, sorted(lang for lang, _ in Counter(lang for lang, _ in drawn).most_common(63)))
+
+
+def count_stream(docs: DataFrame, order: Order, longest: int = LONGEST) -> DataFrame:
+    """``part, number, lang, phrase, n``: the phrases that begin at each word, with equal ones of a slice of texts counted
+    together, and their places in the ``order``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi in slices(batch["text"], 3_000_000):
@@ -88,12 +143,13 @@ def count_stream(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
                 pairs, n = np.unique(pairs, return_counts=True)
                 found, langs = found.dictionary, langs.dictionary
                 phrase, lang = np.divmod(pairs, max(len(langs), 1))
-                order = np.argsort(beginnings(found)[phrase])  # rows that begin alike pack better on their way
-                yield from pa.table({"lang": langs.take(pa.array(lang[order])), "phrase": found.take(pa.array(phrase[order])).cast(
-                    pa.string()), "n": n[order]}).to_batches(50_000)
+                part, number = order.places(starts(found, CUT_BYTES), phrase, lang, langs.to_pylist())
+                by = np.argsort(number)  # rows that begin alike pack better on their way
+                yield from pa.table({"part": part[by], "number": number[by], "lang": langs.take(pa.array(lang[by])), "phrase": found.take(
+                    pa.array(phrase[by])).cast(pa.string()), "n": n[by]}).to_batches(50_000)
 
     return docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(
-        run, "lang string, phrase string, n long")
+        run, "part int, number long, lang string, phrase string, n long")
 
 
 def runs(batches: Iterator[pa.RecordBatch], longest: int, min_count: int) -> Iterator[pa.RecordBatch]:
@@ -152,7 +208,9 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     The empty phrase, of size 0, counts all words of a language.
     """
     parts = [F.substring_index("phrase", " ", size).alias(f"first_{size}") for size in range(1, longest)]
-    ordered = count_stream(docs, longest).repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stream = count_stream(docs, stream_order(docs, longest, n_parts), longest)
+    ordered = stream.repartitionById(n_parts, "part").sortWithinPartitions("number", "lang", "phrase")
     counted = ordered.select("lang", "phrase", "n", *parts).mapInArrow(
         lambda batches: runs(batches, longest, min_count), "size int, lang string, phrase string, n long")
     words = F.expr("substring_index(phrase, ' ', size)")

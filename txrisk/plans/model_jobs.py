@@ -22,7 +22,7 @@ from txrisk.session import store_dir, use_utc, work_dir
 from txrisk.sources import models as store
 from txrisk.sources.tables import read_table, table_path
 
-FIT_VERSION = 1  # to be raised when a change to the features or the fitting makes stored fits outdated
+FIT_VERSION = 2  # to be raised when a change to the features or the fitting makes stored fits outdated
 LOGISTIC = "logistic"
 BOOSTED = "boosted_trees"
 

@@ -41,3 +41,20 @@ def test_each_level_of_a_tree_takes_one_pass(spark, monkeypatch):
     # the scores kept while fitting are those of the finished model
     y = [(r["fraud_score"], r["is_fraud"]) for r in tr.score(model, df).collect()]
     assert np.mean([s for s, c in y if c]) > 0.5 > np.mean([s for s, c in y if not c])
+
+
+def test_of_two_nodes_the_one_with_fewer_rows_is_summed_up(spark, monkeypatch):
+    rows, sums = [], boosting.level_sums
+
+    def level_sums(state, tree, wanted, sizes, numbers):
+        found = sums(state, tree, wanted, sizes, numbers)
+        rows.append(found[2, :, :sizes[0]].sum())
+        return found
+
+    monkeypatch.setattr(boosting, "level_sums", level_sums)
+    monkeypatch.setattr(boosting, "COUNTED", 1)
+    # frauds are few, but weigh as much as all others
+    df = synthetic(spark, 2000).filter("is_fraud = 0 or amt > 250")
+    tr.fit_boosted_trees(df, trees=1, depth=2, subsample=1.0)
+    assert rows[0] == df.count()
+    assert len(rows) == 2 and rows[1] <= rows[0] / 2

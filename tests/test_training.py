@@ -156,3 +156,22 @@ def test_a_logistic_fit_needs_few_passes(spark, monkeypatch):
     model = tr.fit_logistic(synthetic(spark))
     assert 3 <= len(passes) <= 15
     assert model.stages[-1].numFeatures == 6 + 3 + 2
+
+
+def test_a_logistic_fit_over_many_rows_begins_at_a_good_start(spark, monkeypatch):
+    passes, sums, packed, blocks = [], tr.logistic_sums, tr.packed, []
+    monkeypatch.setattr(tr, "packed", lambda design: blocks.append(packed(design.repartition(20))) or blocks[-1])
+    monkeypatch.setattr(tr, "logistic_sums", lambda rows, w: passes.append(rows is blocks[-1]) or sums(rows, w))
+    df = synthetic(spark, 4000).persist()
+    whole = tr.fit_logistic(df).stages[-1]
+    from_zero = sum(passes)
+    passes.clear()
+    monkeypatch.setattr(tr, "START_ROWS", 1000)
+    begun = tr.fit_logistic(df).stages[-1]
+    assert False in passes and sum(passes) < from_zero
+    assert begun.coefficients.toArray() == pytest.approx(whole.coefficients.toArray(), rel=1e-5, abs=1e-7)
+    assert begun.intercept == pytest.approx(whole.intercept, rel=1e-5)
+    # one-hot columns are not stored as numbers
+    stored = blocks[-1].selectExpr("sum(length(numbers) + length(flags))").first()[0]
+    assert stored < 4000 * 8 * (1 + whole.numFeatures) / 1.5
+    df.unpersist()

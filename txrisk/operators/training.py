@@ -36,6 +36,9 @@ LINEAR = "linear"
 TREE = "tree"
 # Most rows in a partition of the rows that a fit reads again and again.
 ROWS_A_TASK = 500_000
+# About as many rows tell a logistic fit over many more where to begin.
+START_ROWS = 250_000
+START_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -170,7 +173,9 @@ def fit_logistic(train: DataFrame, prep: Preprocessing | None = None, label: str
     Minimises 0.5 |w|^2 / C + sum s_i log(1 + exp(-y_i (w.x_i + b))) with
     balanced weights s_i = n / (2 n_class). Newton's method needs about ten
     passes over the rows, where a method without second derivatives takes
-    over a hundred, as the design columns depend on each other.
+    over a hundred, as the design columns depend on each other. Over many rows
+    it begins at the weights that suit some of them, which changes the number of
+    passes and not the result: the loss of all rows has one minimum.
     """
     from txrisk.operators.sampling import with_class_weights
 
@@ -183,60 +188,73 @@ def fit_logistic(train: DataFrame, prep: Preprocessing | None = None, label: str
             raise ValueError("training rows hold a single class; a classifier cannot be fitted")
         stages = design_stages(prep, LINEAR, "_design")
         design = PipelineModel(stages=stages).transform(_labelled(with_class_weights(rows, label), label))
-        design = few_partitions(design, sum(labels.values()))
+        n_rows, size = sum(labels.values()), 1 + len(prep.terms())
+        design = few_partitions(design, n_rows)
         with held(packed(design.select(vector_to_array("_design").alias("x"), "_label", "balanced_weight"))) as blocks:
-            weights = newton(lambda w: logistic_sums(blocks, w), 1 + len(prep.terms()), c, max_iter, tol)
+            starts = [np.zeros(size)]
+            if n_rows > 2 * START_ROWS:
+                some = blocks.sample(START_ROWS / n_rows, seed=config.MODEL_SEED)
+                # the penalty has the weight in these rows that it has in all
+                starts.append(newton(lambda w: logistic_sums(some, w), starts, c * n_rows / START_ROWS, START_STEPS, 1e-6))
+            weights = newton(lambda w: logistic_sums(blocks, w), starts, c, max_iter, tol)
     return PipelineModel(stages=[*stages, logistic_model(train.sparkSession, weights)])
 
 
 def packed(design: DataFrame) -> DataFrame:
-    """Rows ``(x, label, weight)`` as matrices of some thousand rows: a 1 for the intercept, x, label and weight."""
+    """Rows ``(x, label, weight)`` in blocks of some thousand: weights and numeric columns, then labels and one-hot columns as bits."""
+    numbers = len(config.NUMERIC_FEATURES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x, label, weight = (batch[i] for i in range(3))
-                block = np.column_stack([np.ones(len(x)), x.flatten().to_numpy().reshape(len(x), -1), label, weight])
-                yield pa.record_batch({"block": pa.array([block.tobytes()], pa.binary())})
+                x = x.flatten().to_numpy().reshape(len(x), -1)
+                flags = np.packbits(np.column_stack([label, x[:, numbers:]]) == 1, axis=1)
+                yield pa.record_batch({"numbers": pa.array([np.column_stack([weight, x[:, :numbers]]).tobytes()], pa.binary()),
+                                       "flags": pa.array([flags.tobytes()], pa.binary())})
 
-    return design.mapInArrow(run, "block binary")
+    return design.mapInArrow(run, "numbers binary, flags binary")
 
 
 def logistic_sums(blocks: DataFrame, w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted log loss of all rows at ``w``, its gradient and its second derivatives; one small row a partition."""
-    size = len(w)
+    size, width = len(w), 1 + len(config.NUMERIC_FEATURES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
         for batch in batches:
-            for block in batch["block"]:
-                rows = np.frombuffer(block.as_buffer()).reshape(-1, size + 2)
-                x, y, weight = rows[:, :size], rows[:, size], rows[:, size + 1]
+            for numbers, flags in zip(batch["numbers"], batch["flags"]):
+                numbers = np.frombuffer(numbers.as_buffer()).reshape(-1, width)
+                flags = np.frombuffer(flags.as_buffer(), np.uint8).reshape(len(numbers), -1)
+                flags = np.unpackbits(flags, axis=1, count=1 + size - width)
+                weight, y = numbers[:, 0], flags[:, 0]
+                x = np.column_stack([np.ones(len(y)), numbers[:, 1:], flags[:, 1:]])
                 z = x @ w
-                p = np.exp(-np.logaddexp(0, -z))
-                loss += weight @ np.logaddexp(0, np.where(y == 1, -z, z))
+                small = np.exp(-np.abs(z))
+                p = np.where(z > 0, 1, small) / (1 + small)
+                loss += weight @ (np.log1p(small) + np.maximum(np.where(y == 1, -z, z), 0))
                 gradient += (weight * (p - y)) @ x
-                hessian += (x * (weight * p * (1 - p))[:, None]).T @ x
+                hessian += (x * (weight * small / (1 + small) ** 2)[:, None]).T @ x
         yield pa.record_batch({"sums": pa.array([np.concatenate([[loss], gradient, hessian.ravel()]).tobytes()], pa.binary())})
 
     total = np.sum([np.frombuffer(r["sums"]) for r in blocks.mapInArrow(run, "sums binary").collect()], axis=0)
     return float(total[0]), total[1:size + 1], total[size + 1:].reshape(size, size)
 
 
-def newton(sums: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], size: int, c: float, max_iter: int,
-           tol: float) -> np.ndarray:
+def newton(sums: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], starts: Sequence[np.ndarray], c: float,
+           max_iter: int, tol: float) -> np.ndarray:
     """The weights, intercept first, that minimise the loss given by ``sums`` plus 0.5 |w|^2 / C without the intercept.
 
-    Newton's method, with a step halved while it makes the loss larger. It ends with the
+    Newton's method from the best of ``starts``, with a step halved while it makes the loss larger. It ends with the
     step that promises to lower the loss by less than its share ``tol``.
     """
-    penalty = np.append(0.0, np.full(size - 1, 1 / c))
+    penalty = np.append(0.0, np.full(len(starts[0]) - 1, 1 / c))
 
     def at(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         loss, gradient, hessian = sums(w)
         return loss + 0.5 * penalty @ w ** 2, gradient + penalty * w, hessian + np.diag(penalty)
 
-    w = np.zeros(size)
-    loss, gradient, hessian = at(w)
+    w, (loss, gradient, hessian) = min(((w, at(w)) for w in starts), key=lambda start: start[1][0])
     for _ in range(max_iter):
         step = np.linalg.solve(hessian, gradient)
         if gradient @ step <= tol * loss:

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import threading
 from collections import Counter, defaultdict
 
 import pytest
@@ -97,6 +98,27 @@ def test_ageing_of_a_model(spark, tmp_path):
     assert found[10, 10].roc_auc > 0.8 and found[10, 10].average_precision > 0.5
 
 
+def side_by_side(fit):
+    """``fit``, which fails unless a second fit begins while the first one runs."""
+    both = threading.Barrier(2)
+
+    def run(*args, **more):
+        both.wait(60)
+        return fit(*args, **more)
+
+    return run
+
+
+def test_the_model_of_all_rows_is_fitted_while_the_threshold_is_tuned(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2020, 1, 1)
+    rows = [transaction(f"t{i}", start + dt.timedelta(hours=i), float(10 + 7 * (i * 31 % 100)), int(i * 31 % 100 > 80)) for i in range(100)]
+    for table in ("train_transactions", "holdout_transactions"):
+        spark.createDataFrame(rows, TRANSACTIONS).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(model_jobs, "_fit", side_by_side(model_jobs._fit))
+    report = model_jobs.tune_and_train_boosted(spark, str(tmp_path), trees=2).first()
+    assert report.n_test == 100 and report.tp + report.fn == 19
+
+
 def test_retraining_with_live_labels(spark, tmp_path):
     start = dt.datetime(2027, 1, 1)  # later than the live events, which still count as newer
     rows = [transaction(f"t{i}", start + dt.timedelta(hours=i), float(10 + 7 * (i * 31 % 100)), int(i * 31 % 100 > 80)) for i in range(100)]

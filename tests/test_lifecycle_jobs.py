@@ -119,7 +119,8 @@ def test_the_model_of_all_rows_is_fitted_while_the_threshold_is_tuned(spark, tmp
     assert report.n_test == 100 and report.tp + report.fn == 19
 
 
-def test_retraining_with_live_labels(spark, tmp_path):
+def test_retraining_with_live_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lifecycle_jobs, "fit_version", side_by_side(lifecycle_jobs.fit_version))
     start = dt.datetime(2027, 1, 1)  # later than the live events, which still count as newer
     rows = [transaction(f"t{i}", start + dt.timedelta(hours=i), float(10 + 7 * (i * 31 % 100)), int(i * 31 % 100 > 80)) for i in range(100)]
     spark.createDataFrame(rows + rows[:5], TRANSACTIONS).write.parquet(f"{tmp_path}/train_transactions.parquet")

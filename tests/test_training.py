@@ -175,3 +175,11 @@ def test_a_logistic_fit_over_many_rows_begins_at_a_good_start(spark, monkeypatch
     stored = blocks[-1].selectExpr("sum(length(numbers) + length(flags))").first()[0]
     assert stored < 4000 * 8 * (1 + whole.numFeatures) / 1.5
     df.unpersist()
+
+
+def test_every_pass_of_a_logistic_fit_reads_kept_rows(spark, monkeypatch):
+    kept, sums = [], tr.logistic_sums
+    monkeypatch.setattr(tr, "START_ROWS", 1000)
+    monkeypatch.setattr(tr, "logistic_sums", lambda blocks, w: kept.append(blocks.is_cached) or sums(blocks, w))
+    tr.fit_logistic(synthetic(spark, 3000).repartition(8))
+    assert kept and all(kept)

@@ -193,9 +193,9 @@ def fit_logistic(train: DataFrame, prep: Preprocessing | None = None, label: str
         with held(packed(design.select(vector_to_array("_design").alias("x"), "_label", "balanced_weight"))) as blocks:
             starts = [np.zeros(size)]
             if n_rows > 2 * START_ROWS:
-                some = blocks.sample(START_ROWS / n_rows, seed=config.MODEL_SEED)
-                # the penalty has the weight in these rows that it has in all
-                starts.append(newton(lambda w: logistic_sums(some, w), starts, c * n_rows / START_ROWS, START_STEPS, 1e-6))
+                with held(blocks.sample(START_ROWS / n_rows, seed=config.MODEL_SEED)) as some:
+                    # the penalty has the weight in these rows that it has in all
+                    starts.append(newton(lambda w: logistic_sums(some, w), starts, c * n_rows / START_ROWS, START_STEPS, 1e-6))
             weights = newton(lambda w: logistic_sums(blocks, w), starts, c, max_iter, tol)
     return PipelineModel(stages=[*stages, logistic_model(train.sparkSession, weights)])
 
